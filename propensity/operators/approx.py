@@ -53,9 +53,15 @@ def approx_distinct_counts(df: DataFrame, columns: Sequence[str] | None = None,
     values per column and partition.
     """
     cols = list(columns or df.columns)
-    est = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(f"d{i}") for i, c in enumerate(cols)])
-    row = est.first()
-    estimates = {c: int(row[f"d{i}"]) for i, c in enumerate(cols)}
+    # One sketch per column over a stacked (column, hash of value) table: the
+    # 64-bit hash keeps values of any type comparable and nulls stay null.
+    stacked = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"),
+                 F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias("h"))
+        for c in cols])))
+    est = stacked.groupBy("column_name").agg(F.approx_count_distinct("h", rsd).alias("d"))
+    found = {r["column_name"]: int(r["d"]) for r in est.collect()}
+    estimates = {c: found.get(c, 0) for c in cols}
     small = [c for c in cols if estimates[c] <= exact_below]
     spark = df.sparkSession
     result = spark.createDataFrame([(c, estimates[c]) for c in cols if c not in small],

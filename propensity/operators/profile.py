@@ -1,57 +1,59 @@
 """Profiles of encoded records: summaries, covariance, correlation, counts.
 
-Each profile is one aggregation pass with partial (map-side) aggregation,
-then a reshape of the single result row into long form with ``inline``. No
-statistic is computed on the Spark driver and no row is collected.
+Each profile is one aggregation pass with partial (map-side) aggregation.
+Per-column results are reshaped into long form with ``inline``; pair
+matrices bring their single aggregated row (one number per pair) to the
+Spark driver and expand it there, since the result has only d * d rows.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from propensity.spec import ATTRIBUTES, ENCODED_COLUMNS, LABEL_SOURCE
 
 
-def _stat_aggregates(columns: Sequence[str]) -> list[Column]:
+def _q(name: str) -> str:
+    """Quote an identifier for Spark SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _lit(text: str) -> str:
+    """Quote a string literal for Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _stat_aggregates(columns: Sequence[str]) -> list[str]:
     aggs = []
     for i, c in enumerate(columns):
-        aggs += [
-            F.count(F.col(c)).alias(f"n{i}"),
-            F.max(F.col(c)).alias(f"max{i}"),
-            F.min(F.col(c)).alias(f"min{i}"),
-            F.avg(F.col(c)).alias(f"mean{i}"),
-            F.stddev_samp(F.col(c)).alias(f"sd{i}"),
-        ]
+        aggs += [f"count({_q(c)}) AS n{i}", f"max({_q(c)}) AS max{i}", f"min({_q(c)}) AS min{i}",
+                 f"avg({_q(c)}) AS mean{i}", f"stddev_samp({_q(c)}) AS sd{i}"]
     return aggs
 
 
-def _stat_rows(columns: Sequence[str], with_position: bool = True) -> Column:
+def _stat_rows(columns: Sequence[str], with_position: bool = True) -> str:
     rows = []
     for i, c in enumerate(columns):
-        fields = [F.lit(c).alias("column_name")]
-        if with_position:
-            fields.append(F.lit(i + 1).cast("bigint").alias("position"))
-        fields += [
-            F.col(f"n{i}").cast("bigint").alias("n"),
-            F.col(f"max{i}").cast("bigint").alias("max"),
-            F.col(f"min{i}").cast("bigint").alias("min"),
-            F.col(f"mean{i}").cast("double").alias("mean"),
-            F.col(f"sd{i}").cast("double").alias("stddev"),
-        ]
-        rows.append(F.struct(*fields))
-    return F.inline(F.array(*rows))
+        pos = f"'position', CAST({i + 1} AS BIGINT), " if with_position else ""
+        rows.append(
+            f"named_struct('column_name', {_lit(c)}, {pos}'n', CAST(n{i} AS BIGINT), "
+            f"'max', CAST(max{i} AS BIGINT), 'min', CAST(min{i} AS BIGINT), "
+            f"'mean', CAST(mean{i} AS DOUBLE), 'stddev', CAST(sd{i} AS DOUBLE))")
+    return f"inline(array({', '.join(rows)}))"
 
 
 def summary_stats(encoded: DataFrame, columns: Sequence[str] = ENCODED_COLUMNS) -> DataFrame:
     """Count, max, min, mean and sample stddev of each column, one row per column.
 
     ``position`` is the column's 1-based place in ``columns``; stddev is null
-    below two rows.
+    below two rows. One global aggregation; the expressions are handed to
+    Spark as SQL text, so a wide table costs one call to build.
     """
-    return encoded.agg(*_stat_aggregates(columns)).select(_stat_rows(columns))
+    return encoded.selectExpr(*_stat_aggregates(columns)).selectExpr(_stat_rows(columns))
 
 
 def summary_stats_by(encoded: DataFrame, group: str,
@@ -63,35 +65,57 @@ def summary_stats_by(encoded: DataFrame, group: str,
     row per partition, not its rows.
     """
     cols = [c for c in (columns or ENCODED_COLUMNS) if c != group]
-    return (encoded.groupBy(group).agg(*_stat_aggregates(cols))
-            .select(F.col(group), _stat_rows(cols, with_position=False)))
+    aggs = [F.expr(a) for a in _stat_aggregates(cols)]
+    return (encoded.groupBy(group).agg(*aggs)
+            .selectExpr(_q(group), _stat_rows(cols, with_position=False)))
 
 
 def _pairs(features: Sequence[str]) -> list[tuple[int, int]]:
     return [(i, j) for i in range(len(features)) for j in range(i, len(features))]
 
 
-def _mirror(features: Sequence[str], value_cols: dict[str, callable]) -> Column:
-    """All ordered pairs from upper-triangle aggregates ``{out_name: f(i, j)}``."""
-    rows = []
-    for i, a in enumerate(features):
-        for j, b in enumerate(features):
-            lo, hi = min(i, j), max(i, j)
-            rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                 *[fn(lo, hi).alias(name) for name, fn in value_cols.items()]))
-    return F.inline(F.array(*rows))
+def _moments(encoded: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Row count and population covariance of every unordered pair, diagonal included.
+
+    Sample statistics follow from these: covar_samp = covar_pop * n / (n - 1)
+    and the sample variance is the diagonal's covar_samp.
+    """
+    aggs = ["count(1) AS n"]
+    aggs += [f"covar_pop(CAST({_q(features[i])} AS DOUBLE), CAST({_q(features[j])} AS DOUBLE)) AS cp_{i}_{j}"
+             for i, j in _pairs(features)]
+    return encoded.selectExpr(*aggs)
+
+
+def _pair_rows(encoded: DataFrame, features: Sequence[str], value) -> list[tuple]:
+    """Aggregate the moments, then expand every ordered pair from the upper triangle.
+
+    Only the single aggregated row (one number per pair) reaches the Spark
+    driver; the ordered-pair table it expands to has d * d rows.
+    """
+    row = _moments(encoded, features).first()
+    n = row["n"]
+    cp = {}
+    for i, j in _pairs(features):
+        cp[(i, j)] = cp[(j, i)] = row[f"cp_{i}_{j}"]
+    return [(a, b, *value(cp, n, i, j)) for i, a in enumerate(features) for j, b in enumerate(features)]
 
 
 def covariance_matrix(encoded: DataFrame, features: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """Population covariance of every ordered pair of features, diagonal included."""
-    aggs = [F.covar_pop(F.col(features[i]).cast("double"), F.col(features[j]).cast("double"))
-            .alias(f"cov_{i}_{j}") for i, j in _pairs(features)]
-    return encoded.agg(*aggs).select(
-        _mirror(features, {"covariance": lambda i, j: F.col(f"cov_{i}_{j}")}))
+    rows = _pair_rows(encoded, features, lambda cp, n, i, j: (cp[(i, j)],))
+    return encoded.sparkSession.createDataFrame(rows, "col_a string, col_b string, covariance double")
+
 
+def _sample(cov: float | None, n: int) -> float | None:
+    if cov is None or n is None or n < 2:
+        return None
+    return cov * n / (n - 1)
 
-def _clamp_unit(c: Column) -> Column:
-    return F.least(F.greatest(c, F.lit(-1.0)), F.lit(1.0))
+
+def _ratio(num: float | None, den: float | None) -> float | None:
+    if num is None or den is None or den == 0 or math.isnan(den):
+        return None
+    return max(-1.0, min(1.0, num / den))
 
 
 def correlation_matrix(encoded: DataFrame, features: Sequence[str] = ATTRIBUTES) -> DataFrame:
@@ -101,22 +125,16 @@ def correlation_matrix(encoded: DataFrame, features: Sequence[str] = ATTRIBUTES)
     sample standard deviations). ``corr_scaled`` divides the population
     covariance by the same product, i.e. ``corr * (n - 1) / n``; it is the
     figure the original profile printed. Both are null for a constant column
-    or fewer than two rows.
+    or fewer than two rows, and are kept within [-1, 1] against rounding.
     """
-    aggs = []
-    for i, j in _pairs(features):
-        a, b = F.col(features[i]).cast("double"), F.col(features[j]).cast("double")
-        aggs += [F.covar_pop(a, b).alias(f"cp_{i}_{j}"), F.covar_samp(a, b).alias(f"cs_{i}_{j}")]
-    aggs += [F.stddev_samp(F.col(c).cast("double")).alias(f"sd_{i}") for i, c in enumerate(features)]
-
-    def denom(i, j):
-        return F.col(f"sd_{i}") * F.col(f"sd_{j}")
+    def value(cp, n, i, j):
+        vi, vj = _sample(cp[(i, i)], n), _sample(cp[(j, j)], n)
+        den = None if vi is None or vj is None else math.sqrt(vi) * math.sqrt(vj)
+        return _ratio(cp[(i, j)], den), _ratio(_sample(cp[(i, j)], n), den)
 
-    values = {
-        "corr_scaled": lambda i, j: _clamp_unit(F.try_divide(F.col(f"cp_{i}_{j}"), denom(i, j))),
-        "corr": lambda i, j: _clamp_unit(F.try_divide(F.col(f"cs_{i}_{j}"), denom(i, j))),
-    }
-    return encoded.agg(*aggs).select(_mirror(features, values))
+    rows = _pair_rows(encoded, features, value)
+    return encoded.sparkSession.createDataFrame(
+        rows, "col_a string, col_b string, corr_scaled double, corr double")
 
 
 def top_correlated_pairs(correlations: DataFrame, features: Sequence[str] = ATTRIBUTES,
@@ -124,14 +142,14 @@ def top_correlated_pairs(correlations: DataFrame, features: Sequence[str] = ATTR
     """The ``k`` unordered feature pairs with the largest |corr|, ranked 1..k.
 
     Ties are broken by the table order of ``col_a`` then ``col_b``. The input
-    is the small pair table of ``correlation_matrix``.
+    is the small pair table of ``correlation_matrix``; the limit is the
+    report's purpose.
     """
     order = F.create_map(*[x for i, f in enumerate(features) for x in (F.lit(f), F.lit(i))])
     pa, pb = order[F.col("col_a")], order[F.col("col_b")]
     pairs = (correlations.filter((pa < pb) & F.col("corr").isNotNull())
              .select("col_a", "col_b", "corr", pa.alias("pa"), pb.alias("pb")))
     ranked = pairs.orderBy(F.abs(F.col("corr")).desc(), F.col("pa"), F.col("pb")).limit(k)
-    from pyspark.sql import Window
     w = Window.orderBy(F.abs(F.col("corr")).desc(), F.col("pa"), F.col("pb"))
     return ranked.select(F.row_number().over(w).cast("bigint").alias("rank"),
                          "col_a", "col_b", "corr")

@@ -75,21 +75,25 @@ def named_fields(joined: DataFrame, names: Sequence[str] = CSV_LABELLED_COLUMNS)
     """Add one text column per name, read from the field the header puts it at.
 
     A field present but empty reads as ``""``; a field missing from a short
-    line, or a name absent from the header, reads as null.
+    line, or a name absent from the header, reads as null. The line is
+    parsed once into an array of fields; each name is one array lookup.
     """
-    header_names = F.split(F.col("header"), ",")
-    n = F.col("_nfields")
-    staged = joined.withColumn("_nfields", field_count(F.col("text"))) \
-                   .withColumn("_f", _parsed_fields(F.col("text")))
-    cols = []
+    # The parse sits in a generator, which later filters and projections do
+    # not inline, so every line is parsed exactly once.
+    parsed = F.struct(field_count(F.col("text")).alias("n"), _parsed_fields(F.col("text")).alias("f"))
+    staged = (joined.select("*", F.explode(F.array(parsed)).alias("_p"))
+              .withColumn("_nfields", F.col("_p.n"))
+              .withColumn("_fa", F.expr("array(" + ", ".join(f"_p.f.f{i}" for i in range(MAX_FIELDS)) + ")"))
+              .withColumn("_hn", F.split(F.col("header"), ",")))
+    exprs = []
     for name in names:
-        pos = F.array_position(header_names, F.lit(name))  # 1-based, 0 when absent
-        value = None
-        for i in range(MAX_FIELDS):
-            here = F.coalesce(F.col(f"_f.f{i}"), F.when(n > i, F.lit("")))
-            value = F.when(pos == i + 1, here) if value is None else value.when(pos == i + 1, here)
-        cols.append(value.alias(name))
-    return staged.select("*", *cols)
+        pos = f"CAST(array_position(_hn, '{name}') AS INT)"
+        exprs.append(f"'{name}', CASE WHEN {pos} > 0 THEN coalesce(try_element_at(_fa, {pos}), "
+                     f"CASE WHEN _nfields >= {pos} THEN '' END) END")
+    # A second generator keeps the field lookups from being inlined into
+    # every later validity check and conversion.
+    named = F.expr("explode(array(named_struct(" + ", ".join(exprs) + ")))").alias("_named")
+    return staged.select("*", named).select("*", *[F.col(f"_named.{n}").alias(n) for n in names])
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
