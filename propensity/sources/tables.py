@@ -33,14 +33,29 @@ CSV_LINES_SCHEMA = StructType([
 ])
 
 
+def balanced(df: DataFrame) -> DataFrame:
+    """Spread a scan over the session's parallelism when it has fewer splits.
+
+    Large tables arrive in many splits and are returned unchanged, with no
+    shuffle. A table stored as a few unsplittable row groups would otherwise
+    put all of its row work (text parsing) on a few tasks; it is spread
+    round-robin, which Spark makes repeatable on retry by sorting rows
+    before assigning them.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_records(spark: SparkSession, path: str, labelled: bool = True) -> DataFrame:
     """Read a Parquet table of delivered records (labelled or scoring requests)."""
-    return spark.read.schema(record_schema(labelled)).parquet(path)
+    return balanced(spark.read.schema(record_schema(labelled)).parquet(path))
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet table of delivered CSV lines: file_name, line_no, line."""
-    return spark.read.schema(CSV_LINES_SCHEMA).parquet(path)
+    return balanced(spark.read.schema(CSV_LINES_SCHEMA).parquet(path))
 
 
 def table_path(folder: str, name: str) -> str:
