@@ -171,22 +171,24 @@ def chi_square_stats(contingency: DataFrame, features: Sequence[str],
             .withColumn("selected", F.col("p_value") < F.lit(p_threshold)))
 
 
-def selected_features(stats: DataFrame) -> DataFrame:
-    """The selected features in input order, with their 0-based slot."""
-    w = Window.orderBy("position")
-    return (stats.filter(F.col("selected"))
-            .select("feature", (F.row_number().over(w) - 1).cast("bigint").alias("slot")))
-
-
 def collect_selection(stats: DataFrame) -> list[str]:
-    """Selected feature names in input order; fails when nothing is selected."""
-    rows = selected_features(stats).orderBy("slot").collect()
-    names = [r["feature"] for r in rows]
+    """Selected feature names in input order; fails when nothing is selected.
+
+    The statistics table has one row per feature, so it is brought to the
+    Spark driver whole.
+    """
+    rows = stats.filter(F.col("selected")).select("feature", "position").collect()
+    names = [r["feature"] for r in sorted(rows, key=lambda r: r["position"])]
     if not names:
         raise ValueError("feature selection kept no feature; the model cannot be trained")
     return names
 
 
+def selected_features(spark, selected: Sequence[str]) -> DataFrame:
+    """The selected features with their 0-based slot, in input order."""
+    return spark.createDataFrame([(f, i) for i, f in enumerate(selected)], "feature string, slot bigint")
+
+
 def chi_square_select(prepared: DataFrame, selected: Sequence[str],
                       keep: Sequence[str] = (KEY, "label")) -> DataFrame:
     """Long form of the selected features: one row per record and selected feature."""

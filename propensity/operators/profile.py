@@ -74,16 +74,29 @@ def _pairs(features: Sequence[str]) -> list[tuple[int, int]]:
     return [(i, j) for i in range(len(features)) for j in range(i, len(features))]
 
 
-def _moments(encoded: DataFrame, features: Sequence[str]) -> DataFrame:
+def _moments(encoded: DataFrame, features: Sequence[str]) -> dict:
     """Row count and population covariance of every unordered pair, diagonal included.
 
-    Sample statistics follow from these: covar_samp = covar_pop * n / (n - 1)
-    and the sample variance is the diagonal's covar_samp.
+    Two passes with small generated code: the first finds each column's
+    mean, the second sums products of the mean-shifted values, which keeps
+    the sums free of cancellation (the two-pass algorithm). Only d means and
+    d(d+1)/2 sums reach the Spark driver. Sample statistics follow from
+    these: covar_samp = covar_pop * n / (n - 1).
     """
-    aggs = ["count(1) AS n"]
-    aggs += [f"covar_pop(CAST({_q(features[i])} AS DOUBLE), CAST({_q(features[j])} AS DOUBLE)) AS cp_{i}_{j}"
-             for i, j in _pairs(features)]
-    return encoded.selectExpr(*aggs)
+    first = encoded.selectExpr("count(1) AS n", *[f"avg(CAST({_q(c)} AS DOUBLE)) AS m{i}"
+                                                  for i, c in enumerate(features)]).first()
+    n = first["n"]
+    if not n:
+        return {"n": n, **{f"cp_{i}_{j}": None for i, j in _pairs(features)}}
+    means = [first[f"m{i}"] for i in range(len(features))]
+    shifted = [f"(CAST({_q(c)} AS DOUBLE) - ({means[i]!r}D))" for i, c in enumerate(features)]
+    sums = [f"sum({shifted[i]}) AS s{i}" for i in range(len(features))]
+    sums += [f"sum({shifted[i]} * {shifted[j]}) AS p_{i}_{j}" for i, j in _pairs(features)]
+    row = encoded.selectExpr(*sums).first()
+    out = {"n": n}
+    for i, j in _pairs(features):
+        out[f"cp_{i}_{j}"] = row[f"p_{i}_{j}"] / n - (row[f"s{i}"] / n) * (row[f"s{j}"] / n)
+    return out
 
 
 def _pair_rows(encoded: DataFrame, features: Sequence[str], value) -> list[tuple]:
@@ -92,7 +105,7 @@ def _pair_rows(encoded: DataFrame, features: Sequence[str], value) -> list[tuple
     Only the single aggregated row (one number per pair) reaches the Spark
     driver; the ordered-pair table it expands to has d * d rows.
     """
-    row = _moments(encoded, features).first()
+    row = _moments(encoded, features)
     n = row["n"]
     cp = {}
     for i, j in _pairs(features):

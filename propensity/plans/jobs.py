@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from propensity.operators import approx, encode, evaluation, features as feat, forest
 from propensity.operators import pca, profile, records, sampling
-from propensity.plans import scoring, training
+from propensity.plans import runs, scoring, training
 from propensity.plans.session import cached_training, new_work_dir
 from propensity.sources import csv_drops as csvsrc
 from propensity.sources import predictions as predsink
-from propensity.sources.tables import csv_drop_lines, labelled_records, scoring_records
+from propensity.sources.tables import csv_drop_lines, labelled_records, scoring_records, table_path
 from propensity.spec import DEFAULT_SPEC, KEY, ModelSpec
 
 
@@ -200,8 +200,7 @@ def chi_square_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def selected_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    state = _prepared_training(spark, data_dir).state
-    return spark.createDataFrame([(f, i) for i, f in enumerate(state.selected)], "feature string, slot bigint")
+    return feat.selected_features(spark, _prepared_training(spark, data_dir).state.selected)
 
 
 def chi_square_select(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -341,8 +340,18 @@ def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _trained(spark, data_dir).metrics
 
 
+def _training_output(spark: SparkSession, data_dir: str) -> str:
+    """Folder written by the training job for this data folder (trained once per application)."""
+    def build():
+        out = new_work_dir(spark, "training")
+        runs.train_response_model_job(spark, table_path(data_dir, "policy_responses"), out)
+        return out
+    return cached_training(spark, ("training-job", os.path.abspath(data_dir)), build)
+
+
 def train_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _trained(spark, data_dir).metrics
+    """The training job run end to end into the work folder; its written metrics."""
+    return spark.read.parquet(os.path.join(_training_output(spark, data_dir), "metrics"))
 
 
 def evaluate_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -384,11 +393,18 @@ def predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return predict(spark, data_dir).select(KEY, "Response")
+    """The scoring job, reading the state and tuned model the training job saved."""
+    out = new_work_dir(spark, "scoring")
+    return runs.score_customers_job(spark, _training_output(spark, data_dir),
+                                    table_path(data_dir, "scoring_requests"), out)
 
 
 def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    return score_customers(spark, data_dir)
+    """The whole run: training job, then scoring job; the written predictions."""
+    out = new_work_dir(spark, "run")
+    predictions, _ = runs.train_and_score_job(spark, table_path(data_dir, "policy_responses"),
+                                              table_path(data_dir, "scoring_requests"), out)
+    return predictions
 
 
 def _rule_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -406,7 +422,6 @@ def write_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_positional_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tuned forest's predictions as one positional file, read back."""
     work = new_work_dir(spark, "positional")
-    target = os.path.join(work, "predictions.csv")
-    predsink.export_positional(predict(spark, data_dir), target, work)
-    return predsink.read_predictions(spark, target, line_sep="\r")
-
+    return runs.export_positional_job(spark, _training_output(spark, data_dir),
+                                      table_path(data_dir, "scoring_requests"),
+                                      os.path.join(work, "predictions.csv"), work)
