@@ -340,7 +340,7 @@ def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _trained(spark, data_dir).metrics
 
 
-def _training_output(spark: SparkSession, data_dir: str) -> str:
+def training_output(spark: SparkSession, data_dir: str) -> str:
     """Folder written by the training job for this data folder (trained once per application)."""
     def build():
         out = new_work_dir(spark, "training")
@@ -351,7 +351,7 @@ def _training_output(spark: SparkSession, data_dir: str) -> str:
 
 def train_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training job run end to end into the work folder; its written metrics."""
-    return spark.read.parquet(os.path.join(_training_output(spark, data_dir), "metrics"))
+    return spark.read.parquet(os.path.join(training_output(spark, data_dir), "metrics"))
 
 
 def evaluate_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -395,7 +395,7 @@ def predict(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring job, reading the state and tuned model the training job saved."""
     out = new_work_dir(spark, "scoring")
-    return runs.score_customers_job(spark, _training_output(spark, data_dir),
+    return runs.score_customers_job(spark, training_output(spark, data_dir),
                                     table_path(data_dir, "scoring_requests"), out)
 
 
@@ -422,6 +422,6 @@ def write_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_positional_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tuned forest's predictions as one positional file, read back."""
     work = new_work_dir(spark, "positional")
-    return runs.export_positional_job(spark, _training_output(spark, data_dir),
+    return runs.export_positional_job(spark, training_output(spark, data_dir),
                                       table_path(data_dir, "scoring_requests"),
                                       os.path.join(work, "predictions.csv"), work)
