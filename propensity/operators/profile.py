@@ -9,6 +9,7 @@ Spark driver and expand it there, since the result has only d * d rows.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -77,25 +78,30 @@ def _pairs(features: Sequence[str]) -> list[tuple[int, int]]:
 def _moments(encoded: DataFrame, features: Sequence[str]) -> dict:
     """Row count and population covariance of every unordered pair, diagonal included.
 
-    Two passes with small generated code: the first finds each column's
-    mean, the second sums products of the mean-shifted values, which keeps
-    the sums free of cancellation (the two-pass algorithm). Only d means and
-    d(d+1)/2 sums reach the Spark driver. Sample statistics follow from
-    these: covar_samp = covar_pop * n / (n - 1).
+    Two passes with small generated code. The first finds each column's
+    mean; the second sums products of values shifted by the mean rounded to
+    an integer. The columns hold integers, so the shifted values, their
+    products and (below 2**53) their sums are exact in double precision,
+    and the covariance p / n - (s_a / n)(s_b / n) is then formed in exact
+    rational arithmetic: the result is the correctly rounded covariance.
+    Only d means and d(d+1)/2 sums reach the Spark driver. Sample
+    statistics follow: covar_samp = covar_pop * n / (n - 1).
     """
     first = encoded.selectExpr("count(1) AS n", *[f"avg(CAST({_q(c)} AS DOUBLE)) AS m{i}"
                                                   for i, c in enumerate(features)]).first()
     n = first["n"]
     if not n:
         return {"n": n, **{f"cp_{i}_{j}": None for i, j in _pairs(features)}}
-    means = [first[f"m{i}"] for i in range(len(features))]
-    shifted = [f"(CAST({_q(c)} AS DOUBLE) - ({means[i]!r}D))" for i, c in enumerate(features)]
+    shifts = [int(round(first[f"m{i}"])) for i in range(len(features))]
+    shifted = [f"CAST({_q(c)} - ({shifts[i]}) AS DOUBLE)" for i, c in enumerate(features)]
     sums = [f"sum({shifted[i]}) AS s{i}" for i in range(len(features))]
     sums += [f"sum({shifted[i]} * {shifted[j]}) AS p_{i}_{j}" for i, j in _pairs(features)]
     row = encoded.selectExpr(*sums).first()
     out = {"n": n}
     for i, j in _pairs(features):
-        out[f"cp_{i}_{j}"] = row[f"p_{i}_{j}"] / n - (row[f"s{i}"] / n) * (row[f"s{j}"] / n)
+        cov = (Fraction(row[f"p_{i}_{j}"]) / n
+               - Fraction(row[f"s{i}"]) * Fraction(row[f"s{j}"]) / (n * n))
+        out[f"cp_{i}_{j}"] = float(cov)
     return out
 
 
