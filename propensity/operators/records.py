@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propensity.operators.encode import _fields, all_valid
@@ -77,21 +77,31 @@ def number_rows(df: DataFrame, order: Sequence[str], partitions: int | None = No
     """Number rows 1..n in ``order`` without a single-partition window.
 
     Rows are range-partitioned on the order columns and sorted within each
-    partition; ``monotonically_increasing_id`` then gives each row its place
-    inside its partition. The partition sizes (one row per partition) are
-    turned into offsets and joined back by broadcast: the broadcast side is
-    bounded by the number of partitions, not by the data. Both branches read
-    the same range exchange, so they see the same partitioning.
+    partition; each row records its partition and its place inside it
+    (``monotonically_increasing_id`` minus the partition's base). That
+    layout is fixed with a reliable checkpoint in the session's checkpoint
+    folder, so retries and lost executors cannot reshuffle it. The partition
+    sizes (one number per partition) go to the Spark driver, which turns
+    them into offsets added back as a literal map; nothing else is
+    collected and no row crosses a single task.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    sorted_rows = (df.repartitionByRange(n, *[F.col(c) for c in order])
-                   .sortWithinPartitions(*[F.col(c) for c in order])
-                   .withColumn("_pid", F.spark_partition_id())
-                   .withColumn("_mid", F.monotonically_increasing_id()))
-    sizes = sorted_rows.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select("_pid", (F.sum("_size").over(Window.orderBy("_pid")) - F.col("_size"))
-                           .alias("_offset"))
-    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    return (sorted_rows.join(F.broadcast(offsets), "_pid")
-            .select((F.col("_offset") + local + 1).cast("bigint").alias(out),
-                    *[F.col(c) for c in df.columns]))
+    from propensity.plans.session import work_root
+
+    spark = df.sparkSession
+    work_root(spark)
+    n = partitions or spark.sparkContext.defaultParallelism
+    layout = (df.repartitionByRange(n, *[F.col(c) for c in order])
+              .sortWithinPartitions(*[F.col(c) for c in order])
+              .withColumn("_pid", F.spark_partition_id())
+              .withColumn("_local", F.monotonically_increasing_id()
+                          - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))
+    fixed = layout.checkpoint(eager=True)
+    sizes = sorted((r["_pid"], r["_n"]) for r in
+                   fixed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).collect())
+    offsets, total = [], 0
+    for pid, size in sizes:
+        offsets += [F.lit(pid), F.lit(total)]
+        total += size
+    base = F.element_at(F.create_map(*offsets), F.col("_pid")) if offsets else F.lit(0)
+    return fixed.select((base + F.col("_local") + 1).cast("bigint").alias(out),
+                        *[F.col(c) for c in df.columns])
