@@ -425,3 +425,26 @@ def export_positional_predictions(spark: SparkSession, data_dir: str) -> DataFra
     return runs.export_positional_job(spark, training_output(spark, data_dir),
                                       table_path(data_dir, "scoring_requests"),
                                       os.path.join(work, "predictions.csv"), work)
+
+
+# --------------------------------------------------------------------------
+# Further reports
+
+
+def scoring_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scoring requests set aside during preparation, with the reason for each."""
+    state = _prepared_training(spark, data_dir).state
+    return scoring.prepare_scoring_set(scoring_records(spark, data_dir), state).rejected
+
+
+def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered CSV data lines that cannot be loaded, with the reason for each."""
+    return csvsrc.rejected_csv_lines(csv_drop_lines(spark, data_dir))
+
+
+def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of each selected feature in the tuned forest (sums to 1)."""
+    trained = _trained(spark, data_dir)
+    imp = trained.tuned.featureImportances.toArray()
+    rows = [(f, i, float(imp[i])) for i, f in enumerate(trained.state.selected)]
+    return spark.createDataFrame(rows, "feature string, slot bigint, importance double")
