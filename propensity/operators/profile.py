@@ -75,7 +75,8 @@ def _pairs(features: Sequence[str]) -> list[tuple[int, int]]:
     return [(i, j) for i in range(len(features)) for j in range(i, len(features))]
 
 
-def _moments(encoded: DataFrame, features: Sequence[str]) -> dict:
+def _moments(encoded: DataFrame, features: Sequence[str],
+             means: dict[str, float] | None = None, n: int | None = None) -> dict:
     """Row count and population covariance of every unordered pair, diagonal included.
 
     Two passes with small generated code. The first finds each column's
@@ -87,12 +88,14 @@ def _moments(encoded: DataFrame, features: Sequence[str]) -> dict:
     Only d means and d(d+1)/2 sums reach the Spark driver. Sample
     statistics follow: covar_samp = covar_pop * n / (n - 1).
     """
-    first = encoded.selectExpr("count(1) AS n", *[f"avg(CAST({_q(c)} AS DOUBLE)) AS m{i}"
-                                                  for i, c in enumerate(features)]).first()
-    n = first["n"]
+    if means is None or n is None:
+        first = encoded.selectExpr("count(1) AS n", *[f"avg(CAST({_q(c)} AS DOUBLE)) AS m{i}"
+                                                      for i, c in enumerate(features)]).first()
+        n = first["n"]
+        means = {c: first[f"m{i}"] for i, c in enumerate(features)}
     if not n:
         return {"n": n, **{f"cp_{i}_{j}": None for i, j in _pairs(features)}}
-    shifts = [int(round(first[f"m{i}"])) for i in range(len(features))]
+    shifts = [int(round(means[c])) for c in features]
     shifted = [f"CAST({_q(c)} - ({shifts[i]}) AS DOUBLE)" for i, c in enumerate(features)]
     sums = [f"sum({shifted[i]}) AS s{i}" for i in range(len(features))]
     sums += [f"sum({shifted[i]} * {shifted[j]}) AS p_{i}_{j}" for i, j in _pairs(features)]
@@ -105,13 +108,13 @@ def _moments(encoded: DataFrame, features: Sequence[str]) -> dict:
     return out
 
 
-def _pair_rows(encoded: DataFrame, features: Sequence[str], value) -> list[tuple]:
+def _pair_rows(encoded: DataFrame, features: Sequence[str], value, means=None, n=None) -> list[tuple]:
     """Aggregate the moments, then expand every ordered pair from the upper triangle.
 
     Only the single aggregated row (one number per pair) reaches the Spark
     driver; the ordered-pair table it expands to has d * d rows.
     """
-    row = _moments(encoded, features)
+    row = _moments(encoded, features, means, n)
     n = row["n"]
     cp = {}
     for i, j in _pairs(features):
@@ -137,7 +140,8 @@ def _ratio(num: float | None, den: float | None) -> float | None:
     return max(-1.0, min(1.0, num / den))
 
 
-def correlation_matrix(encoded: DataFrame, features: Sequence[str] = ATTRIBUTES) -> DataFrame:
+def correlation_matrix(encoded: DataFrame, features: Sequence[str] = ATTRIBUTES,
+                       means: dict[str, float] | None = None, n: int | None = None) -> DataFrame:
     """Correlation of every ordered pair of features.
 
     ``corr`` is Pearson's correlation (sample covariance over the product of
@@ -145,13 +149,14 @@ def correlation_matrix(encoded: DataFrame, features: Sequence[str] = ATTRIBUTES)
     covariance by the same product, i.e. ``corr * (n - 1) / n``; it is the
     figure the original profile printed. Both are null for a constant column
     or fewer than two rows, and are kept within [-1, 1] against rounding.
+    ``means`` and ``n``, when known from a summary pass, spare the first pass.
     """
     def value(cp, n, i, j):
         vi, vj = _sample(cp[(i, i)], n), _sample(cp[(j, j)], n)
         den = None if vi is None or vj is None else math.sqrt(vi) * math.sqrt(vj)
         return _ratio(cp[(i, j)], den), _ratio(_sample(cp[(i, j)], n), den)
 
-    rows = _pair_rows(encoded, features, value)
+    rows = _pair_rows(encoded, features, value, means, n)
     return encoded.sparkSession.createDataFrame(
         rows, "col_a string, col_b string, corr_scaled double, corr double")
 

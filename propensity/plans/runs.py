@@ -32,7 +32,16 @@ from propensity.plans.training import FittedState
 from propensity.sources import csv_drops as csvsrc
 from propensity.sources import predictions as predsink
 from propensity.sources.tables import read_csv_lines, read_records
-from propensity.spec import DEFAULT_SPEC, ENCODED_COLUMNS, KEY, LOADED_AT, SOURCE_FILE, ModelSpec
+from propensity.spec import (
+    ATTRIBUTES,
+    DEFAULT_SPEC,
+    ENCODED_COLUMNS,
+    KEY,
+    LABEL_SOURCE,
+    LOADED_AT,
+    SOURCE_FILE,
+    ModelSpec,
+)
 
 
 def write_encoded(raw: DataFrame, path: str) -> None:
@@ -68,10 +77,26 @@ def train_response_model_job(spark: SparkSession, records_path: str, out: str,
     encoded_path = os.path.join(out, "encoded")
     write_encoded(raw, encoded_path)
     records = read_valid(spark, encoded_path)
-    profile.summary_stats(records).write.mode("overwrite").parquet(os.path.join(out, "profile", "summary"))
-    profile.correlation_matrix(records).write.mode("overwrite").parquet(
+    # One profile pass also yields the premium range, the class counts and
+    # the means that seed the covariance pass.
+    summary_path = os.path.join(out, "profile", "summary")
+    profile.summary_stats(records).write.mode("overwrite").parquet(summary_path)
+    stats = {r["column_name"]: r for r in spark.read.parquet(summary_path).collect()}
+    label = stats[LABEL_SOURCE]
+    n = label["n"]
+    if not n:
+        positives = 0
+    elif label["min"] >= 0 and label["max"] <= 1:
+        # With 0/1 labels the responders are the label's sum, n * mean, exact after rounding.
+        positives = int(round(label["mean"] * n))
+    else:
+        positives = records.filter(F.col(LABEL_SOURCE) == 1).count()
+    means = {c: stats[c]["mean"] for c in ATTRIBUTES}
+    profile.correlation_matrix(records, means=means, n=n).write.mode("overwrite").parquet(
         os.path.join(out, "profile", "correlation"))
-    trained = training.train_model(records, spec)
+    premium = stats[spec.premium_column]
+    counts = {"lo": premium["min"], "hi": premium["max"], "n": n, "pos": positives}
+    trained = training.train_model(records, spec, counts=counts)
     try:
         save_state(spark, trained.state, os.path.join(out, "state"))
         trained.first.write().overwrite().save(os.path.join(out, "model", "first"))

@@ -85,15 +85,18 @@ def fit_counts(encoded: DataFrame, spec: ModelSpec = DEFAULT_SPEC) -> dict:
     return row.asDict()
 
 
-def prepare_training(encoded: DataFrame, spec: ModelSpec = DEFAULT_SPEC) -> PreparedTraining:
+def prepare_training(encoded: DataFrame, spec: ModelSpec = DEFAULT_SPEC,
+                     counts: dict | None = None) -> PreparedTraining:
     """Fit the transforms on all valid records and build weighted, split, oversampled rows.
 
     ``encoded`` holds valid records as produced by ``encode_records``.
     Rows carry ``subset`` (``training`` or ``check``), ``copy`` (0 for the
     original row; oversampled training responders add copies 1..k) and the
-    recoded feature array.
+    recoded feature array. ``counts`` (premium ``lo``/``hi``, rows ``n``,
+    responders ``pos``), when already known from a profile pass, spare one
+    pass over the records.
     """
-    counts = fit_counts(encoded, spec)
+    counts = counts or fit_counts(encoded, spec)
     premium = feat.PremiumRange(counts["lo"], counts["hi"])
     p = (counts["pos"] / counts["n"]) if counts["n"] else None
     prepared = feat.prepare_features(encoded, premium, spec,
@@ -163,9 +166,9 @@ def evaluate_models(check: DataFrame, models: dict[str, RandomForestClassificati
 
 
 def train_model(encoded: DataFrame, spec: ModelSpec = DEFAULT_SPEC,
-                prepared: PreparedTraining | None = None) -> TrainedModel:
+                prepared: PreparedTraining | None = None, counts: dict | None = None) -> TrainedModel:
     """Prepare, fit the first forest, tune and refit, and evaluate both on the check rows."""
-    prep = prepared or prepare_training(encoded, spec)
+    prep = prepared or prepare_training(encoded, spec, counts)
     all_rows = model_input(prep.rows, prep.state).persist(StorageLevel.MEMORY_AND_DISK)
     train = all_rows.filter(F.col("subset") == "training")
     check = all_rows.filter(F.col("subset") == "check")
