@@ -16,15 +16,23 @@ from propensity.operators.encode import _fields, all_valid
 from propensity.spec import KEY, LOADED_AT, SOURCE_FILE
 
 
+def row_hash(df: DataFrame) -> Column:
+    """64-bit hash of every column of a row (nulls hash alike)."""
+    return F.xxhash64(*[F.col(c) for c in df.columns])
+
+
 def duplicate_deliveries(raw: DataFrame) -> DataFrame:
     """Rows delivered more than once as identical rows, with their number of copies.
 
-    The group-by runs over every column (nulls equal to nulls), so rows of
-    one id that differ anywhere are not counted as copies. Partial
-    aggregation collapses copies on the map side.
+    Rows are grouped by id, source_file, loaded_at and a 64-bit hash of the
+    whole row, so rows of one id that differ anywhere fall in different
+    groups while the shuffle carries four narrow keys instead of whole
+    rows. Partial aggregation collapses copies on the map side, so a group
+    of copies holding a large share of the table costs one row per
+    partition.
     """
-    cols = raw.columns
-    return (raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    return (raw.groupBy(KEY, SOURCE_FILE, LOADED_AT, row_hash(raw).alias("_h"))
+            .agg(F.count(F.lit(1)).alias("copies"))
             .filter(F.col("copies") > 1)
             .select(KEY, SOURCE_FILE, LOADED_AT, F.col("copies").cast("bigint")))
 
@@ -57,11 +65,11 @@ def quarantine_summary_by_file(raw: DataFrame) -> DataFrame:
     """Per source file: rows, invalid rows, repeated rows, first and last load time.
 
     Repeated rows are rows minus distinct rows. Distinct rows are counted
-    by grouping on (source_file, id, loaded_at), which identifies a row; the
+    by grouping on (source_file, id, loaded_at, hash of the whole row); the
     second aggregation runs on those groups, already combined per file.
     """
     invalid = (~all_valid(_fields(raw))).cast("int")
-    per_row = (raw.groupBy(SOURCE_FILE, KEY, LOADED_AT)
+    per_row = (raw.groupBy(SOURCE_FILE, KEY, LOADED_AT, row_hash(raw).alias("_h"))
                .agg(F.count(F.lit(1)).alias("n"), F.sum(invalid).alias("bad")))
     return per_row.groupBy(SOURCE_FILE).agg(
         F.sum("n").cast("bigint").alias("rows"),
@@ -90,8 +98,13 @@ def number_rows(df: DataFrame, order: Sequence[str], partitions: int | None = No
     spark = df.sparkSession
     work_root(spark)
     n = partitions or spark.sparkContext.defaultParallelism
-    layout = (df.repartitionByRange(n, *[F.col(c) for c in order])
-              .sortWithinPartitions(*[F.col(c) for c in order])
+    # Rows equal in the order columns may be numbered in any order among
+    # themselves; a per-row tiebreaker lets range partitioning split a large
+    # group of such rows instead of sending it to one task.
+    keys = [F.col(c) for c in order] + [F.col("_tie")]
+    layout = (df.withColumn("_tie", F.monotonically_increasing_id())
+              .repartitionByRange(n, *keys)
+              .sortWithinPartitions(*keys)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()
                           - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,8 +35,16 @@ def _encoded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _prepared_training(spark: SparkSession, data_dir: str, spec: ModelSpec = DEFAULT_SPEC):
-    return cached_training(spark, ("prepared", os.path.abspath(data_dir), spec),
-                           lambda: training.prepare_training(_encoded(spark, data_dir), spec))
+    """Fitted preparation of the labelled records, built once per application and folder.
+
+    The encoded records are cached (memory, then disk) because the fits and
+    the prepared rows read them several times; parsing the raw text once is
+    cheaper than parsing it per pass.
+    """
+    def build():
+        encoded = _encoded(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+        return training.prepare_training(encoded, spec)
+    return cached_training(spark, ("prepared", os.path.abspath(data_dir), spec), build)
 
 
 def _trained(spark: SparkSession, data_dir: str, spec: ModelSpec = DEFAULT_SPEC) -> training.TrainedModel:

@@ -94,3 +94,12 @@ def test_duplicate_deliveries_need_identical_rows(spark):
     df = spark.createDataFrame(rows, "id bigint, Gender string, source_file string, loaded_at timestamp")
     got = {(r["id"], r["copies"]) for r in records.duplicate_deliveries(df).collect()}
     assert got == {(1, 2), (2, 2)}
+
+
+def test_number_rows_splits_a_group_of_identical_rows(spark):
+    t0 = dt.datetime(2025, 1, 1)
+    df = spark.createDataFrame([(7, "f", t0)] * 4000, "id bigint, source_file string, loaded_at timestamp")
+    numbered = records.number_rows(df.repartition(4), ("loaded_at", "source_file", "id"), partitions=4)
+    assert sorted(r[0] for r in numbered.select("row_number").collect()) == list(range(1, 4001))
+    sizes = numbered.groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) > 1 and max(r[1] for r in sizes) < 4000
