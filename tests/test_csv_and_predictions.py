@@ -72,3 +72,17 @@ def test_export_positional_single_file(spark, scratch_dir):
     target = os.path.join(scratch_dir, "out.csv")
     predsink.export_positional(df, target, os.path.join(scratch_dir, "work"))
     assert open(target, newline="").read() == "id,Response\r1,0.0\r2,1.0\r3,0.0\r"
+
+
+def test_read_csv_files_drops_repeated_headers(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "drops")
+    os.makedirs(folder)
+    body = [HEADER, "100000000001,Male,44,1,28,0,> 2 Years,Yes,\"31,245\",26,217,1",
+            HEADER, "100000000002,Female,21,1,3,1,< 1 Year,No,2630,152,80,0"]
+    with open(os.path.join(folder, "a.csv"), "w", newline="") as f:
+        f.write("﻿" + "\r\n".join(body) + "\r\n")
+    with open(os.path.join(folder, "b.csv"), "w", newline="") as f:
+        f.write("\n".join(body[:2]) + "\n")
+    rows = csvsrc.read_csv_files(spark, folder).collect()
+    assert sorted(r["id"] for r in rows) == ["100000000001", "100000000001", "100000000002"]
+    assert {r["Annual_Premium"] for r in rows} == {"31,245", "2630"}
