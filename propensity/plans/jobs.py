@@ -457,3 +457,44 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     imp = trained.tuned.featureImportances.toArray()
     rows = [(f, i, float(imp[i])) for i, f in enumerate(trained.state.selected)]
     return spark.createDataFrame(rows, "feature string, slot bigint, importance double")
+
+
+def channel_response_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records, responders, response rate and share of all records per sales channel."""
+    return profile.rates_by(_encoded(spark, data_dir), "Policy_Sales_Channel")
+
+
+def model_calibration_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tuned forest on the check rows: predicted positive share against observed rate.
+
+    Segments are the combined prior-insurance/damage feature and the age
+    decade of the prepared rows.
+    """
+    trained = _trained(spark, data_dir)
+    check = trained.model_rows.filter(F.col("subset") == "check")
+    scored = forest.predict(trained.tuned, check)
+    return (scored.groupBy(F.col("Previously_Insured").alias("insurance_damage"), F.col("Age").alias("age_decade"))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("rows"),
+                 F.avg((F.col("prediction") == 1).cast("double")).alias("predicted_share"),
+                 F.avg((F.col("label") == 1).cast("double")).alias("observed_rate")))
+
+
+def scoring_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per selected feature and prepared value: share among training records and among requests.
+
+    Both sides are first reduced to counts per (feature, value), so the
+    outer join works on small tables.
+    """
+    prep = _prepared_training(spark, data_dir)
+    train = (prep.contingency.filter(F.col("feature").isin(*prep.state.selected))
+             .groupBy("feature", "value").agg(F.sum("records").alias("training_rows")))
+    requests = (scoring.align_columns(scoring_records(spark, data_dir), prep.state)
+                .groupBy("feature", "value").agg(F.count(F.lit(1)).alias("scoring_rows")))
+    joined = train.join(requests, ["feature", "value"], "full_outer").fillna(0, ["training_rows", "scoring_rows"])
+    from pyspark.sql import Window
+
+    per_feature = Window.partitionBy("feature")
+    return joined.select(
+        "feature", "value", F.col("training_rows").cast("bigint"), F.col("scoring_rows").cast("bigint"),
+        (F.col("training_rows") / F.sum("training_rows").over(per_feature)).alias("training_share"),
+        (F.col("scoring_rows") / F.sum("scoring_rows").over(per_feature)).alias("scoring_share"))

@@ -121,3 +121,9 @@ def test_approx_quantiles_within_rank_error(spark):
         at_or_below = sum(1 for x in values if x <= v)
         assert below <= math.ceil(q * n) + 0.001 * n
         assert at_or_below >= math.ceil(q * n) - 0.001 * n
+
+
+def test_rates_by_group(spark):
+    df = spark.createDataFrame([(1, 1), (1, 0), (2, 0), (2, 0)], "Policy_Sales_Channel bigint, Response bigint")
+    got = {r[0]: tuple(r[1:]) for r in profile.rates_by(df, "Policy_Sales_Channel").collect()}
+    assert got == {1: (2, 1, 0.5, 0.5), 2: (2, 0, 0.0, 0.5)}
