@@ -1,6 +1,8 @@
 """Path-based jobs: train, score, train-and-score, load delivered CSV lines.
 
-Each job takes input and output paths and writes its results as tables:
+Each job takes input and output paths and writes its results as tables.
+Output folders must not exist yet: jobs never replace or delete data they
+did not write in the same run.
 
 ``train_response_model_job(spark, records_path, out)`` writes
 
@@ -48,7 +50,7 @@ def write_encoded(raw: DataFrame, path: str) -> None:
     """Encode every record once and write it, partitioned into valid and quarantined rows."""
     staged = encode.with_encoding(raw).withColumn(
         "status", F.when(F.size(encode.BAD_COLUMNS) == 0, F.lit("valid")).otherwise(F.lit("quarantine")))
-    staged.write.mode("overwrite").partitionBy("status").parquet(path)
+    staged.write.partitionBy("status").parquet(path)
 
 
 def read_valid(spark: SparkSession, encoded_path: str, fields=ENCODED_COLUMNS) -> DataFrame:
@@ -63,7 +65,7 @@ def read_quarantine(spark: SparkSession, encoded_path: str) -> DataFrame:
 
 def save_state(spark: SparkSession, state: FittedState, path: str) -> None:
     spark.createDataFrame([(state.to_json(),)], "state string").coalesce(1) \
-        .write.mode("overwrite").text(path)
+        .write.text(path)
 
 
 def load_state(spark: SparkSession, path: str) -> FittedState:
@@ -80,7 +82,7 @@ def train_response_model_job(spark: SparkSession, records_path: str, out: str,
     # One profile pass also yields the premium range, the class counts and
     # the means that seed the covariance pass.
     summary_path = os.path.join(out, "profile", "summary")
-    profile.summary_stats(records).write.mode("overwrite").parquet(summary_path)
+    profile.summary_stats(records).write.parquet(summary_path)
     stats = {r["column_name"]: r for r in spark.read.parquet(summary_path).collect()}
     label = stats[LABEL_SOURCE]
     n = label["n"]
@@ -92,19 +94,19 @@ def train_response_model_job(spark: SparkSession, records_path: str, out: str,
     else:
         positives = records.filter(F.col(LABEL_SOURCE) == 1).count()
     means = {c: stats[c]["mean"] for c in ATTRIBUTES}
-    profile.correlation_matrix(records, means=means, n=n).write.mode("overwrite").parquet(
+    profile.correlation_matrix(records, means=means, n=n).write.parquet(
         os.path.join(out, "profile", "correlation"))
     premium = stats[spec.premium_column]
     counts = {"lo": premium["min"], "hi": premium["max"], "n": n, "pos": positives}
     trained = training.train_model(records, spec, counts=counts)
     try:
         save_state(spark, trained.state, os.path.join(out, "state"))
-        trained.first.write().overwrite().save(os.path.join(out, "model", "first"))
-        trained.tuned.write().overwrite().save(os.path.join(out, "model", "tuned"))
-        trained.metrics.write.mode("overwrite").parquet(os.path.join(out, "metrics"))
+        trained.first.write().save(os.path.join(out, "model", "first"))
+        trained.tuned.write().save(os.path.join(out, "model", "tuned"))
+        trained.metrics.write.parquet(os.path.join(out, "metrics"))
         spark.createDataFrame([(b, r, b == trained.tuning.best_bins) for b, r in trained.tuning.scores],
                               "max_bins bigint, validation_roc double, best boolean") \
-            .write.mode("overwrite").parquet(os.path.join(out, "tuning"))
+            .write.parquet(os.path.join(out, "tuning"))
     finally:
         training.release(trained)
     return spark.read.parquet(os.path.join(out, "metrics"))
@@ -117,7 +119,7 @@ def score_customers_job(spark: SparkSession, model_dir: str, requests_path: str,
     model = RandomForestClassificationModel.load(os.path.join(model_dir, "model", "tuned"))
     raw = read_records(spark, requests_path, labelled=False)
     prepared = scoring.prepare_scoring_set(raw, state, spec)
-    prepared.rejected.write.mode("overwrite").parquet(os.path.join(out, "rejected"))
+    prepared.rejected.write.parquet(os.path.join(out, "rejected"))
     predictions = scoring.predict(model, prepared.rows, state)
     pred_path = os.path.join(out, "predictions")
     predsink.write_predictions(predictions, pred_path, line_sep=line_sep)

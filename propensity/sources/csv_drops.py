@@ -167,7 +167,7 @@ def rejected_csv_lines(lines: DataFrame) -> DataFrame:
 
 
 def write_csv_drops(lines: DataFrame, records_path: str, quarantine_path: str,
-                    mode: str = "overwrite") -> None:
+                    mode: str = "errorifexists") -> None:
     """Write valid records to a typed Parquet table and rejected lines to a quarantine."""
     load_csv_drops(lines).write.mode(mode).parquet(records_path)
     rejected_csv_lines(lines).write.mode(mode).parquet(quarantine_path)

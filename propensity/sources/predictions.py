@@ -22,7 +22,7 @@ PREDICTION_SCHEMA = "id bigint, Response double"
 
 
 def write_predictions(predictions: DataFrame, path: str, line_sep: str = "\n",
-                      mode: str = "overwrite") -> None:
+                      mode: str = "errorifexists") -> None:
     """Write id,Response CSV part files; values are written as 0.0 / 1.0."""
     (predictions.select(F.col("id").cast("bigint"), F.col("Response").cast("double"))
      .write.mode(mode).option("header", True).option("lineSep", line_sep).csv(path))
@@ -48,13 +48,16 @@ def _hadoop(spark: SparkSession):
 
 
 def merge_parts(spark: SparkSession, parts_dir: str, target: str, header: str) -> None:
-    """Concatenate the part files of ``parts_dir`` in name order into ``target``, after ``header``."""
+    """Concatenate the part files of ``parts_dir`` in name order into a new file ``target``.
+
+    The header comes first; an existing ``target`` is an error, never replaced.
+    """
     jvm, conf = _hadoop(spark)
     src = jvm.org.apache.hadoop.fs.Path(parts_dir)
     fs = src.getFileSystem(conf)
     statuses = [s for s in fs.listStatus(src) if s.getPath().getName().startswith("part-")]
     statuses.sort(key=lambda s: s.getPath().getName())
-    out = fs.create(jvm.org.apache.hadoop.fs.Path(target), True)
+    out = fs.create(jvm.org.apache.hadoop.fs.Path(target), False)
     try:
         out.write(bytearray(header.encode("utf-8")))
         for s in statuses:

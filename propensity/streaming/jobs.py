@@ -4,11 +4,13 @@ All jobs read Parquet record files from a source folder as a file stream
 with an explicit schema; progress lives in a checkpoint folder, so a job can
 be stopped and started again at any point.
 
-Sinks are idempotent per micro-batch: ``foreachBatch`` writes batch ``N``
-into its own folder ``batch_id=N`` with overwrite. Spark logs the files of a
-batch before running it and replays exactly that batch after a failure, so
-a replay rewrites the same folder and the final tables hold every input row
-exactly once.
+Sinks are idempotent per micro-batch without deleting anything:
+``foreachBatch`` writes each attempt at batch ``N`` into a new folder
+``batch_id=N/attempt=<uuid>``. Spark logs the files of a batch before
+running it and replays exactly that batch after a failure, so every
+successful attempt of a batch holds the same rows; readers take one
+successful attempt (marked by ``_SUCCESS``) per batch, and the final tables
+hold every input row exactly once.
 
 * ``run_ingest`` - encoded valid rows and quarantined rows.
 * ``run_profile`` - the column profile, a stateful streaming aggregation.
@@ -22,6 +24,7 @@ exactly once.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,8 +58,52 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool,
     return writer.start()
 
 
-def _batch_path(root: str, batch_id: int) -> str:
-    return os.path.join(root, f"batch_id={batch_id}")
+def _attempt_path(root: str, batch_id: int) -> str:
+    """A new folder for one attempt at writing batch ``batch_id``."""
+    return os.path.join(root, f"batch_id={batch_id}", f"attempt={uuid.uuid4().hex}")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _committed(spark: SparkSession, root: str) -> dict[int, str]:
+    """Batch id -> one successful attempt folder, for every batch written under ``root``."""
+    jvm, path, fs = _fs(spark, root)
+    if not fs.exists(path):
+        return {}
+    out = {}
+    for batch in fs.listStatus(path):
+        name = batch.getPath().getName()
+        if not name.startswith("batch_id="):
+            continue
+        done = sorted(a.getPath().toString() for a in fs.listStatus(batch.getPath())
+                      if a.getPath().getName().startswith("attempt=")
+                      and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS")))
+        if done:
+            out[int(name.split("=", 1)[1])] = done[0]
+    return out
+
+
+def read_all_batches(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
+    """The union of every committed batch under ``root``."""
+    paths = [p for _, p in sorted(_committed(spark, root).items())]
+    reader = spark.read.schema(schema) if schema else spark.read
+    if not paths:
+        if schema is None:
+            raise ValueError(f"no committed batch under {root}")
+        return spark.createDataFrame([], schema)
+    return reader.parquet(*paths)
+
+
+def read_latest_batch(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """The newest committed batch under ``root`` (older than ``before`` if given)."""
+    batches = {b: p for b, p in _committed(spark, root).items() if before is None or b < before}
+    if not batches:
+        return None
+    return spark.read.parquet(batches[max(batches)])
 
 
 def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
@@ -81,9 +128,8 @@ def run_ingest(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: s
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            encode.encode_records(batch).write.mode("overwrite").parquet(_batch_path(records_root, batch_id))
-            encode.quarantine_invalid_records(batch).write.mode("overwrite").parquet(
-                _batch_path(quarantine_root, batch_id))
+            encode.encode_records(batch).write.parquet(_attempt_path(records_root, batch_id))
+            encode.quarantine_invalid_records(batch).write.parquet(_attempt_path(quarantine_root, batch_id))
         finally:
             batch.unpersist()
 
@@ -92,8 +138,8 @@ def run_ingest(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: s
 
 def read_ingested(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """The typed valid rows and the quarantine written by ``run_ingest``."""
-    rec = spark.read.parquet(os.path.join(out_dir, "records")).drop("batch_id")
-    quar = spark.read.parquet(os.path.join(out_dir, "quarantine")).drop("batch_id")
+    rec = read_all_batches(spark, os.path.join(out_dir, "records"))
+    quar = read_all_batches(spark, os.path.join(out_dir, "quarantine"))
     return rec, quar
 
 
@@ -114,20 +160,13 @@ def run_profile(spark: SparkSession, source_dir: str, out_dir: str, checkpoint:
     target = os.path.join(out_dir, "profile")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.selectExpr(_stat_rows(ENCODED_COLUMNS)).coalesce(1).write.mode("overwrite").parquet(
-            _batch_path(target, batch_id))
+        batch.selectExpr(_stat_rows(ENCODED_COLUMNS)).coalesce(1).write.parquet(_attempt_path(target, batch_id))
 
     return _run(_start(agg, handle, checkpoint, available_now, processing_time, "profile", "complete"), wait)
 
 
-def _latest_batch(spark: SparkSession, root: str) -> DataFrame:
-    all_batches = spark.read.parquet(root)
-    last = all_batches.agg(F.max("batch_id")).first()[0]
-    return all_batches.filter(F.col("batch_id") == last).drop("batch_id")
-
-
 def read_profile(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _latest_batch(spark, os.path.join(out_dir, "profile"))
+    return read_latest_batch(spark, os.path.join(out_dir, "profile"))
 
 
 # --------------------------------------------------------------------------
@@ -152,13 +191,13 @@ def run_daily_rate(spark: SparkSession, source_dir: str, out_dir: str, checkpoin
     def handle(batch: DataFrame, batch_id: int) -> None:
         (batch.select("batch_date", F.col("records").cast("bigint"), F.col("responders").cast("bigint"),
                       (F.col("responders") / F.col("records")).alias("rate"))
-         .write.mode("overwrite").parquet(_batch_path(target, batch_id)))
+         .write.parquet(_attempt_path(target, batch_id)))
 
     return _run(_start(counts, handle, checkpoint, available_now, processing_time, "daily", "complete"), wait)
 
 
 def read_daily_rate(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _latest_batch(spark, os.path.join(out_dir, "daily"))
+    return read_latest_batch(spark, os.path.join(out_dir, "daily"))
 
 
 # --------------------------------------------------------------------------
@@ -183,9 +222,8 @@ def run_scoring(spark: SparkSession, source_dir: str, model_dir: str, out_dir: s
         batch.persist()
         try:
             prepared = scoring.prepare_scoring_set(batch, state)
-            scoring.predict(model, prepared.rows, state).write.mode("overwrite").parquet(
-                _batch_path(pred_root, batch_id))
-            prepared.rejected.write.mode("overwrite").parquet(_batch_path(rej_root, batch_id))
+            scoring.predict(model, prepared.rows, state).write.parquet(_attempt_path(pred_root, batch_id))
+            prepared.rejected.write.parquet(_attempt_path(rej_root, batch_id))
         finally:
             batch.unpersist()
 
@@ -193,7 +231,7 @@ def run_scoring(spark: SparkSession, source_dir: str, model_dir: str, out_dir: s
 
 
 def read_scored(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, "predictions")).drop("batch_id")
+    return read_all_batches(spark, os.path.join(out_dir, "predictions"))
 
 
 # --------------------------------------------------------------------------
@@ -205,8 +243,8 @@ def run_current_records(spark: SparkSession, source_dir: str, out_dir: str, chec
                         max_files_per_trigger: int | None = None, wait: bool = True) -> StreamingQuery:
     """Merge each micro-batch into the current table, keeping the latest row per id.
 
-    Version ``N`` of the table is the merge of version ``N - 1`` (the
-    newest earlier version) with batch ``N``, written to ``batch_id=N``.
+    Version ``N`` of the table is the merge of the newest earlier version
+    with batch ``N``, written as a new attempt folder of batch ``N``.
     The merge keeps, per id, the row with the greatest (loaded_at,
     source_file), an order-independent rule, so replays and restarts give
     the same table.
@@ -216,35 +254,12 @@ def run_current_records(spark: SparkSession, source_dir: str, out_dir: str, chec
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         latest = records.current_records(batch)
-        previous = _previous_version(spark, root, batch_id)
+        previous = read_latest_batch(spark, root, before=batch_id)
         merged = latest if previous is None else records.merge_current(previous, latest)
-        merged.write.mode("overwrite").parquet(_batch_path(root, batch_id))
+        merged.write.parquet(_attempt_path(root, batch_id))
 
     return _run(_start(stream, handle, checkpoint, available_now, processing_time, "current"), wait)
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
-def _previous_version(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    earlier = [v for v in _versions(spark, root) if v < batch_id]
-    if not earlier:
-        return None
-    return spark.read.parquet(_batch_path(root, earlier[-1]))
-
-
 def read_current(spark: SparkSession, out_dir: str) -> DataFrame:
-    root = os.path.join(out_dir, "current")
-    versions = _versions(spark, root)
-    return spark.read.parquet(_batch_path(root, versions[-1]))
+    return read_latest_batch(spark, os.path.join(out_dir, "current"))
