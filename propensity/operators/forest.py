@@ -18,7 +18,6 @@ from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -111,35 +110,41 @@ def _roc(tp, fn, fp, tn):
     return (tp / (tp + fn) + tn / (tn + fp)) / 2.0
 
 
+TUNE_DRAW = "_tune_u"
+
+
+def tune_draw(spec: ModelSpec = DEFAULT_SPEC,
+              split_keys: Sequence[str] = ("id", "source_file", "loaded_at")):
+    """The keyed draw that puts a row on the fitting or the validation side of tuning."""
+    return keyed_uniform("tune", spec.seed, split_keys)
+
+
 def tune_forest(model_rows: DataFrame, spec: ModelSpec = DEFAULT_SPEC, centre: int | None = None,
                 split_keys: Sequence[str] = ("id", "source_file", "loaded_at"),
                 parallelism: int | None = None) -> TuningResult:
     """Pick the bin count with the best validation roc and refit it on all rows.
 
     The rows are split once by a keyed draw (copies of a row stay together,
-    so no row is both fitted and validated). The candidates are fitted in
-    parallel; their predictions on the validation rows are added side by
+    so no row is both fitted and validated); a precomputed ``_tune_u``
+    column is used when present. Both sides are filters over the caller's
+    (cached) rows, so no further copy is cached. The candidates are fitted
+    in parallel; their predictions on the validation rows are added side by
     side and counted in one aggregation. Ties go to the smallest bin count.
     """
     grid = spec.grid(centre)
-    u = keyed_uniform("tune", spec.seed, split_keys)
-    marked = model_rows.withColumn("_fit", u < F.lit(float(spec.tune_train_ratio)))
-    fit_rows = marked.filter(F.col("_fit")).persist(StorageLevel.MEMORY_AND_DISK)
-    valid_rows = marked.filter(~F.col("_fit")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        workers = parallelism or spec.tune_parallelism
-        with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
-            models = list(pool.map(lambda b: classifier(b, spec).fit(fit_rows), grid))
-        scored = valid_rows
-        for i, m in enumerate(models):
-            scored = predict(m, scored, prediction=f"_p{i}")
-        aggs = []
-        for i in range(len(grid)):
-            aggs += confusion_aggregates(TARGET, f"_p{i}", suffix=str(i))
-        row = scored.agg(*aggs).first()
-    finally:
-        fit_rows.unpersist()
-        valid_rows.unpersist()
+    u = F.col(TUNE_DRAW) if TUNE_DRAW in model_rows.columns else tune_draw(spec, split_keys)
+    fit_rows = model_rows.filter(u < F.lit(float(spec.tune_train_ratio)))
+    valid_rows = model_rows.filter(u >= F.lit(float(spec.tune_train_ratio)))
+    workers = parallelism or spec.tune_parallelism
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        models = list(pool.map(lambda b: classifier(b, spec).fit(fit_rows), grid))
+    scored = valid_rows
+    for i, m in enumerate(models):
+        scored = predict(m, scored, prediction=f"_p{i}")
+    aggs = []
+    for i in range(len(grid)):
+        aggs += confusion_aggregates(TARGET, f"_p{i}", suffix=str(i))
+    row = scored.agg(*aggs).first()
     scores = []
     for i, b in enumerate(grid):
         scores.append((b, _roc(row[f"tp{i}"], row[f"fn{i}"], row[f"fp{i}"], row[f"tn{i}"])))

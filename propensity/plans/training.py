@@ -134,6 +134,10 @@ def model_input(rows: DataFrame, state: FittedState) -> DataFrame:
     return forest.with_model_columns(rows, state.selected, state.cmap.sizes())
 
 
+# Columns kept with the cached model rows besides the vector, target and tuning draw.
+MODEL_COLUMNS = ("label", "weight", "subset", "copy", "Region_Code", "Previously_Insured", "Age")
+
+
 @dataclass
 class TrainedModel:
     prepared: PreparedTraining
@@ -169,7 +173,12 @@ def train_model(encoded: DataFrame, spec: ModelSpec = DEFAULT_SPEC,
                 prepared: PreparedTraining | None = None, counts: dict | None = None) -> TrainedModel:
     """Prepare, fit the first forest, tune and refit, and evaluate both on the check rows."""
     prep = prepared or prepare_training(encoded, spec, counts)
-    all_rows = model_input(prep.rows, prep.state).persist(StorageLevel.MEMORY_AND_DISK)
+    # Only what the fits and the hold-out reports read is cached: the long
+    # text keys are replaced by the tuning draw they determine.
+    all_rows = (model_input(prep.rows, prep.state)
+                .withColumn(forest.TUNE_DRAW, forest.tune_draw(spec))
+                .select(*MODEL_COLUMNS, forest.TUNE_DRAW, forest.VECTOR, forest.TARGET)
+                .persist(StorageLevel.MEMORY_AND_DISK))
     train = all_rows.filter(F.col("subset") == "training")
     check = all_rows.filter(F.col("subset") == "check")
     first = forest.forest_fit(train, spec.first_max_bins, spec)
