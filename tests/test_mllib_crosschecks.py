@@ -81,3 +81,41 @@ def test_encoding_and_profiles_stay_in_the_jvm(spark, data_root):
                encode.quarantine_invalid_records(raw)):
         plan = _plan(df)
         assert "EvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_category_map_matches_vector_indexer(spark):
+    from pyspark.ml.feature import VectorIndexer
+    from pyspark.ml.functions import array_to_vector
+
+    rnd = random.Random(9)
+    rows = [(i, [float(rnd.choice([-2, 0, 2, 4])), float(rnd.choice([1])), float(rnd.randint(20, 80)),
+                 float(rnd.choice([0, 1, 2]))]) for i in range(400)]
+    df = spark.createDataFrame(rows, "id bigint, features array<double>")
+    names = ["combined", "licence", "age", "vehicle_age"]
+    cmap = feat.collect_category_map(feat.categorical_slot_map(df, names, 4))
+    ours = {r["id"]: r["features"] for r in feat.index_categoricals(df, 4, cmap).collect()}
+    vec = df.withColumn("v", array_to_vector("features"))
+    model = VectorIndexer(maxCategories=4, inputCol="v", outputCol="ix").fit(vec)
+    theirs = {r["id"]: list(r["a"]) for r in model.transform(vec).select("id", vector_to_array("ix").alias("a")).collect()}
+    assert ours == theirs
+    assert set(cmap.slots) == set(model.categoryMaps)
+
+
+def test_selection_matches_univariate_selector(spark):
+    from pyspark.ml.feature import UnivariateFeatureSelector
+
+    rnd = random.Random(13)
+    rows = []
+    for _ in range(4000):
+        a, b, c = rnd.randint(0, 5), rnd.randint(0, 3), rnd.randint(0, 9)
+        label = 1 if rnd.random() < 0.1 + 0.04 * a else 0
+        rows.append((a, b, c, label))
+    df = spark.createDataFrame(rows, "a bigint, b bigint, c bigint, label bigint")
+    names = ["a", "b", "c"]
+    stats = feat.chi_square_stats(feat.feature_label_contingency(df, names), names, 0.5)
+    ours = [r["feature"] for r in stats.filter("selected").orderBy("position").collect()]
+    vec = VectorAssembler(inputCols=names, outputCol="v").transform(df.withColumn("label", F.col("label").cast("double")))
+    selector = (UnivariateFeatureSelector(featuresCol="v", labelCol="label", selectionMode="fpr")
+                .setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(0.5))
+    theirs = sorted(selector.fit(vec).selectedFeatures)
+    assert ours == [names[i] for i in theirs]
