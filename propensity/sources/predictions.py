@@ -5,8 +5,9 @@ the header ``id,Response`` and a chosen line end. ``export_positional``
 reproduces the original single-file format: ids are row positions and every
 line, the header included, ends in a bare carriage return. The single file
 is assembled from ordered part files by the Hadoop file system of the
-session (a byte copy on the JVM side), so the rows are still numbered and
-written in parallel.
+session: a metadata-only ``concat`` where the file system has one (HDFS),
+otherwise a byte copy on the JVM side. Rows are numbered and written in
+parallel either way.
 """
 
 from __future__ import annotations
@@ -48,20 +49,49 @@ def _hadoop(spark: SparkSession):
 
 
 def merge_parts(spark: SparkSession, parts_dir: str, target: str, header: str) -> None:
-    """Concatenate the part files of ``parts_dir`` in name order into a new file ``target``.
+    """Join the part files of ``parts_dir``, in name order, into a new file ``target``.
 
-    The header comes first; an existing ``target`` is an error, never replaced.
+    The header is written as the first piece. Where the file system offers
+    ``concat`` (HDFS), the pieces are joined by metadata alone and no data
+    moves; elsewhere the bytes are streamed into ``target`` by this
+    process. An existing ``target`` is an error, never replaced.
     """
     jvm, conf = _hadoop(spark)
-    src = jvm.org.apache.hadoop.fs.Path(parts_dir)
+    Path = jvm.org.apache.hadoop.fs.Path
+    src = Path(parts_dir)
     fs = src.getFileSystem(conf)
     statuses = [s for s in fs.listStatus(src) if s.getPath().getName().startswith("part-")]
     statuses.sort(key=lambda s: s.getPath().getName())
-    out = fs.create(jvm.org.apache.hadoop.fs.Path(target), False)
+    target_path = Path(target)
+    if fs.exists(target_path):
+        raise FileExistsError(target)
+    out = fs.create(target_path, False)
     try:
         out.write(bytearray(header.encode("utf-8")))
-        for s in statuses:
-            stream = fs.open(s.getPath())
+    finally:
+        out.close()
+    pieces = [s.getPath() for s in statuses if s.getLen() > 0]
+    if not pieces:
+        return
+    arr = spark.sparkContext._gateway.new_array(Path, len(pieces))
+    for i, p in enumerate(pieces):
+        arr[i] = p
+    try:
+        fs.concat(target_path, arr)
+    except Exception as exc:
+        # File systems without concat (local, checksummed) raise UnsupportedOperationException.
+        if "UnsupportedOperation" not in type(exc).__name__ + str(exc):
+            raise
+        _rewrite_with_pieces(fs, conf, jvm, target_path, header, pieces)
+
+
+def _rewrite_with_pieces(fs, conf, jvm, target_path, header: str, pieces) -> None:
+    """Write ``target``, created by this run, afresh: header, then every piece's bytes."""
+    out = fs.create(target_path, True)
+    try:
+        out.write(bytearray(header.encode("utf-8")))
+        for p in pieces:
+            stream = fs.open(p)
             try:
                 jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, out, conf, False)
             finally:
