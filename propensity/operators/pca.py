@@ -5,8 +5,8 @@ d(d+1)/2 ``covar_samp`` terms, so only a d x d matrix reaches the Spark
 driver, where it is eigendecomposed. Projection is then a linear column
 expression per component, evaluated in the same stage as the scan.
 
-Components are not centred before projection (x . v on the raw array), as
-in the original plots. The sign of each eigenvector is fixed by making its
+Components are not centred before projection (x . v on the raw array), so
+the plotted coordinates keep the features' own offsets. The sign of each eigenvector is fixed by making its
 largest-magnitude entry positive.
 """
 

@@ -146,8 +146,8 @@ def correlation_matrix(encoded: DataFrame, features: Sequence[str] = ATTRIBUTES,
 
     ``corr`` is Pearson's correlation (sample covariance over the product of
     sample standard deviations). ``corr_scaled`` divides the population
-    covariance by the same product, i.e. ``corr * (n - 1) / n``; it is the
-    figure the original profile printed. Both are null for a constant column
+    covariance by the same product, i.e. ``corr * (n - 1) / n``, the scaled
+    figure kept for continuity with earlier profile reports. Both are null for a constant column
     or fewer than two rows, and are kept within [-1, 1] against rounding.
     ``means`` and ``n``, when known from a summary pass, spare the first pass.
     """

@@ -6,9 +6,9 @@ other requests of its batch and no shuffle is needed. Rows that cannot be
 prepared (unreadable fields, a category value the map does not know) are
 set aside with a reason instead of failing the job.
 
-``prepare_scoring_refit`` keeps the original behaviour of refitting the
-premium range and the category map on the requests themselves; it is there
-for comparison, since its output does depend on the batch.
+``prepare_scoring_refit`` refits the premium range and the category map on
+the requests themselves instead; it exists for comparison with scoring runs
+that worked that way, and its output does depend on the batch.
 """
 
 from __future__ import annotations

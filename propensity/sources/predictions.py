@@ -2,7 +2,7 @@
 
 ``write_predictions`` writes one part file per partition, in parallel, with
 the header ``id,Response`` and a chosen line end. ``export_positional``
-reproduces the original single-file format: ids are row positions and every
+writes the positional single-file format: ids are row positions and every
 line, the header included, ends in a bare carriage return. The single file
 is assembled from ordered part files by the Hadoop file system of the
 session: a metadata-only ``concat`` where the file system has one (HDFS),
