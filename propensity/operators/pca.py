@@ -1,13 +1,14 @@
 """Principal components of the selected features.
 
-The sample covariance matrix of the d feature slots is one aggregation of
-d(d+1)/2 ``covar_samp`` terms, so only a d x d matrix reaches the Spark
+The sample covariance matrix of the d feature slots comes from the same
+two-pass moment sums as the profile's covariance (means, then sums of
+shifted products), so only d means and a d x d matrix reach the Spark
 driver, where it is eigendecomposed. Projection is then a linear column
 expression per component, evaluated in the same stage as the scan.
 
 Components are not centred before projection (x . v on the raw array), so
-the plotted coordinates keep the features' own offsets. The sign of each eigenvector is fixed by making its
-largest-magnitude entry positive.
+the plotted coordinates keep the features' own offsets. The sign of each
+eigenvector is fixed by making its largest-magnitude entry positive.
 """
 
 from __future__ import annotations
@@ -28,16 +29,17 @@ class PcaFit:
 
 def pca_fit(assembled: DataFrame, width: int, column: str = "features") -> PcaFit:
     """Eigenvalues (descending) and eigenvectors of the slots' sample covariance."""
-    x = F.col(column)
-    aggs = [F.covar_samp(x[i], x[j]).alias(f"c_{i}_{j}") for i in range(width) for j in range(i, width)]
-    row = assembled.agg(*aggs).first()
-    cov = np.zeros((width, width))
-    for i in range(width):
-        for j in range(i, width):
-            v = row[f"c_{i}_{j}"]
-            cov[i, j] = cov[j, i] = float("nan") if v is None else float(v)
-    if np.isnan(cov).any():
+    from propensity.operators.profile import _moments, _pairs
+
+    names = [f"x{i}" for i in range(width)]
+    slots = assembled.select(*[F.col(column)[i].alias(n) for i, n in enumerate(names)])
+    moments = _moments(slots, names)
+    n = moments["n"]
+    if not n or n < 2:
         raise ValueError("covariance is undefined: fewer than two rows")
+    cov = np.zeros((width, width))
+    for i, j in _pairs(names):
+        cov[i, j] = cov[j, i] = moments[f"cp_{i}_{j}"] * n / (n - 1)
     vals, vecs = np.linalg.eigh(cov)
     order = np.argsort(vals)[::-1]
     comps = []
