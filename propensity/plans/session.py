@@ -17,12 +17,16 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables: the session's checkpoint folder.
 
     It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
-    folder). Only when neither is set, as in a local test session, a fresh
-    folder is created and registered as the checkpoint folder.
+    folder). Only when neither is set in a local session, as in tests, a
+    fresh folder is created and registered as the checkpoint folder; on a
+    cluster a machine-local folder would be invisible to the executors, so
+    the setting is required there.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="propensity-checkpoints-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
