@@ -28,9 +28,9 @@ def work_root(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="propensity-checkpoints-")
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
-    return root
+    return sc.getCheckpointDir() or root
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
