@@ -178,14 +178,14 @@ def read_csv_files(spark, path: str, labelled: bool = True) -> DataFrame:
 
     Spark's reader skips the first line of each file; header lines repeated
     inside concatenated files are removed by comparing every field with its
-    column name. A leading byte-order mark is removed by the reader.
+    column name. A leading byte-order mark is removed by the reader; empty
+    fields read as null, which encoding treats as unreadable.
     """
     from pyspark.sql.types import StringType, StructField, StructType
 
     names = CSV_LABELLED_COLUMNS if labelled else CSV_LABELLED_COLUMNS[:-1]
     schema = StructType([StructField(n, StringType(), True) for n in names])
-    df = (spark.read.schema(schema).option("header", True).options(**CSV_OPTIONS)
-          .option("nullValue", None).csv(path))
+    df = spark.read.schema(schema).option("header", True).options(**CSV_OPTIONS).csv(path)
     is_header = None
     for n in names:
         c = F.col(n).eqNullSafe(F.lit(n))
