@@ -63,42 +63,52 @@ def _prepared_features(spark: SparkSession, data_dir: str, spec: ModelSpec = DEF
 
 
 def encode_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid labelled records as integer rows, the form every later step works on."""
     return _encoded(spark, data_dir)
 
 
 def quarantine_invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled records that cannot be encoded, with the fields at fault, for repair."""
     return encode.quarantine_invalid_records(labelled_records(spark, data_dir))
 
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three categorical fields as their fixed integer codes, every delivered row."""
     return encode.encode_categories(labelled_records(spark, data_dir))
 
 
 def truncate_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numeric text fields read as integers (decimal text truncated), every delivered row."""
     return encode.truncate_numeric(labelled_records(spark, data_dir))
 
 
 def split_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row key, the ten features and the label of every valid record."""
     return encode.split_roles(_encoded(spark, data_dir))
 
 
 def value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per raw value of the categorical fields and the label, showing spelling and case variants."""
     return encode.value_frequencies(labelled_records(spark, data_dir))
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records delivered more than once as identical rows, with their number of copies."""
     return records.duplicate_deliveries(labelled_records(spark, data_dir))
 
 
 def current_customer_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current row per customer: later loads and corrections replace earlier ones."""
     return records.current_records(labelled_records(spark, data_dir))
 
 
 def quarantine_summary_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: rows, rows that cannot be encoded, repeated rows, load-time range."""
     return records.quarantine_summary_by_file(labelled_records(spark, data_dir))
 
 
 def number_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scoring requests numbered 1..n by load time, file and id (positional output ids)."""
     reqs = scoring_records(spark, data_dir).select("id", "source_file", "loaded_at")
     return records.number_rows(reqs, ("loaded_at", "source_file", "id"))
 
@@ -108,18 +118,22 @@ def number_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered CSV lines as rows of named text fields, names taken from each file's header."""
     return csvsrc.csv_scan(csv_drop_lines(spark, data_dir))
 
 
 def drop_header_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered CSV lines without any copy of their file's header line."""
     return csvsrc.drop_header_rows(csv_drop_lines(spark, data_dir))
 
 
 def file_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered CSV file: how its lines are shaped (headers, blanks, short/long lines, CR, BOM)."""
     return csvsrc.file_format_audit(csv_drop_lines(spark, data_dir))
 
 
 def load_csv_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered CSV data lines that load as typed records."""
     return csvsrc.load_csv_drops(csv_drop_lines(spark, data_dir))
 
 
@@ -128,53 +142,65 @@ def load_csv_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, range, mean and sample stddev of every encoded column."""
     return profile.summary_stats(_encoded(spark, data_dir))
 
 
 def summary_stats_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The column profile within each region, large regions included."""
     return profile.summary_stats_by(_encoded(spark, data_dir), "Region_Code")
 
 
 def covariance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population covariance of every pair of encoded features."""
     return profile.covariance_matrix(_encoded(spark, data_dir))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of every feature pair, and the population-covariance variant."""
     return profile.correlation_matrix(_encoded(spark, data_dir))
 
 
 def top_correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most strongly correlated feature pairs."""
     return profile.top_correlated_pairs(profile.correlation_matrix(_encoded(spark, data_dir)))
 
 
 def distinct_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct encoded values per column, which decide categorical treatment."""
     return profile.distinct_value_counts(_encoded(spark, data_dir))
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Responders, non-responders and the responders' share among valid records."""
     return profile.class_balance(_encoded(spark, data_dir))
 
 
 def response_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Response rate by prior insurance, vehicle damage and age decade."""
     return profile.response_rate_by_segment(_encoded(spark, data_dir), DEFAULT_SPEC.bucket_width)
 
 
 def approx_premium_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate premium percentiles over all valid records (mergeable sketches)."""
     return approx.approx_quantiles(_encoded(spark, data_dir), "Annual_Premium").select(
         F.col("probability").cast("double"), F.col("value").cast("bigint").alias("premium"))
 
 
 def approx_premium_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact record count and approximate median and 90th-percentile premium per region."""
     q = approx.approx_quantiles_by(_encoded(spark, data_dir), "Region_Code", "Annual_Premium", (0.5, 0.9))
     return q.select("Region_Code", "records", F.col("q")[0].cast("bigint").alias("median_premium"),
                     F.col("q")[1].cast("bigint").alias("p90_premium"))
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct raw values per column, exact for small counts."""
     return approx.approx_distinct_counts(labelled_records(spark, data_dir))
 
 
 def approx_top_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales channels bringing at least 1% of valid records, with their shares."""
     return approx.frequent_values(_encoded(spark, data_dir), "Policy_Sales_Channel", 0.01)
 
 
@@ -183,52 +209,63 @@ def approx_top_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def premium_scaler_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The premium range fitted on the training records, kept for scoring."""
     return feat.premium_scaler_fit(_encoded(spark, data_dir))
 
 
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's premium rescaled to 0..200 by the fitted range."""
     enc = _encoded(spark, data_dir)
     fitted = feat.fit_premium_range(enc)
     return feat.minmax_scale(enc, fitted).select(KEY, "Annual_Premium")
 
 
 def combine_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicle damage folded into the prior-insurance flag as one feature."""
     return feat.combine_columns(_encoded(spark, data_dir)).select(KEY, "Previously_Insured")
 
 
 def bucket_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's age replaced by its decade."""
     return feat.bucket_column(_encoded(spark, data_dir)).select(KEY, "Age")
 
 
 def feature_label_contingency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per prepared feature value and label, the table behind selection."""
     return _prepared_training(spark, data_dir).contingency
 
 
 def chi_square_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chi-square test of each prepared feature against the response, and the selection."""
     return _prepared_training(spark, data_dir).stats
 
 
 def selected_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The selected features in input order with their slots."""
     return feat.selected_features(spark, _prepared_training(spark, data_dir).state.selected)
 
 
 def chi_square_select(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepared records narrowed to the selected features (long form)."""
     prep = _prepared_training(spark, data_dir)
     return feat.chi_square_select(prep.prepared, prep.state.selected)
 
 
 def assemble_vector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's selected features as one numeric array in slot order."""
     prep = _prepared_training(spark, data_dir)
     return feat.assemble_vector(prep.prepared, prep.state.selected)
 
 
 def categorical_slot_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category recoding of slots holding at most four values."""
     state = _prepared_training(spark, data_dir).state
     return spark.createDataFrame(state.slot_map_rows(),
                                  "slot bigint, feature string, value double, index bigint")
 
 
 def index_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature arrays with categorical slots recoded to category indexes."""
     prep = _prepared_training(spark, data_dir)
     assembled = feat.assemble_vector(prep.prepared, prep.state.selected)
     return feat.index_categoricals(assembled, prep.state.width, prep.state.cmap)
@@ -239,6 +276,7 @@ def index_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record weights that make responders and non-responders weigh the same in total."""
     roles = encode.split_roles(_encoded(spark, data_dir))
     return sampling.class_weights(roles).select(KEY, "label", "weight")
 
@@ -250,11 +288,13 @@ def _weighted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted records split about 70/30 into training and check subsets."""
     split = sampling.random_split(_weighted(spark, data_dir), DEFAULT_SPEC.train_fraction, DEFAULT_SPEC.seed)
     return split.select(KEY, "label", "weight", "subset")
 
 
 def oversample_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training subset with responders repeated 1 + Poisson(0.15) times."""
     split = sampling.random_split(_weighted(spark, data_dir), DEFAULT_SPEC.train_fraction, DEFAULT_SPEC.seed)
     train = split.filter(F.col("subset") == "training")
     over = sampling.oversample_class(train, DEFAULT_SPEC.oversample_fraction, DEFAULT_SPEC.seed)
@@ -262,11 +302,13 @@ def oversample_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted, selected, recoded training and check rows, training responders oversampled."""
     return _prepared_training(spark, data_dir).rows.select(
         KEY, "label", "weight", "subset", "copy", "features")
 
 
 def split_weight_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and total weight per subset and label, to check the rebalancing."""
     return sampling.split_weight_summary(_prepared_training(spark, data_dir).rows)
 
 
@@ -280,16 +322,19 @@ def _assembled(spark: SparkSession, data_dir: str):
 
 
 def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record projected on the two leading principal components of its selected features."""
     assembled, width = _assembled(spark, data_dir)
     return pca.pca_project(assembled, pca.pca_fit(assembled, width), 2)
 
 
 def pca_project_3d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record projected on the three leading principal components."""
     assembled, width = _assembled(spark, data_dir)
     return pca.pca_project(assembled, pca.pca_fit(assembled, width), 3)
 
 
 def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eigenvalue and share of variance of every principal component."""
     assembled, width = _assembled(spark, data_dir)
     rows = pca.explained_variance(pca.pca_fit(assembled, width))
     return spark.createDataFrame(rows, "component bigint, eigenvalue double, share double")
@@ -306,22 +351,27 @@ def _rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts of the rule 'uninsured with a damaged vehicle responds'."""
     return _rule_counts(spark, data_dir)
 
 
 def precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of that rule."""
     return evaluation.precision_recall(_rule_counts(spark, data_dir))
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area under the ROC curve of that rule's hard predictions (balanced accuracy)."""
     return evaluation.roc_auc(_rule_counts(spark, data_dir))
 
 
 def weighted_f1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Support-weighted F1 of that rule."""
     return evaluation.weighted_f1(_rule_counts(spark, data_dir))
 
 
 def rule_baseline_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All four metrics of that rule on the whole table, the baseline a model must beat."""
     return evaluation.evaluation_row(_rule_counts(spark, data_dir))
 
 
@@ -330,22 +380,26 @@ def rule_baseline_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Depth and node count of each tree of the first weighted forest."""
     trained = _trained(spark, data_dir)
     return spark.createDataFrame(forest.forest_structure(trained.first), "tree bigint, depth bigint, nodes bigint")
 
 
 def tuning_grid_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation roc of the forest for each bin count tried."""
     tuning = _trained(spark, data_dir).tuning
     rows = [(b, r, b == tuning.best_bins) for b, r in tuning.scores]
     return spark.createDataFrame(rows, "max_bins bigint, validation_roc double, best boolean")
 
 
 def forest_tune(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chosen bin count and its validation roc."""
     tuning = _trained(spark, data_dir).tuning
     return spark.createDataFrame([(tuning.best_bins, tuning.best_roc)], "max_bins bigint, validation_roc double")
 
 
 def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out counts and metrics of the first and the tuned forest."""
     return _trained(spark, data_dir).metrics
 
 
@@ -364,6 +418,7 @@ def train_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tuned forest's hold-out counts and roc per region."""
     trained = _trained(spark, data_dir)
     check = trained.model_rows.filter(F.col("subset") == "check")
     scored = forest.predict(trained.tuned, check)
@@ -376,26 +431,31 @@ def evaluate_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_scoring_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid scoring requests prepared with the training state."""
     state = _prepared_training(spark, data_dir).state
     return scoring.prepare_scoring_set(scoring_records(spark, data_dir), state).rows
 
 
 def prepare_scoring_refit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scoring requests prepared with a range and category map refit on the requests."""
     state = _prepared_training(spark, data_dir).state
     return scoring.prepare_scoring_refit(scoring_records(spark, data_dir), state)
 
 
 def align_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training-selected features of each valid request (long form)."""
     state = _prepared_training(spark, data_dir).state
     return scoring.align_columns(scoring_records(spark, data_dir), state)
 
 
 def scoring_unseen_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared request values of selected features never seen in training."""
     prep = _prepared_training(spark, data_dir)
     return scoring.scoring_unseen_values(scoring_records(spark, data_dir), prep.prepared, prep.state)
 
 
 def predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tuned forest's 0/1 prediction for each prepared request."""
     trained = _trained(spark, data_dir)
     rows = scoring.prepare_scoring_set(scoring_records(spark, data_dir), trained.state).rows
     return scoring.predict(trained.tuned, rows, trained.state)
