@@ -558,3 +558,21 @@ def scoring_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         "feature", "value", F.col("training_rows").cast("bigint"), F.col("scoring_rows").cast("bigint"),
         (F.col("training_rows") / F.sum("training_rows").over(per_feature)).alias("training_share"),
         (F.col("scoring_rows") / F.sum("scoring_rows").over(per_feature)).alias("scoring_share"))
+
+
+def region_drift_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region and batch date: records, response rate and mean encoded attributes.
+
+    The batch date is the date in the delivered file's path, so late files
+    count toward their own batch. One group-by with map-side combining; a
+    large region costs one partial row per partition and date.
+    """
+    from propensity.streaming.jobs import batch_date
+
+    enc = _encoded(spark, data_dir)
+    means = [F.avg(F.col(c).cast("double")).alias(f"mean_{c}")
+             for c in ("Gender", "Age", "Previously_Insured", "Vehicle_Age", "Vehicle_Damage",
+                       "Annual_Premium", "Policy_Sales_Channel", "Vintage")]
+    return (enc.groupBy("Region_Code", batch_date(F.col("source_file")).alias("batch_date"))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("records"),
+                 (F.count_if(F.col("Response") == 1) / F.count(F.lit(1))).alias("response_rate"), *means))
