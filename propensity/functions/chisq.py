@@ -1,85 +1,85 @@
-"""Upper-tail chi-square probability as a vectorised pandas UDF.
+"""Upper-tail chi-square probability as a built-in Spark expression.
 
-Spark SQL has no gamma-function family, so the tail probability of the
-chi-square distribution is computed by a small Arrow-batched helper. It is
-only ever applied to per-feature statistics (one row per feature), never to
-record rows.
+Spark SQL has no gamma-function family, so the survival function
+Q(dof / 2, statistic / 2) - the regularised upper incomplete gamma function -
+is built from arithmetic and the ``aggregate`` higher-order function:
 
-The survival function is Q(dof / 2, statistic / 2), the regularised upper
-incomplete gamma function, evaluated by its power series below a + 1 and by
-its continued fraction above (the usual split for fast convergence).
+* log-gamma by the Lanczos approximation (g = 7, nine coefficients);
+* below a + 1, the power series of the lower function P, with Q = 1 - P;
+* above, Lentz's evaluation of the continued fraction for Q.
+
+The number of terms grows with the square root of a, which is ample for both
+expansions in their ranges. It is only applied to per-feature statistics
+(one row per feature), so it never touches record rows, and no Python
+worker is involved.
 """
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
-
-_EPS = 1e-16
-_MAX_ITER = 100000
-_TINY = 1e-300
-
-
-def _lower_series(a: float, x: float) -> float:
-    """Regularised lower incomplete gamma P(a, x) by its power series."""
-    term = 1.0 / a
-    total = term
-    ap = a
-    for _ in range(_MAX_ITER):
-        ap += 1.0
-        term *= x / ap
-        total += term
-        if abs(term) < abs(total) * _EPS:
-            break
-    return total * math.exp(-x + a * math.log(x) - math.lgamma(a))
-
-
-def _upper_fraction(a: float, x: float) -> float:
-    """Regularised upper incomplete gamma Q(a, x) by its continued fraction."""
-    b = x + 1.0 - a
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, _MAX_ITER):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        if abs(d) < _TINY:
-            d = _TINY
-        c = b + an / c
-        if abs(c) < _TINY:
-            c = _TINY
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
-
-
-def chi2_survival(statistic: float, dof: float) -> float:
-    """P(X >= statistic) for X chi-square with ``dof`` degrees of freedom.
-
-    A zero statistic, or no degrees of freedom, gives 1.
-    """
-    if statistic is None or dof is None or math.isnan(statistic):
-        return float("nan")
-    if dof <= 0 or statistic <= 0:
-        return 1.0
-    a = dof / 2.0
-    x = statistic / 2.0
-    if x < a + 1.0:
-        return min(1.0, max(0.0, 1.0 - _lower_series(a, x)))
-    return min(1.0, max(0.0, _upper_fraction(a, x)))
-
-
-@F.pandas_udf(DoubleType())
-def chi2_p_value(statistic: pd.Series, dof: pd.Series) -> pd.Series:
-    """Column function: upper-tail chi-square probability of statistic at dof."""
-    return pd.Series([
-        None if (s is None or d is None or pd.isna(s) or pd.isna(d)) else chi2_survival(float(s), float(d))
-        for s, d in zip(statistic, dof)
-    ], dtype="float64")
+
+# Lanczos approximation coefficients for g = 7 (nine terms), used for log-gamma.
+LANCZOS_G = 7.0
+LANCZOS_COEFFICIENTS = (
+    0.99999999999980993,
+    676.5203681218851,
+    -1259.1392167224028,
+    771.32342877765313,
+    -176.61502916214059,
+    12.507343278686905,
+    -0.13857109526572012,
+    9.9843695780195716e-6,
+    1.5056327351493116e-7,
+)
+_TINY = "1e-300D"
+
+
+def log_gamma_sql(z: str) -> str:
+    """SQL text of ln Gamma(z) for z >= 0.5."""
+    zm = f"(({z}) - 1D)"
+    series = " + ".join([f"{LANCZOS_COEFFICIENTS[0]!r}D"] + [
+        f"({c!r}D / ({zm} + {i}D))" for i, c in enumerate(LANCZOS_COEFFICIENTS[1:], start=1)])
+    t = f"({zm} + {LANCZOS_G + 0.5!r}D)"
+    return f"(0.5D * ln(2D * pi()) + ({zm} + 0.5D) * ln({t}) - {t} + ln({series}))"
+
+
+def _terms(a: str) -> str:
+    return f"CAST(10D * sqrt({a}) + 100D AS INT)"
+
+
+def _lower_series_sql(a: str, x: str) -> str:
+    """P(a, x) by its power series (for x < a + 1)."""
+    acc = (f"aggregate(sequence(1, {_terms(a)}), named_struct('t', 1D / {a}, 's', 1D / {a}), "
+           f"(acc, n) -> named_struct('t', acc.t * {x} / ({a} + n), 's', acc.s + acc.t * {x} / ({a} + n)), "
+           f"acc -> acc.s)")
+    return f"({acc} * exp(-({x}) + ({a}) * ln({x}) - {log_gamma_sql(a)}))"
+
+
+def _upper_fraction_sql(a: str, x: str) -> str:
+    """Q(a, x) by Lentz's continued fraction (for x >= a + 1)."""
+    b0 = f"(({x}) + 1D - ({a}))"
+    init = (f"named_struct('b', {b0}, 'c', 1e300D, 'd', 1D / {b0}, 'h', 1D / {b0})")
+    an = "(-CAST(i AS DOUBLE) * (CAST(i AS DOUBLE) - ({a})))".format(a=a)
+    b = "(acc.b + 2D)"
+    d_raw = f"({an} * acc.d + {b})"
+    d = f"(1D / (CASE WHEN abs({d_raw}) < {_TINY} THEN {_TINY} ELSE {d_raw} END))"
+    c_raw = f"({b} + {an} / acc.c)"
+    c = f"(CASE WHEN abs({c_raw}) < {_TINY} THEN {_TINY} ELSE {c_raw} END)"
+    step = f"named_struct('b', {b}, 'c', {c}, 'd', {d}, 'h', acc.h * {d} * {c})"
+    acc = f"aggregate(sequence(1, {_terms(a)}), {init}, (acc, i) -> {step}, acc -> acc.h)"
+    return f"(exp(-({x}) + ({a}) * ln({x}) - {log_gamma_sql(a)}) * {acc})"
+
+
+def chi2_survival_sql(statistic: str, dof: str) -> str:
+    """SQL text of P(X >= statistic) for X chi-square with ``dof`` degrees of freedom."""
+    a, x = f"(CAST({dof} AS DOUBLE) / 2D)", f"(CAST({statistic} AS DOUBLE) / 2D)"
+    return (f"CASE WHEN {statistic} IS NULL OR {dof} IS NULL THEN NULL "
+            f"WHEN {dof} <= 0 OR {statistic} <= 0 THEN 1D "
+            f"WHEN {x} < {a} + 1D THEN least(1D, greatest(0D, 1D - {_lower_series_sql(a, x)})) "
+            f"ELSE least(1D, greatest(0D, {_upper_fraction_sql(a, x)})) END")
+
+
+def chi2_p_value(statistic: str, dof: str) -> Column:
+    """Column of the upper-tail chi-square probability of columns ``statistic`` at ``dof``."""
+    return F.expr(chi2_survival_sql(f"`{statistic}`", f"`{dof}`"))

@@ -138,7 +138,7 @@ def chi_square_stats(contingency: DataFrame, features: Sequence[str],
     Works on the small contingency table: expected counts come from row and
     column totals (windows per feature), the statistic sums (O - E)^2 / E
     over the observed cells plus E over the empty ones, and the tail
-    probability comes from ``chi2_p_value``. A feature is selected when its
+    probability comes from ``chi2_p_value``, a built-in expression. A feature is selected when its
     p-value is below ``p_threshold``.
     """
     pos = F.create_map(*[x for i, f in enumerate(features) for x in (F.lit(f), F.lit(i + 1))])
@@ -165,8 +165,7 @@ def chi_square_stats(contingency: DataFrame, features: Sequence[str],
         F.when(dof == 0, F.lit(0.0)).otherwise(stat).alias("statistic"),
         dof.alias("dof"),
     )
-    p = F.when((F.col("dof") == 0) | (F.col("statistic") == 0), F.lit(1.0)).otherwise(
-        chi2_p_value(F.col("statistic"), F.col("dof").cast("double")))
+    p = chi2_p_value("statistic", "dof")
     return (stats.withColumn("p_value", p)
             .withColumn("selected", F.col("p_value") < F.lit(p_threshold)))
 

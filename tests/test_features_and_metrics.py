@@ -3,7 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from propensity.functions.chisq import chi2_survival
+from chi2_reference import chi2_survival
 from propensity.operators import evaluation, features as feat, profile
 
 
@@ -45,6 +45,17 @@ def test_chi_square_small_table(spark):
     assert (stats["b"]["statistic"], stats["b"]["p_value"], stats["b"]["selected"]) == (0.0, 1.0, False)
 
 
+def test_chi2_expression_matches_reference(spark):
+    from propensity.functions.chisq import chi2_p_value
+
+    cases = [(0.0, 1), (2.0, 1), (3.841458820694124, 1), (0.7047, 1), (330.07, 6), (39.83, 24),
+             (2051.85, 3), (186.83, 200), (170.95, 162), (303.48, 289), (288.0, 289), (1e-6, 4),
+             (5000.0, 3), (1e5, 10), (12000.0, 9999), (9.0, 9), (10.5, 9), (0.5, 0)]
+    df = spark.createDataFrame(cases, "statistic double, dof bigint")
+    for r in df.select("statistic", "dof", chi2_p_value("statistic", "dof").alias("p")).collect():
+        assert r["p"] == pytest.approx(chi2_survival(r["statistic"], r["dof"]), abs=1e-12), (r["statistic"], r["dof"])
+
+
 def test_chi2_survival_known_values():
     assert chi2_survival(3.841458820694124, 1) == pytest.approx(0.05, abs=1e-12)
     for x in (0.5, 3.0, 40.0):
