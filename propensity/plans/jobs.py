@@ -151,19 +151,34 @@ def summary_stats_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.summary_stats_by(_encoded(spark, data_dir), "Region_Code")
 
 
+def _two_pass(spark: SparkSession, data_dir: str, build) -> DataFrame:
+    """Run a two-pass profile over encoded records parsed once.
+
+    The records are cached (memory, then disk) for the two passes and
+    released as soon as the small result exists.
+    """
+    enc = _encoded(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        result = build(enc)
+        rows = result.collect()
+        return spark.createDataFrame(rows, result.schema)
+    finally:
+        enc.unpersist()
+
+
 def covariance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population covariance of every pair of encoded features."""
-    return profile.covariance_matrix(_encoded(spark, data_dir))
+    return _two_pass(spark, data_dir, profile.covariance_matrix)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of every feature pair, and the population-covariance variant."""
-    return profile.correlation_matrix(_encoded(spark, data_dir))
+    return _two_pass(spark, data_dir, profile.correlation_matrix)
 
 
 def top_correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most strongly correlated feature pairs."""
-    return profile.top_correlated_pairs(profile.correlation_matrix(_encoded(spark, data_dir)))
+    return profile.top_correlated_pairs(correlation_matrix(spark, data_dir))
 
 
 def distinct_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
