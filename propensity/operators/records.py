@@ -82,22 +82,26 @@ def quarantine_summary_by_file(raw: DataFrame) -> DataFrame:
 
 def number_rows(df: DataFrame, order: Sequence[str], partitions: int | None = None,
                 out: str = "row_number") -> DataFrame:
-    """Number rows 1..n in ``order`` without a single-partition window.
+    """Number rows 1..n in ``order`` without a single-partition window over the rows.
 
-    Rows are range-partitioned on the order columns and sorted within each
-    partition; each row records its partition and its place inside it
+    Rows are range-partitioned on the order columns (into
+    ``spark.sql.shuffle.partitions`` ranges unless ``partitions`` is given)
+    and sorted within each partition, ties split by a per-row tiebreaker;
+    each row records its partition and its place inside it
     (``monotonically_increasing_id`` minus the partition's base). That
     layout is fixed with a reliable checkpoint in the session's checkpoint
-    folder, so retries and lost executors cannot reshuffle it. The partition
-    sizes (one number per partition) go to the Spark driver, which turns
-    them into offsets added back as a literal map; nothing else is
-    collected and no row crosses a single task.
+    folder, so retries and lost executors cannot reshuffle it. Partition
+    sizes (one row per partition) become running offsets through a window
+    over that small table, joined back by broadcast: the broadcast side is
+    bounded by the number of partitions, not by the data.
     """
+    from pyspark.sql import Window
+
     from propensity.plans.session import work_root
 
     spark = df.sparkSession
     work_root(spark)
-    n = partitions or spark.sparkContext.defaultParallelism
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Rows equal in the order columns may be numbered in any order among
     # themselves; a per-row tiebreaker lets range partitioning split a large
     # group of such rows instead of sending it to one task.
@@ -109,12 +113,8 @@ def number_rows(df: DataFrame, order: Sequence[str], partitions: int | None = No
               .withColumn("_local", F.monotonically_increasing_id()
                           - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))
     fixed = layout.checkpoint(eager=True)
-    sizes = sorted((r["_pid"], r["_n"]) for r in
-                   fixed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).collect())
-    offsets, total = [], 0
-    for pid, size in sizes:
-        offsets += [F.lit(pid), F.lit(total)]
-        total += size
-    base = F.element_at(F.create_map(*offsets), F.col("_pid")) if offsets else F.lit(0)
-    return fixed.select((base + F.col("_local") + 1).cast("bigint").alias(out),
-                        *[F.col(c) for c in df.columns])
+    sizes = fixed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"))
+    return (fixed.join(F.broadcast(offsets), "_pid")
+            .select((F.col("_offset") + F.col("_local") + 1).cast("bigint").alias(out),
+                    *[F.col(c) for c in df.columns]))
