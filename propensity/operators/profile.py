@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -220,3 +221,68 @@ def rates_by(encoded: DataFrame, group: str, label: str = LABEL_SOURCE) -> DataF
     return counts.select(group, "records", "responders",
                          (F.col("responders") / F.col("records")).alias("rate"),
                          (F.col("records") / total).alias("share"))
+
+
+# --------------------------------------------------------------------------
+# Premium outliers per delivered file
+
+
+@dataclass(frozen=True)
+class PremiumFences:
+    """Quartiles of the training premiums and the far-out fences built from them.
+
+    A premium below ``low`` or above ``high`` lies more than ``k`` interquartile
+    ranges outside the middle half of the training premiums (Tukey's far-out
+    rule with k = 3). A delivery whose premiums were written in another unit
+    or format shows up as a file with many such values, or with a median far
+    from the training median.
+    """
+
+    q1: float | None
+    median: float | None
+    q3: float | None
+    low: float | None
+    high: float | None
+
+
+def fit_premium_fences(encoded: DataFrame, column: str = "Annual_Premium", k: float = 3.0,
+                       accuracy: int = 10000) -> PremiumFences:
+    """Approximate quartiles of ``column`` (one mergeable sketch, one row to the driver)."""
+    row = encoded.agg(F.percentile_approx(F.col(column).cast("double"),
+                                          F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)),
+                                          accuracy).alias("q")).first()
+    q = row["q"]
+    if q is None:
+        return PremiumFences(None, None, None, None, None)
+    q1, median, q3 = (float(v) for v in q)
+    spread = q3 - q1
+    return PremiumFences(q1, median, q3, q1 - k * spread, q3 + k * spread)
+
+
+def premium_outliers_by_file(records: DataFrame, fences: PremiumFences, column: str = "Annual_Premium",
+                             file_column: str = "source_file", accuracy: int = 10000) -> DataFrame:
+    """Per file: records, premiums below and above the fences, their share, and the file's median.
+
+    One group-by on the file with map-side combining; the median is a
+    mergeable percentile sketch, so a file holding a large share of all rows
+    costs one partial row per task before the shuffle. Records without a
+    premium count in ``records`` but not in ``premium_records``.
+    """
+    p = F.col(column).cast("double")
+    low = F.lit(fences.low).cast("double")
+    high = F.lit(fences.high).cast("double")
+    counts = records.groupBy(F.col(file_column).alias("source_file")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("records"),
+        F.count(p).cast("bigint").alias("premium_records"),
+        F.count_if(p < low).cast("bigint").alias("low_outliers"),
+        F.count_if(p > high).cast("bigint").alias("high_outliers"),
+        F.percentile_approx(p, F.lit(0.5), accuracy).alias("median_premium"))
+    training_median = F.lit(fences.median).cast("double")
+    return counts.select(
+        "source_file", "records", "premium_records", "low_outliers", "high_outliers",
+        F.try_divide((F.col("low_outliers") + F.col("high_outliers")).cast("double"),
+                     F.col("premium_records").cast("double")).alias("outlier_share"),
+        "median_premium",
+        training_median.alias("training_median"),
+        F.try_divide(F.col("median_premium"), training_median).alias("median_ratio"),
+        low.alias("fence_low"), high.alias("fence_high"))

@@ -591,3 +591,20 @@ def region_drift_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return (enc.groupBy("Region_Code", batch_date(F.col("source_file")).alias("batch_date"))
             .agg(F.count(F.lit(1)).cast("bigint").alias("records"),
                  (F.count_if(F.col("Response") == 1) / F.count(F.lit(1))).alias("response_rate"), *means))
+
+
+def premium_outliers_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file of labelled records and of scoring requests: premiums far outside training.
+
+    The fences are fitted on the valid training records' encoded premiums
+    (quartiles plus three interquartile ranges); each file then reports how
+    many of its valid records fall below or above them and how its median
+    compares with the training median, to catch unit or format changes in a
+    delivery. ``table`` names which input the file belongs to.
+    """
+    training_records = _encoded(spark, data_dir)
+    fences = profile.fit_premium_fences(training_records)
+    labelled = profile.premium_outliers_by_file(training_records, fences)
+    requests = profile.premium_outliers_by_file(encode.encode_records(scoring_records(spark, data_dir)), fences)
+    return (labelled.select(F.lit("policy_responses").alias("table"), "*")
+            .unionByName(requests.select(F.lit("scoring_requests").alias("table"), "*")))
