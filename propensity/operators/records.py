@@ -43,16 +43,20 @@ def latest_order(cols: Sequence[str] = (LOADED_AT, SOURCE_FILE)) -> Column:
 
 
 def current_records(rows: DataFrame, key: str = KEY,
-                    order: Sequence[str] = (LOADED_AT, SOURCE_FILE)) -> DataFrame:
+                    order: Sequence[str] = (LOADED_AT, SOURCE_FILE),
+                    by: Sequence[str] = ()) -> DataFrame:
     """One row per key: the row with the greatest (loaded_at, source_file).
 
     ``max_by`` is associative and commutative, so the result is the same for
     any order and batching of the input, and Spark combines it partially on
     the map side before the shuffle by key. Rows still tied are identical.
+    ``by`` names further grouping columns that depend only on the key (a
+    hash bucket, say); input already partitioned on them is not shuffled
+    again.
     """
-    others = [c for c in rows.columns if c != key]
+    others = [c for c in rows.columns if c != key and c not in by]
     picked = F.max_by(F.struct(*[F.col(c) for c in others]), latest_order(order))
-    return rows.groupBy(key).agg(picked.alias("_row")).select(key, "_row.*")
+    return rows.groupBy(*by, key).agg(picked.alias("_row")).select(*by, key, "_row.*")
 
 
 def merge_current(current: DataFrame, batch: DataFrame, key: str = KEY,

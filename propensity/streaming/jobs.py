@@ -17,8 +17,9 @@ hold every input row exactly once.
 * ``run_daily_rate`` - response rate per batch date; late files update
   their own date (no watermark drops them: the state is one row per date).
 * ``run_scoring`` - predictions of a fixed trained model.
-* ``run_current_records`` - upserts each batch into a versioned current
-  table (latest row per customer).
+* ``run_current_records`` - upserts each batch into a current table of
+  hash buckets of the id, rewriting only the buckets a batch touches
+  (latest row per customer).
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 from propensity.operators import encode, records
 from propensity.operators.profile import _stat_aggregates, _stat_rows
 from propensity.sources.tables import record_schema
-from propensity.spec import ENCODED_COLUMNS, LABEL_SOURCE, SOURCE_FILE
+from propensity.spec import ENCODED_COLUMNS, KEY, LABEL_SOURCE, SOURCE_FILE
 
 DATE_PATTERN = r"([0-9]{4}-[0-9]{2}-[0-9]{2})"
 
@@ -238,28 +239,84 @@ def read_scored(spark: SparkSession, out_dir: str) -> DataFrame:
 # Current record per customer (upsert)
 
 
+def bucket_of(key: F.Column, buckets: int) -> F.Column:
+    """Hash bucket of a customer id, 0..buckets-1, the same in every run."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets))
+
+
+def _table_buckets(spark: SparkSession, base: str) -> int | None:
+    """The bucket count a current table was created with, or None for a new table."""
+    _, path, fs = _fs(spark, base)
+    if not fs.exists(path):
+        return None
+    counts = sorted(int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(path)
+                    if st.getPath().getName().startswith("buckets="))
+    return counts[0] if counts else None
+
+
+def _bucket_versions(spark: SparkSession, root: str, before: int | None = None) -> dict[int, str]:
+    """Bucket -> folder of its newest version among committed batches (older than ``before``)."""
+    jvm, _, fs = _fs(spark, root)
+    out = {}
+    for batch_id, attempt in sorted(_committed(spark, root).items()):
+        if before is not None and batch_id >= before:
+            continue
+        for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(attempt)):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("bucket="):
+                out[int(name.split("=", 1)[1])] = status.getPath().toString()
+    return out
+
+
 def run_current_records(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                         available_now: bool = True, processing_time: str | None = None,
-                        max_files_per_trigger: int | None = None, wait: bool = True) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None, wait: bool = True,
+                        buckets: int | None = None) -> StreamingQuery:
     """Merge each micro-batch into the current table, keeping the latest row per id.
 
-    Version ``N`` of the table is the merge of the newest earlier version
-    with batch ``N``, written as a new attempt folder of batch ``N``.
-    The merge keeps, per id, the row with the greatest (loaded_at,
-    source_file), an order-independent rule, so replays and restarts give
-    the same table.
+    The table is split into hash buckets of the id. Their number is fixed
+    when the table is created (``buckets``, else the session's shuffle
+    partitions; size it so a bucket holds a few hundred MB) and recorded in
+    the table's path, so later runs reuse it whatever they pass. Batch ``N`` rewrites only the buckets its ids
+    fall into: per touched bucket, the newest earlier version is merged
+    with the batch's rows and written as ``bucket=K`` inside a new attempt
+    folder of batch ``N``; untouched buckets stay where they are. The batch
+    is reduced to one row per id first (combined on the map side), then the
+    merge shuffles by bucket once and groups on (bucket, id) without a
+    second shuffle. The merge keeps, per id, the row with the greatest
+    (loaded_at, source_file), an order-independent rule, so replays and
+    restarts give the same table.
     """
     stream = record_stream(spark, source_dir, True, max_files_per_trigger)
-    root = os.path.join(out_dir, "current")
+    base = os.path.join(out_dir, "current")
+    buckets = _table_buckets(spark, base) or buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    root = os.path.join(base, f"buckets={buckets}")
+    schema = record_schema(True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        latest = records.current_records(batch)
-        previous = read_latest_batch(spark, root, before=batch_id)
-        merged = latest if previous is None else records.merge_current(previous, latest)
-        merged.write.parquet(_attempt_path(root, batch_id))
+        # At most ``buckets`` numbers reach the Spark driver.
+        touched = {r[0] for r in batch.select(bucket_of(F.col(KEY), buckets)).distinct().collect()}
+        if not touched:
+            return
+        latest = records.current_records(batch).withColumn("bucket", bucket_of(F.col(KEY), buckets))
+        previous = [p for b, p in _bucket_versions(spark, root, before=batch_id).items() if b in touched]
+        if previous:
+            old = (spark.read.schema(schema).parquet(*previous)
+                   .withColumn("bucket", bucket_of(F.col(KEY), buckets)))
+            latest = latest.unionByName(old)
+        merged = records.current_records(latest.repartition("bucket"), by=("bucket",))
+        merged.write.partitionBy("bucket").parquet(_attempt_path(root, batch_id))
 
     return _run(_start(stream, handle, checkpoint, available_now, processing_time, "current"), wait)
 
 
-def read_current(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_latest_batch(spark, os.path.join(out_dir, "current"))
+def read_current(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """The current table: the newest version of every bucket."""
+    base = os.path.join(out_dir, "current")
+    buckets = _table_buckets(spark, base)
+    if buckets is None:
+        return None
+    paths = list(_bucket_versions(spark, os.path.join(base, f"buckets={buckets}")).values())
+    if not paths:
+        return None
+    return spark.read.schema(record_schema(True)).parquet(*paths)

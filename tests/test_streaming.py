@@ -61,3 +61,25 @@ def test_stream_jobs_survive_restarts(spark, scratch_dir):
                 .agg(F.count(F.lit(1)).alias("records"), F.count_if(F.col("Response") == 1).alias("responders"))
                 .select("batch_date", "records", "responders", (F.col("responders") / F.col("records")).alias("rate")))
     assert _same(daily, expected)
+
+
+def test_current_records_rewrite_only_touched_buckets(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    out, ck = os.path.join(scratch_dir, "current"), os.path.join(scratch_dir, "ck")
+    first = _raw(spark, 80, 0)
+    first.write.mode("append").parquet(landing)
+    sj.run_current_records(spark, landing, out, ck, buckets=8)
+    # A correction for one customer, delivered later.
+    fix = _raw(spark, 1, 30)
+    fix.write.mode("append").parquet(landing)
+    sj.run_current_records(spark, landing, out, ck, buckets=8)
+    # A later run asking for another bucket count keeps the table's own.
+    sj.run_current_records(spark, landing, out, ck, buckets=3)
+    committed = sj._committed(spark, os.path.join(out, "current", "buckets=8"))
+    assert len(committed) == 2
+    last = committed[max(committed)]
+    written = [n for n in os.listdir(last.replace("file:", "")) if n.startswith("bucket=")]
+    assert len(written) == 1
+    whole = first.unionByName(fix)
+    assert _same(sj.read_current(spark, out), records.current_records(whole))
+    assert sj.read_current(spark, out).count() == whole.select("id").distinct().count()
