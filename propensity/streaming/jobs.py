@@ -277,8 +277,8 @@ def run_current_records(spark: SparkSession, source_dir: str, out_dir: str, chec
     The table is split into hash buckets of the id. Their number is fixed
     when the table is created (``buckets``, else the session's shuffle
     partitions; size it so a bucket holds a few hundred MB) and recorded in
-    the table's path, so later runs reuse it whatever they pass. Batch ``N`` rewrites only the buckets its ids
-    fall into: per touched bucket, the newest earlier version is merged
+    the table's path, so later runs reuse it whatever they pass. Batch
+    ``N`` rewrites only the buckets its ids fall into: per touched bucket, the newest earlier version is merged
     with the batch's rows and written as ``bucket=K`` inside a new attempt
     folder of batch ``N``; untouched buckets stay where they are. The batch
     is reduced to one row per id first (combined on the map side), then the
