@@ -245,14 +245,26 @@ def bucket_column(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.bucket_column(_encoded(spark, data_dir)).select(KEY, "Age")
 
 
+def _contingency(spark: SparkSession, data_dir: str, spec: ModelSpec = DEFAULT_SPEC) -> DataFrame:
+    """The contingency table on its own: one pass fits the premium range, one aggregation counts.
+
+    Nothing is cached and nothing else is fitted, so the report costs two
+    scans however large the records are.
+    """
+    enc = _encoded(spark, data_dir)
+    premium = feat.fit_premium_range(enc, spec.premium_column)
+    return feat.feature_label_contingency(feat.prepare_features(enc, premium, spec), spec.features)
+
+
 def feature_label_contingency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per prepared feature value and label, the table behind selection."""
-    return _prepared_training(spark, data_dir).contingency
+    return _contingency(spark, data_dir)
 
 
 def chi_square_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chi-square test of each prepared feature against the response, and the selection."""
-    return _prepared_training(spark, data_dir).stats
+    return feat.chi_square_stats(_contingency(spark, data_dir), DEFAULT_SPEC.features,
+                                 DEFAULT_SPEC.selection_p_value)
 
 
 def selected_features(spark: SparkSession, data_dir: str) -> DataFrame:
