@@ -268,8 +268,8 @@ def chi_square_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def selected_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The selected features in input order with their slots."""
-    return feat.selected_features(spark, _prepared_training(spark, data_dir).state.selected)
+    """The selected features in input order with their slots (from the chi-square report alone)."""
+    return feat.selected_features(spark, feat.collect_selection(chi_square_stats(spark, data_dir)))
 
 
 def chi_square_select(spark: SparkSession, data_dir: str) -> DataFrame:
