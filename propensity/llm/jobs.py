@@ -6,13 +6,19 @@ with its production settings and returns one row per document, piece or hit.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensity.llm import simhash, substring
+from propensity.llm import packing, simhash, substring
 from propensity.sources.tables import table_path
 
 
+#: Byte-level BPE ranks in the folder that the environment variable TOKENIZER_DIR names.
+RANKS_FILE = "byte_bpe_50k.tiktoken"
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
@@ -28,3 +34,9 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of each document and its group of near-duplicates, at most 3 differing bits a step."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return simhash.near_duplicates(docs, shingle_words=3, max_bits=3)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The pieces of all documents in training sequences of 2048 tokens."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE), window=2048, end_id=1)
