@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensity.llm import packing, simhash, substring
+from propensity.llm import packing, sharding, simhash, substring
 from propensity.sources.tables import table_path
 
 
@@ -40,3 +40,11 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The pieces of all documents in training sequences of 2048 tokens."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE), window=2048, end_id=1)
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 40 shards of near-equal bytes, copies of a text in one shard."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return (sharding.assign_shards(docs, shards=40, overhead=16)
+            .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                    F.lit(None).cast("int").alias("grown_shard")))

@@ -51,9 +51,11 @@ def encode(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     raw = data.tobytes()
     # Words with a space before them can be encoded in one go; ids are dealt back by their lengths.
     together = np.flatnonzero(spaced)
-    words = [raw[a:b] for a, b in zip(starts[first[together]].tolist(), ends[first[together]].tolist())]
-    ids = np.array(encoder.encode_ordinary(b"".join(words).decode()), dtype=np.uint32)
-    stops = np.searchsorted(np.cumsum(sizes[ids]), np.cumsum([len(w) for w in words]), side="left") + 1
+    lengths = (ends - starts)[first[together]]
+    stops = np.cumsum(lengths)
+    source = np.repeat(starts[first[together]] - (stops - lengths), lengths) + np.arange(lengths.sum())
+    ids = np.array(encoder.encode_ordinary(data[source].tobytes().decode()), dtype=np.uint32)
+    stops = np.searchsorted(np.cumsum(sizes[ids]), stops, side="left") + 1
     counts = np.zeros(len(first), dtype=np.int64)
     counts[together] = np.diff(stops, prepend=0)
     apart = np.flatnonzero(~spaced)
