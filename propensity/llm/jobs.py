@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensity.llm import packing, sharding, simhash, substring
+from propensity.llm import packing, sharding, simhash, substring, topk
 from propensity.sources.tables import table_path
 
 
@@ -48,3 +48,9 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     return (sharding.assign_shards(docs, shards=40, overhead=16)
             .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                     F.lit(None).cast("int").alias("grown_shard")))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five rows with the highest integer inner product for every 50th vector."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return topk.top_k(vectors, F.pmod("vec_id", F.lit(50)) == 0, k=5, scale=256)
