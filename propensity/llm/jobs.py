@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensity.llm import packing, sharding, simhash, substring, topk
+from propensity.llm import mixing, packing, sharding, simhash, substring, topk
 from propensity.sources.tables import table_path
 
 
@@ -54,3 +54,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five rows with the highest integer inner product for every 50th vector."""
     vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
     return topk.top_k(vectors, F.pmod("vec_id", F.lit(50)) == 0, k=5, scale=256)
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Order in which to read all documents so that small sources weigh more, none repeated over twice."""
+    docs = _table(spark, folder, "documents").select("doc_id", "source", "text")
+    return mixing.mix_sources(docs, max_repeats=2.0).drop("_row")
