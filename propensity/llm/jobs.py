@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensity.llm import mixing, packing, sharding, simhash, substring, topk
+from propensity.llm import language, mixing, packing, sharding, simhash, substring, topk
 from propensity.sources.tables import table_path
 
 
@@ -60,3 +60,17 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Order in which to read all documents so that small sources weigh more, none repeated over twice."""
     docs = _table(spark, folder, "documents").select("doc_id", "source", "text")
     return mixing.mix_sources(docs, max_repeats=2.0).drop("_row")
+
+
+def _in_fold(folds: int, fold: int):
+    """Whether a document belongs to a fixed fold, by the checksum of its number."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds)) == fold
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Main language of every document; a fifth of them is held out from learning."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(_in_fold(5, 0), F.lit(False))
+    model = language.learn_languages(docs.filter(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"), language.identify(F.col("text"), model).alias("found"))
+            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.share").alias("score")))
