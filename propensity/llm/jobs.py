@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensity.llm import language, mixing, packing, sharding, simhash, substring, topk
+from propensity.llm import language, mixing, packing, sharding, simhash, substring, topk, toxicity
 from propensity.sources.tables import table_path
 
 
@@ -74,3 +74,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.learn_languages(docs.filter(~held_out))
     return (docs.select("doc_id", held_out.alias("held_out"), language.identify(F.col("text"), model).alias("found"))
             .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.share").alias("score")))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; labels of a quarter of them are held out from learning."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(_in_fold(4, 2), F.lit(False))
+    model = toxicity.learn_toxicity(docs, _table(spark, folder, "labels").filter(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
