@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensity.llm import language, mixing, packing, sharding, simhash, substring, topk, toxicity
+from propensity.llm import language, mixing, packing, quality, rules, sharding, simhash, substring, topk, toxicity
 from propensity.sources.tables import table_path
 
 
@@ -83,3 +83,18 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.learn_toxicity(docs, _table(spark, folder, "labels").filter(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def document_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Word, symbol and repetition counts of every document and whether it passes the quality rules."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    judged = docs.select("doc_id", rules.judge(F.col("text"), rules.order_rules(docs.select("text"))).alias("found"))
+    return judged.select("doc_id", *[f"found.{c}" for c in rules.COUNTS], "found.base_failed",
+                         (~F.col("found.base_failed") & F.col("found.rejected_by").isNull()).alias("kept"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document from a classifier trained on heuristic votes, and whether to keep it."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    scored = docs.select("doc_id", quality.quality(F.col("text"), quality.learn_quality(docs)).alias("score"))
+    return scored.withColumn("kept", F.col("score") >= 0.5)

@@ -211,7 +211,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
 
     found = [r[0] for r in known.filter("toxic = 1").select(F.arrow_udf(matched, "array<string>")("text")).collect()]
     chosen = _cover(found, int(max(MIN_DOCUMENTS, MIN_SHARE * n_toxic)))
-    chosen |= {term for term in model.weights if common[term] >= WIDESPREAD * n_toxic}
+    chosen |= {term for term in model.weights if common[term] >= max(10, WIDESPREAD * n_toxic)}
     model = ToxicityModel({term: w for term, w in model.weights.items() if term in chosen})
 
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
