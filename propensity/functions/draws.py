@@ -29,20 +29,14 @@ def keyed_uniform(purpose: str, seed: int, keys: Sequence[str | Column]) -> Colu
     return (h.bitwiseAND(F.lit(mask)).cast("double") / F.lit(float(1 << _MANTISSA_BITS)))
 
 
-def poisson_thresholds(mean: float, tail: float = 1e-17) -> list[float]:
-    """Cumulative Poisson probabilities P(K <= k) for k = 0, 1, ... up to 1 - tail."""
+def poisson_thresholds(mean: float) -> list[float]:
+    """Cumulative Poisson probabilities P(K <= k) for k = 0, 1, ... until they no longer grow."""
     if mean <= 0:
         return []
-    out = []
     p = math.exp(-mean)
-    cdf = p
-    k = 0
-    while 1.0 - cdf > tail and k < 1000:
-        out.append(cdf)
-        k += 1
-        p *= mean / k
-        cdf += p
-    out.append(cdf)
+    out = [p]
+    while (more := out[-1] + (p := p * mean / len(out))) > out[-1] or len(out) < mean:
+        out.append(more)
     return out
 
 

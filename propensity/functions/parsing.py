@@ -4,9 +4,8 @@ Delivered fields are raw text. A field is read as a number when it is an
 optionally signed integer, or a decimal number with a point, with ASCII
 spaces allowed around it; decimal text is truncated toward zero by keeping
 its integer part, which is exact for any length of text. Anything else
-(blank, ``n/a``, ``4O``, ``31,245``) reads as null. Integer parts of more
-than 18 significant digits are treated as unreadable, so every readable
-number fits a bigint.
+(blank, ``n/a``, ``4O``, ``31,245``) reads as null, and so does a number
+whose integer part does not fit a bigint.
 
 Validity (``field_ok``) and value (``encode_valid_field``) are separate
 expressions: a filter on validity runs first and the value is computed only
@@ -22,7 +21,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A number as delivered: integer or decimal-point text, spaces around it.
-NUMBER_PATTERN = r"^ *[+-]?(0*[0-9]{1,18}(\.[0-9]*)?|\.[0-9]+) *$"
+NUMBER_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *\z"
+# Numbers that fit a bigint whatever their digits; others are tried.
+SHORT_NUMBER_PATTERN = r"^ *[+-]?(0*[0-9]{1,18}(\.[0-9]*)?|\.[0-9]+) *\z"
 # Sign and integer digits at the start of a number.
 INTEGER_PART_PATTERN = r"^ *([+-]?[0-9]*)"
 
@@ -38,8 +39,10 @@ def _codes_for(name: str, category_codes: Mapping[str, Mapping[str, int]] | None
 
 
 def number_ok(c: str | Column) -> Column:
-    """True when the text reads as a number; false for null."""
-    return F.coalesce(_as_column(c).rlike(NUMBER_PATTERN), F.lit(False))
+    """True when the text reads as a number that fits a bigint; false for null."""
+    col = _as_column(c)
+    fits = F.regexp_extract(col, INTEGER_PART_PATTERN, 1).try_cast("bigint").isNotNull()
+    return F.coalesce(col.rlike(SHORT_NUMBER_PATTERN) | (col.rlike(NUMBER_PATTERN) & fits), F.lit(False))
 
 
 def integer_part(c: str | Column) -> Column:

@@ -21,6 +21,7 @@ from propensity.functions.parsing import (
     field_ok,
     parse_integer,
 )
+from propensity.sources.tables import POSITION
 from propensity.spec import (
     ATTRIBUTES,
     CATEGORY_CODES,
@@ -60,11 +61,13 @@ def encode_records(raw: DataFrame) -> DataFrame:
     Repeated rows and repeated ids are kept as often as they occur; records
     with any unreadable field are left out (see ``quarantine_invalid_records``).
     The validity filter runs before the values are parsed, so the parsing
-    expressions are evaluated once, only for the rows kept.
+    expressions are evaluated once, only for the rows kept. Row positions
+    are kept where the reader added them.
     """
     fields = _fields(raw)
     return (raw.filter(all_valid(fields))
-            .select(KEY, *[encode_valid_field(f).alias(f) for f in fields], SOURCE_FILE, LOADED_AT))
+            .select(KEY, *[encode_valid_field(f).alias(f) for f in fields], SOURCE_FILE, LOADED_AT,
+                    *[c for c in (POSITION,) if c in raw.columns]))
 
 
 def quarantine_invalid_records(raw: DataFrame) -> DataFrame:

@@ -70,7 +70,9 @@ def minmax_scale(df: DataFrame, fitted: PremiumRange, column: str = "Annual_Prem
 
 
 def combine_expr(target: Column, other: Column, spec: ModelSpec = DEFAULT_SPEC) -> Column:
-    return (F.lit(spec.combine_other_coef) * other + F.lit(spec.combine_target_coef) * target).cast("bigint")
+    """Weighted sum of both columns; null where it does not fit a bigint."""
+    term = lambda weight, c: F.try_multiply(F.lit(weight).cast("bigint"), c)
+    return F.try_add(term(spec.combine_other_coef, other), term(spec.combine_target_coef, target)).cast("bigint")
 
 
 def combine_columns(df: DataFrame, spec: ModelSpec = DEFAULT_SPEC) -> DataFrame:

@@ -17,8 +17,8 @@ from propensity.spec import KEY, LOADED_AT, SOURCE_FILE
 
 
 def row_hash(df: DataFrame) -> Column:
-    """64-bit hash of every column of a row (nulls hash alike)."""
-    return F.xxhash64(*[F.col(c) for c in df.columns])
+    """64-bit hash of every column of a row and of which ones are null."""
+    return F.xxhash64(*[F.col(c) for c in df.columns], *[F.col(c).isNull() for c in df.columns])
 
 
 def duplicate_deliveries(raw: DataFrame) -> DataFrame:

@@ -22,36 +22,34 @@ from propensity.plans import runs, scoring, training
 from propensity.plans.session import cached_training, new_work_dir
 from propensity.sources import csv_drops as csvsrc
 from propensity.sources import predictions as predsink
-from propensity.sources.tables import csv_drop_lines, labelled_records, scoring_records, table_path
-from propensity.spec import DEFAULT_SPEC, KEY, ModelSpec
+from propensity.sources.tables import csv_drop_lines, labelled_records, scoring_records, table_path, table_version
+from propensity.spec import ATTRIBUTES, DEFAULT_SPEC, KEY, ModelSpec
 
 
 # --------------------------------------------------------------------------
 # Shared inputs
 
 
-def _encoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return encode.encode_records(labelled_records(spark, data_dir))
+def _encoded(spark: SparkSession, data_dir: str, positions: bool = False) -> DataFrame:
+    return encode.encode_records(labelled_records(spark, data_dir, positions))
 
 
-def _prepared_training(spark: SparkSession, data_dir: str, spec: ModelSpec = DEFAULT_SPEC):
-    """Fitted preparation of the labelled records, built once per application and folder.
+def _version(spark: SparkSession, data_dir: str) -> tuple:
+    return table_version(spark, table_path(data_dir, "policy_responses"))
 
-    The encoded records are cached (memory, then disk) because the fits and
-    the prepared rows read them several times; parsing the raw text once is
-    cheaper than parsing it per pass.
-    """
-    def build():
-        encoded = _encoded(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-        return training.prepare_training(encoded, spec)
-    return cached_training(spark, ("prepared", os.path.abspath(data_dir), spec), build)
+
+def _prepared_training(spark: SparkSession, data_dir: str, spec: ModelSpec = DEFAULT_SPEC):
+    """Fitted preparation of the labelled records, kept until the table's files change."""
+    return cached_training(spark, ("prepared", data_dir, spec), _version(spark, data_dir),
+                           lambda: training.prepare_training(_encoded(spark, data_dir, positions=True), spec))
 
 
 def _trained(spark: SparkSession, data_dir: str, spec: ModelSpec = DEFAULT_SPEC) -> training.TrainedModel:
     return cached_training(
-        spark, ("trained", os.path.abspath(data_dir), spec),
-        lambda: training.train_model(_encoded(spark, data_dir), spec,
-                                     prepared=_prepared_training(spark, data_dir, spec)))
+        spark, ("trained", data_dir, spec), _version(spark, data_dir),
+        lambda: training.train_model(_encoded(spark, data_dir, positions=True), spec,
+                                     prepared=_prepared_training(spark, data_dir, spec)),
+        release=training.release)
 
 
 def _prepared_features(spark: SparkSession, data_dir: str, spec: ModelSpec = DEFAULT_SPEC) -> DataFrame:
@@ -157,7 +155,7 @@ def _two_pass(spark: SparkSession, data_dir: str, build) -> DataFrame:
     The records are cached (memory, then disk) for the two passes and
     released as soon as the small result exists.
     """
-    enc = _encoded(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    enc = _encoded(spark, data_dir).select(*ATTRIBUTES).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         result = build(enc)
         rows = result.collect()
@@ -309,8 +307,8 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _weighted(spark: SparkSession, data_dir: str) -> DataFrame:
-    enc = _encoded(spark, data_dir)
-    rows = enc.select(KEY, F.col("Response").alias("label"), "source_file", "loaded_at")
+    enc = _encoded(spark, data_dir, positions=True)
+    rows = enc.select(F.col("Response").alias("label"), *sampling.row_keys(enc))
     return sampling.class_weights(rows)
 
 
@@ -436,7 +434,7 @@ def training_output(spark: SparkSession, data_dir: str) -> str:
         out = new_work_dir(spark, "training")
         runs.train_response_model_job(spark, table_path(data_dir, "policy_responses"), out)
         return out
-    return cached_training(spark, ("training-job", os.path.abspath(data_dir)), build)
+    return cached_training(spark, ("training-job", data_dir), _version(spark, data_dir), build)
 
 
 def train_response_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ from propensity.plans import scoring, training
 from propensity.plans.training import FittedState
 from propensity.sources import csv_drops as csvsrc
 from propensity.sources import predictions as predsink
-from propensity.sources.tables import read_csv_lines, read_records
+from propensity.sources.tables import POSITION, read_csv_lines, read_records
 from propensity.spec import (
     ATTRIBUTES,
     DEFAULT_SPEC,
@@ -54,8 +54,9 @@ def write_encoded(raw: DataFrame, path: str) -> None:
 
 
 def read_valid(spark: SparkSession, encoded_path: str, fields=ENCODED_COLUMNS) -> DataFrame:
-    return (spark.read.parquet(encoded_path).filter(F.col("status") == "valid")
-            .select(KEY, *fields, SOURCE_FILE, LOADED_AT))
+    rows = spark.read.parquet(encoded_path)
+    return (rows.filter(F.col("status") == "valid")
+            .select(KEY, *fields, SOURCE_FILE, LOADED_AT, *[c for c in (POSITION,) if c in rows.columns]))
 
 
 def read_quarantine(spark: SparkSession, encoded_path: str) -> DataFrame:
@@ -75,7 +76,7 @@ def load_state(spark: SparkSession, path: str) -> FittedState:
 def train_response_model_job(spark: SparkSession, records_path: str, out: str,
                              spec: ModelSpec = DEFAULT_SPEC) -> DataFrame:
     """Train from raw labelled records; returns the metrics of the first and tuned forest."""
-    raw = read_records(spark, records_path, labelled=True)
+    raw = read_records(spark, records_path, labelled=True, positions=True)
     encoded_path = os.path.join(out, "encoded")
     write_encoded(raw, encoded_path)
     records = read_valid(spark, encoded_path)

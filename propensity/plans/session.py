@@ -7,9 +7,9 @@ import tempfile
 import threading
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-_LOCK = threading.Lock()
+_LOCK = threading.RLock()
 _TRAINED: dict[tuple, object] = {}
 
 
@@ -38,13 +38,22 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(work_root(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
-def cached_training(spark: SparkSession, key: tuple, build):
-    """Return the trained model for ``key`` in this Spark application, building it once."""
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a table to a fresh folder under the work root and read it back."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def cached_training(spark: SparkSession, key: tuple, version: tuple, build, release=lambda value: None):
+    """Return what ``build`` made for ``key`` in this Spark application, made anew when ``version`` changes.
+
+    Only one caller builds at a time. ``release`` gets the value that a newer one replaces.
+    """
     full = (spark.sparkContext.applicationId,) + key
     with _LOCK:
-        if full in _TRAINED:
-            return _TRAINED[full]
-    value = build()
-    with _LOCK:
-        _TRAINED.setdefault(full, value)
-        return _TRAINED[full]
+        if full in _TRAINED and _TRAINED[full][0] != version:
+            release(_TRAINED.pop(full)[1])
+        if full not in _TRAINED:
+            _TRAINED[full] = version, build()
+        return _TRAINED[full][1]

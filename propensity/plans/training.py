@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from propensity.functions.draws import keyed_uniform, poisson_count
 from propensity.operators import evaluation, features as feat, forest
-from propensity.operators.sampling import ROW_KEYS, weight_expr
+from propensity.operators.sampling import row_keys, weight_expr
+from propensity.plans.session import stored
 from propensity.spec import DEFAULT_SPEC, LABEL_SOURCE, LOADED_AT, SOURCE_FILE, ModelSpec
 
 
@@ -100,9 +101,10 @@ def prepare_training(encoded: DataFrame, spec: ModelSpec = DEFAULT_SPEC,
     premium = feat.PremiumRange(counts["lo"], counts["hi"])
     p = (counts["pos"] / counts["n"]) if counts["n"] else None
     prepared = feat.prepare_features(encoded, premium, spec,
-                                     passthrough=(SOURCE_FILE, LOADED_AT))
-    contingency = feat.feature_label_contingency(prepared, spec.features).persist()
-    stats = feat.chi_square_stats(contingency, spec.features, spec.selection_p_value).persist()
+                                     passthrough=row_keys(encoded)[1:])
+    # Stored, not cached: Spark serves a cached plan to later readers of the same path, grown or not.
+    contingency = stored(feat.feature_label_contingency(prepared, spec.features), "contingency")
+    stats = stored(feat.chi_square_stats(contingency, spec.features, spec.selection_p_value), "chi-square")
     selected = feat.collect_selection(stats)
     slot_map = feat.categorical_slot_map_from_contingency(contingency, selected, spec.max_categories)
     cmap = feat.collect_category_map(slot_map)
@@ -116,9 +118,9 @@ def training_rows(prepared: DataFrame, state: FittedState, spec: ModelSpec = DEF
     """Recoded feature arrays with weight, subset and oversampled copies."""
     width = state.width
     arr = feat.index_array_expr(feat.assemble_expr(state.selected), width, state.cmap)
-    split_u = keyed_uniform("split", spec.seed, ROW_KEYS)
+    split_u = keyed_uniform("split", spec.seed, row_keys(prepared))
     subset = F.when(split_u < F.lit(float(spec.train_fraction)), F.lit("training")).otherwise(F.lit("check"))
-    extra = poisson_count(keyed_uniform("oversample", spec.seed, ROW_KEYS), spec.oversample_fraction)
+    extra = poisson_count(keyed_uniform("oversample", spec.seed, row_keys(prepared)), spec.oversample_fraction)
     copies = F.when((subset == "training") & (F.col("label") == 1), extra).otherwise(F.lit(0).cast("bigint"))
     return prepared.select(
         "*",
@@ -176,7 +178,7 @@ def train_model(encoded: DataFrame, spec: ModelSpec = DEFAULT_SPEC,
     # Only what the fits and the hold-out reports read is cached: the long
     # text keys are replaced by the tuning draw they determine.
     all_rows = (model_input(prep.rows, prep.state)
-                .withColumn(forest.TUNE_DRAW, forest.tune_draw(spec))
+                .withColumn(forest.TUNE_DRAW, forest.tune_draw(spec, row_keys(prep.rows)))
                 .select(*MODEL_COLUMNS, forest.TUNE_DRAW, forest.VECTOR, forest.TARGET)
                 .persist(StorageLevel.MEMORY_AND_DISK))
     train = all_rows.filter(F.col("subset") == "training")
@@ -190,6 +192,5 @@ def train_model(encoded: DataFrame, spec: ModelSpec = DEFAULT_SPEC,
 
 def release(trained: TrainedModel) -> None:
     """Drop cached intermediate data of a training run."""
-    for df in (trained.prepared.contingency, trained.prepared.stats, trained.metrics,
-               trained.model_rows):
+    for df in (trained.metrics, trained.model_rows):
         df.unpersist()

@@ -10,9 +10,9 @@ Two entry points exist for the same format:
   exact bytes of each line (carriage returns, byte-order marks) for audits.
 
 Each file's header is its first line. Lines are paired with their file's
-header by a join on ``file_name``; the header table has one row per file
-and is broadcast only when a count shows it is small, otherwise it is a
-shuffle join whose skewed files adaptive execution splits.
+header by a join on ``file_name``; the header table has one row per file,
+and adaptive execution picks the join by its measured size. Headers may name
+any number of fields, quoted or not.
 """
 
 from __future__ import annotations
@@ -25,10 +25,6 @@ from pyspark.sql import functions as F
 from propensity.functions.parsing import encode_valid_field, field_ok
 from propensity.spec import ATTRIBUTES, CSV_LABELLED_COLUMNS, KEY, LABEL_SOURCE
 
-# Largest number of header fields mapped by name; later fields are ignored.
-MAX_FIELDS = 32
-# Header tables up to this many files are broadcast to the line scan.
-BROADCAST_FILES = 200_000
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 BOM = "﻿"
 
@@ -50,13 +46,15 @@ def _headers(lines: DataFrame) -> DataFrame:
             .select("file_name", clean_line(F.col("line"), F.col("line_no")).alias("header")))
 
 
-def with_headers(lines: DataFrame, broadcast_limit: int = BROADCAST_FILES) -> DataFrame:
+def with_headers(lines: DataFrame) -> DataFrame:
     """Lines with ``text`` (cleaned) and their file's ``header``."""
-    headers = _headers(lines)
-    n_files = headers.count()
-    side = F.broadcast(headers) if n_files <= broadcast_limit else headers
     return (lines.withColumn("text", clean_line(F.col("line"), F.col("line_no")))
-            .join(side, "file_name", "left"))
+            .join(_headers(lines), "file_name", "left"))
+
+
+def header_width(lines: DataFrame) -> int:
+    """Fields of the widest header, from the files' first lines alone."""
+    return _headers(lines).agg(F.max(field_count(F.col("header")))).first()[0] or 1
 
 
 def drop_header_rows(lines: DataFrame) -> DataFrame:
@@ -66,25 +64,31 @@ def drop_header_rows(lines: DataFrame) -> DataFrame:
             .select("file_name", "line_no", F.col("text").alias("line")))
 
 
-def _parsed_fields(text: Column) -> Column:
-    schema = ", ".join(f"f{i} string" for i in range(MAX_FIELDS))
+def _parsed_fields(text: Column, width: int) -> Column:
+    schema = ", ".join(f"f{i} string" for i in range(width))
     return F.from_csv(text, schema, CSV_OPTIONS)
 
 
-def named_fields(joined: DataFrame, names: Sequence[str] = CSV_LABELLED_COLUMNS) -> DataFrame:
+def _field_names(header: Column) -> Column:
+    """Names in a header line, without the quotes around them."""
+    return F.transform(F.split(header, ","), lambda name: F.regexp_replace(name, '^"|"$', ""))
+
+
+def named_fields(joined: DataFrame, width: int, names: Sequence[str] = CSV_LABELLED_COLUMNS) -> DataFrame:
     """Add one text column per name, read from the field the header puts it at.
 
     A field present but empty reads as ``""``; a field missing from a short
     line, or a name absent from the header, reads as null. The line is
-    parsed once into an array of fields; each name is one array lookup.
+    parsed once into an array of ``width`` fields, the most that any header
+    has; each name is one array lookup.
     """
     # The parse sits in a generator, which later filters and projections do
     # not inline, so every line is parsed exactly once.
-    parsed = F.struct(field_count(F.col("text")).alias("n"), _parsed_fields(F.col("text")).alias("f"))
+    parsed = F.struct(field_count(F.col("text")).alias("n"), _parsed_fields(F.col("text"), width).alias("f"))
     staged = (joined.select("*", F.explode(F.array(parsed)).alias("_p"))
               .withColumn("_nfields", F.col("_p.n"))
-              .withColumn("_fa", F.expr("array(" + ", ".join(f"_p.f.f{i}" for i in range(MAX_FIELDS)) + ")"))
-              .withColumn("_hn", F.split(F.col("header"), ",")))
+              .withColumn("_fa", F.expr("array(" + ", ".join(f"_p.f.f{i}" for i in range(width)) + ")"))
+              .withColumn("_hn", _field_names(F.col("header"))))
     exprs = []
     for name in names:
         pos = f"CAST(array_position(_hn, '{name}') AS INT)"
@@ -104,7 +108,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 def csv_scan(lines: DataFrame) -> DataFrame:
     """One row of named text fields per data line: file_name, line_no, id ... Response."""
-    return named_fields(data_lines(lines)).select("file_name", "line_no", *CSV_LABELLED_COLUMNS)
+    return named_fields(data_lines(lines), header_width(lines)).select("file_name", "line_no", *CSV_LABELLED_COLUMNS)
 
 
 def file_format_audit(lines: DataFrame) -> DataFrame:
@@ -137,8 +141,8 @@ def classify_csv_records(lines: DataFrame) -> DataFrame:
     ten attributes and, in labelled files, Response are readable. In
     unlabelled files Response is null.
     """
-    named = named_fields(data_lines(lines))
-    labelled = F.element_at(F.split(F.col("header"), ","), -1) == LABEL_SOURCE
+    named = named_fields(data_lines(lines), header_width(lines))
+    labelled = F.array_contains("_hn", LABEL_SOURCE)
     n_header = F.size(F.split(F.col("header"), ","))
     fields = (KEY,) + ATTRIBUTES
     bad = F.concat_ws(",", *[F.when(~field_ok(f), F.lit(f)) for f in fields],

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from propensity.spec import ATTRIBUTES, KEY, LABEL_SOURCE, LOADED_AT, SOURCE_FILE
@@ -33,29 +34,38 @@ CSV_LINES_SCHEMA = StructType([
 ])
 
 
-def balanced(df: DataFrame) -> DataFrame:
-    """Spread a scan over the session's parallelism when it has fewer splits.
+#: Name of the column that tells apart rows with equal content.
+POSITION = "_position"
 
-    Large tables arrive in many splits and are returned unchanged, with no
-    shuffle. A table stored as a few unsplittable row groups would otherwise
-    put all of its row work (text parsing) on a few tasks; it is spread
-    round-robin, which Spark makes repeatable on retry by sorting rows
-    before assigning them.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
 
+def read_records(spark: SparkSession, path: str, labelled: bool = True, positions: bool = False,
+                 partitions: int | None = None) -> DataFrame:
+    """Read a Parquet table of delivered records (labelled or scoring requests).
 
-def read_records(spark: SparkSession, path: str, labelled: bool = True) -> DataFrame:
-    """Read a Parquet table of delivered records (labelled or scoring requests)."""
-    return balanced(spark.read.schema(record_schema(labelled)).parquet(path))
+    ``positions`` adds a hash of each row's file and place in it, so that
+    copies of a record can be drawn independently. ``partitions`` spreads
+    the rows of a table stored in few large row groups by a shuffle.
+    """
+    df = spark.read.schema(record_schema(labelled)).parquet(path)
+    if positions:
+        df = df.select("*", F.xxhash64("_metadata.file_name", "_metadata.row_index").alias(POSITION))
+    return df.repartition(partitions) if partitions else df
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet table of delivered CSV lines: file_name, line_no, line."""
-    return balanced(spark.read.schema(CSV_LINES_SCHEMA).parquet(path))
+    return spark.read.schema(CSV_LINES_SCHEMA).parquet(path)
+
+
+def table_version(spark: SparkSession, path: str) -> tuple:
+    """Names, sizes and change times of a table's files, folded into one value that changes with them."""
+    jvm, files = spark._jvm, []
+    where = jvm.org.apache.hadoop.fs.Path(path)
+    found = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(where, True)
+    while found.hasNext():
+        f = found.next()
+        files.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return len(files), hash(tuple(sorted(files)))
 
 
 def table_path(folder: str, name: str) -> str:
@@ -63,8 +73,8 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def labelled_records(spark: SparkSession, folder: str) -> DataFrame:
-    return read_records(spark, table_path(folder, "policy_responses"), labelled=True)
+def labelled_records(spark: SparkSession, folder: str, positions: bool = False) -> DataFrame:
+    return read_records(spark, table_path(folder, "policy_responses"), labelled=True, positions=positions)
 
 
 def scoring_records(spark: SparkSession, folder: str) -> DataFrame:

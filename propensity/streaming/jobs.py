@@ -36,7 +36,7 @@ from propensity.operators.profile import _stat_aggregates, _stat_rows
 from propensity.sources.tables import record_schema
 from propensity.spec import ENCODED_COLUMNS, KEY, LABEL_SOURCE, SOURCE_FILE
 
-DATE_PATTERN = r"([0-9]{4}-[0-9]{2}-[0-9]{2})"
+DATE_PATTERN = r"(?:^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})(?=/|\z)"
 
 
 def record_stream(spark: SparkSession, source_dir: str, labelled: bool = True,
@@ -175,8 +175,8 @@ def read_profile(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def batch_date(source_file) -> F.Column:
-    """The first YYYY-MM-DD path segment of a delivered file's path, as a date."""
-    return F.to_date(F.regexp_extract(source_file, DATE_PATTERN, 1), "yyyy-MM-dd")
+    """The first path segment written as YYYY-MM-DD, as a date; null if there is none or no such day."""
+    return F.regexp_extract(source_file, DATE_PATTERN, 1).try_cast("date")
 
 
 def run_daily_rate(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,

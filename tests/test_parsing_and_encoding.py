@@ -16,7 +16,9 @@ def test_parse_integer_cases(spark):
         "-3": -3, "+5": 5, ".5": 0, "5.": 5, "150": 150, "0": 0, "-0.5": 0,
         "": None, "n/a": None, "4O": None, "31,245": None, "yes": None, "Y": None,
         "1e3": None, "1.2.3": None, "\t7": None, "7 ": None,
-        "1234567890123456789": None, "000000000000000000000012": 12,
+        "1234567890123456789": 1234567890123456789, "9223372036854775807.9": 9223372036854775807,
+        "-9223372036854775808": -9223372036854775808, "9223372036854775808": None, "9" * 40: None,
+        "28\n": None, "28\r": None, "28\u0085": None, "000000000000000000000012": 12,
     }
     df = _one_col(spark, list(cases) + [None])
     got = {r["x"]: r["v"] for r in df.select("x", parse_integer("x").alias("v")).collect()}

@@ -19,10 +19,8 @@ def python_reading(text):
     sign, whole, frac = m.group(1), m.group(2), m.group(3)
     if whole == "" and not frac:
         return None
-    if len(whole.lstrip("0")) > 18:
-        return None
-    value = int(whole) if whole else 0
-    return -value if sign == "-" else value
+    value = int(sign + whole) if whole else 0
+    return value if -(1 << 63) <= value < 1 << 63 else None
 
 
 TEXT = st.text(alphabet=list("0123456789.+- \t,aO") + [" "], max_size=24)
