@@ -36,6 +36,9 @@ def main(argv: list[str] | None = None) -> int:
     p = sub.add_parser("load-csv")
     p.add_argument("lines")
     p.add_argument("out")
+    p = sub.add_parser("run-csv")
+    p.add_argument("lines")
+    p.add_argument("out")
     p = sub.add_parser("export-positional")
     p.add_argument("model_dir")
     p.add_argument("requests")
@@ -58,6 +61,8 @@ def main(argv: list[str] | None = None) -> int:
         metrics.show(truncate=False)
     elif args.job == "load-csv":
         runs.load_csv_drops_job(spark, args.lines, args.out)
+    elif args.job == "run-csv":
+        runs.train_and_score_csv_job(spark, args.lines, args.out)
     elif args.job == "export-positional":
         runs.export_positional_job(spark, args.model_dir, args.requests, args.target, args.work_dir)
     return 0

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensity.operators import approx, encode, evaluation, features as feat, forest
-from propensity.operators import pca, profile, records, sampling
+from propensity.operators import outcomes, pca, profile, records, sampling
 from propensity.plans import runs, scoring, training
 from propensity.plans.session import cached_training, new_work_dir
 from propensity.sources import csv_drops as csvsrc
@@ -131,8 +131,8 @@ def file_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_csv_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered CSV data lines that load as typed records."""
-    return csvsrc.load_csv_drops(csv_drop_lines(spark, data_dir))
+    """Load delivered CSV lines into a typed table and a quarantine; the typed records."""
+    return runs.load_csv_drops_job(spark, table_path(data_dir, "csv_drops"), new_work_dir(spark, "csv-drops"))
 
 
 # --------------------------------------------------------------------------
@@ -501,6 +501,22 @@ def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions
 
 
+def train_and_score_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole run on delivered CSV files; the predictions with their file and line."""
+    return runs.train_and_score_csv_job(spark, table_path(data_dir, "csv_drops"), new_work_dir(spark, "csv-run"))
+
+
+def label_scored_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scoring requests with the response observed later, as new labelled records."""
+    return outcomes.label_scored_requests(scoring_records(spark, data_dir),
+                                          spark.read.parquet(table_path(data_dir, "request_outcomes")))
+
+
+def repair_invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined labelled records recovered by repairing their spelling."""
+    return outcomes.repair_invalid_records(labelled_records(spark, data_dir))
+
+
 def _rule_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     enc = encode.encode_records(scoring_records(spark, data_dir))
     return enc.select(KEY, evaluation.rule_prediction(enc).alias("Response"))

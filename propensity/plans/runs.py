@@ -74,9 +74,13 @@ def load_state(spark: SparkSession, path: str) -> FittedState:
 
 
 def train_response_model_job(spark: SparkSession, records_path: str, out: str,
-                             spec: ModelSpec = DEFAULT_SPEC) -> DataFrame:
-    """Train from raw labelled records; returns the metrics of the first and tuned forest."""
-    raw = read_records(spark, records_path, labelled=True, positions=True)
+                             spec: ModelSpec = DEFAULT_SPEC, positions: bool = True) -> DataFrame:
+    """Train from raw labelled records; returns the metrics of the first and tuned forest.
+
+    ``positions`` draws copies of a record one by one; it is not needed
+    where every row's source file is its own.
+    """
+    raw = read_records(spark, records_path, labelled=True, positions=positions)
     encoded_path = os.path.join(out, "encoded")
     write_encoded(raw, encoded_path)
     records = read_valid(spark, encoded_path)
@@ -144,6 +148,38 @@ def load_csv_drops_job(spark: SparkSession, lines_path: str, out: str) -> DataFr
     return spark.read.parquet(records_path)
 
 
+def train_and_score_csv_job(spark: SparkSession, lines_path: str, out: str,
+                            spec: ModelSpec = DEFAULT_SPEC) -> DataFrame:
+    """The whole run on delivered CSV files: train on labelled ones, score the customers in the others.
+
+    Fields are matched to columns by each file's header. Records and rejected
+    lines go to ``loaded/``, state, models and metrics to ``training/``,
+    predictions as CSV to ``scoring/``. Returns them with their file and line.
+    """
+    records = load_csv_drops_job(spark, lines_path, os.path.join(out, "loaded"))
+    place = F.concat(F.col("file_name"), F.lit("#"), F.col("line_no"))
+    delivered = records.select(KEY, *[F.col(c).cast("string").alias(c) for c in ENCODED_COLUMNS],
+                               place.alias(SOURCE_FILE), F.lit(None).cast("timestamp").alias(LOADED_AT))
+    # Valid records of labelled files always have a label, those of other files never do.
+    labelled_path = os.path.join(out, "labelled")
+    delivered.filter(F.col(LABEL_SOURCE).isNotNull()).write.parquet(labelled_path)
+    model_dir = os.path.join(out, "training")
+    train_response_model_job(spark, labelled_path, model_dir, spec, positions=False)
+
+    state = load_state(spark, os.path.join(model_dir, "state"))
+    model = RandomForestClassificationModel.load(os.path.join(model_dir, "model", "tuned"))
+    prepared = scoring.prepare_scoring_set(delivered.filter(F.col(LABEL_SOURCE).isNull()).drop(LABEL_SOURCE), state, spec)
+    prepared.rejected.write.parquet(os.path.join(out, "scoring", "rejected"))
+    placed_path = os.path.join(out, "scoring", "by_line")
+    scoring.predict(model, prepared.rows, state).select(
+        F.regexp_extract(SOURCE_FILE, r"^(.*)#[0-9]+\z", 1).alias("file_name"),
+        F.regexp_extract(SOURCE_FILE, r"#([0-9]+)\z", 1).cast("bigint").alias("line_no"),
+        KEY, "Response").write.parquet(placed_path)
+    placed = spark.read.parquet(placed_path)
+    predsink.write_predictions(placed, os.path.join(out, "scoring", "predictions"))
+    return placed
+
+
 def export_positional_job(spark: SparkSession, model_dir: str, requests_path: str, target: str,
                           work_dir: str, spec: ModelSpec = DEFAULT_SPEC) -> DataFrame:
     """Score requests and write the single positional file (ids are row positions)."""

@@ -25,7 +25,7 @@ from propensity.functions.draws import keyed_uniform, poisson_count
 from propensity.operators import evaluation, features as feat, forest
 from propensity.operators.sampling import row_keys, weight_expr
 from propensity.plans.session import stored
-from propensity.spec import DEFAULT_SPEC, LABEL_SOURCE, LOADED_AT, SOURCE_FILE, ModelSpec
+from propensity.spec import DEFAULT_SPEC, LABEL_SOURCE, ModelSpec
 
 
 @dataclass
