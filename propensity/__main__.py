@@ -5,8 +5,13 @@ Jobs:
 * ``train RECORDS OUT`` - train and tune on labelled records.
 * ``score MODEL_DIR REQUESTS OUT`` - score requests with a trained model folder.
 * ``run RECORDS REQUESTS OUT`` - train, then score.
-* ``load-csv LINES OUT`` - load a table of delivered CSV lines.
-* ``export-positional MODEL_DIR REQUESTS TARGET WORK_DIR`` - one positional prediction file.
+* ``rank MODEL_DIR REQUESTS OUT`` - rank customers by how likely they are to respond.
+* ``retrain RECORDS REQUESTS OUTCOMES OUT`` - retrain with observed outcomes, keep the better model.
+* ``load-csv INPUT OUT`` - load delivered CSV lines.
+* ``run-csv INPUT OUT`` - train on labelled CSV deliveries, score the customers in the others.
+* ``export-positional MODEL_DIR REQUESTS TARGET`` - one positional prediction file.
+
+INPUT is a Parquet table of lines or, with ``--files``, CSV files.
 
 The Spark session comes from the environment (spark-submit settings or
 defaults); the jobs set nothing cluster-specific.
@@ -33,17 +38,24 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("records")
     p.add_argument("requests")
     p.add_argument("out")
-    p = sub.add_parser("load-csv")
-    p.add_argument("lines")
+    p = sub.add_parser("rank")
+    p.add_argument("model_dir")
+    p.add_argument("requests")
     p.add_argument("out")
-    p = sub.add_parser("run-csv")
-    p.add_argument("lines")
+    p = sub.add_parser("retrain")
+    p.add_argument("records")
+    p.add_argument("requests")
+    p.add_argument("outcomes")
     p.add_argument("out")
+    for job in ("load-csv", "run-csv"):
+        p = sub.add_parser(job)
+        p.add_argument("lines")
+        p.add_argument("out")
+        p.add_argument("--files", action="store_true", help="the input is CSV files, not a table of their lines")
     p = sub.add_parser("export-positional")
     p.add_argument("model_dir")
     p.add_argument("requests")
     p.add_argument("target")
-    p.add_argument("work_dir")
     args = parser.parse_args(argv)
 
     from pyspark.sql import SparkSession
@@ -60,11 +72,15 @@ def main(argv: list[str] | None = None) -> int:
         _, metrics = runs.train_and_score_job(spark, args.records, args.requests, args.out)
         metrics.show(truncate=False)
     elif args.job == "load-csv":
-        runs.load_csv_drops_job(spark, args.lines, args.out)
+        runs.load_csv_drops_job(spark, args.lines, args.out, files=args.files)
     elif args.job == "run-csv":
-        runs.train_and_score_csv_job(spark, args.lines, args.out)
+        runs.train_and_score_csv_job(spark, args.lines, args.out, files=args.files)
+    elif args.job == "rank":
+        runs.rank_customers_job(spark, args.model_dir, args.requests, args.out)
+    elif args.job == "retrain":
+        runs.retrain_with_outcomes_job(spark, args.records, args.requests, args.outcomes, args.out).show(truncate=False)
     elif args.job == "export-positional":
-        runs.export_positional_job(spark, args.model_dir, args.requests, args.target, args.work_dir)
+        runs.export_positional_job(spark, args.model_dir, args.requests, args.target)
     return 0
 
 

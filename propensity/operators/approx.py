@@ -87,10 +87,7 @@ def frequent_values(df: DataFrame, column: str, min_share: float = 0.01) -> Data
     carries one partial count per distinct value and partition, and a hot
     value costs no more than a rare one.
     """
-    from pyspark.sql import Window
-
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-    # The total is summed over the small table of distinct values.
-    total = F.sum(F.col("_n")).over(Window.partitionBy())
+    total = counts.agg(F.sum("_n")).scalar()
     return (counts.select(F.col(column), (F.col("_n") / total).alias("share_estimate"))
             .filter(F.col("share_estimate") >= F.lit(min_share)))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensity.functions.parsing import (
@@ -87,6 +87,25 @@ def with_encoding(raw: DataFrame, fields: Sequence[str] | None = None) -> DataFr
     return raw.select(*cols, bad_columns(fields).alias(BAD_COLUMNS))
 
 
+def by_status(raw: DataFrame) -> DataFrame:
+    """Every record encoded once, with ``status`` telling ``valid`` from ``quarantine`` rows."""
+    return with_encoding(raw).withColumn(
+        "status", F.when(F.size(BAD_COLUMNS) == 0, F.lit("valid")).otherwise(F.lit("quarantine")))
+
+
+def read_valid(spark: SparkSession, path: str) -> DataFrame:
+    """The valid records of a folder written from ``by_status``."""
+    rows = spark.read.parquet(path)
+    return (rows.filter(F.col("status") == "valid")
+            .select(KEY, *ENCODED_COLUMNS, SOURCE_FILE, LOADED_AT, *[c for c in (POSITION,) if c in rows.columns]))
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The records set aside in such a folder, with their unreadable fields."""
+    return (spark.read.parquet(path).filter(F.col("status") == "quarantine")
+            .select(KEY, SOURCE_FILE, LOADED_AT, BAD_COLUMNS))
+
+
 def encode_categories(raw: DataFrame) -> DataFrame:
     """The three categorical fields as codes; non-code numbers pass through, else null."""
     return raw.select(

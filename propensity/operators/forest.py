@@ -19,7 +19,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,6 +96,13 @@ def predict(model: RandomForestClassificationModel, rows: DataFrame,
     return m.transform(rows)
 
 
+def predict_probability(model: RandomForestClassificationModel, rows: DataFrame) -> DataFrame:
+    """Add ``probability``, the forest's probability of the positive class."""
+    m = model.copy()
+    m.setPredictionCol("").setRawPredictionCol("").setProbabilityCol("_probability")
+    return m.transform(rows).withColumn("probability", vector_to_array("_probability")[1]).drop("_probability")
+
+
 @dataclass
 class TuningResult:
     scores: list[tuple[int, float | None]]

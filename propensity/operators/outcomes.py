@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from propensity.functions.metrics import confusion_aggregates, metric_columns
 from propensity.functions.parsing import encode_valid_field, field_ok, parse_integer
 from propensity.spec import ATTRIBUTES, ENCODED_COLUMNS, KEY, LABEL_SOURCE, LOADED_AT, SOURCE_FILE
 
@@ -33,6 +36,38 @@ def label_scored_requests(requests: DataFrame, outcomes: DataFrame) -> DataFrame
             .select(KEY, *ATTRIBUTES, LABEL_SOURCE, SOURCE_FILE, LOADED_AT))
 
 
+def observed_performance(predictions: DataFrame, labelled: DataFrame) -> DataFrame:
+    """One row: how predictions fared against the responses observed since.
+
+    ``scored`` counts distinct requests with a prediction, ``observed`` those
+    with a known response; counts and metrics cover the observed ones alone.
+    """
+    keys = [KEY, SOURCE_FILE, LOADED_AT]
+    seen = labelled.select(*keys, parse_integer(LABEL_SOURCE).alias("label"))
+    both = predictions.dropDuplicates(keys).join(seen, keys, "left")
+    counts = both.agg(F.count(F.lit(1)).alias("scored"), F.count("label").alias("observed"),
+                      *confusion_aggregates("label", "Response"))
+    return counts.select("scored", "observed", "tp", "fn", "fp", "tn", *metric_columns())
+
+
+def load_time_at_share(rows: DataFrame, share: float) -> datetime | None:
+    """The earliest load time by which at least ``share`` of the rows were loaded.
+
+    Rows are counted per day first; only the load times of the day in
+    question are then put in order.
+    """
+    day = F.to_date(LOADED_AT)
+    days = sorted(tuple(r) for r in rows.groupBy(day).count().collect())
+    needed, before = share * sum(n for _, n in days), 0
+    for date, n in days:
+        if before + n >= needed:
+            running = F.sum("count").over(Window.orderBy(LOADED_AT)) + before
+            return (rows.filter(day == F.lit(date)).groupBy(LOADED_AT).count().withColumn("_loaded", running)
+                    .filter(F.col("_loaded") >= needed).agg(F.min(LOADED_AT)).first()[0])
+        before += n
+    return None
+
+
 def repaired_field(name: str) -> Column:
     """Value of an unreadable field whose only fault is its spelling, else null."""
     text = F.regexp_replace(F.col(name), f"^{BLANKS}+|{BLANKS}+\\z" if name != "Vehicle_Age" else BLANKS, "")

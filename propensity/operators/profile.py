@@ -216,8 +216,7 @@ def rates_by(encoded: DataFrame, group: str, label: str = LABEL_SOURCE) -> DataF
     """Records, responders, response rate and share of all records per value of ``group``."""
     counts = encoded.groupBy(group).agg(F.count(F.lit(1)).cast("bigint").alias("records"),
                                         F.count_if(F.col(label) == 1).cast("bigint").alias("responders"))
-    # The total is summed over the small table of groups.
-    total = F.sum("records").over(Window.partitionBy())
+    total = counts.agg(F.sum("records")).scalar()
     return counts.select(group, "records", "responders",
                          (F.col("responders") / F.col("records")).alias("rate"),
                          (F.col("records") / total).alias("share"))

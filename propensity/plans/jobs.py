@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensity.operators import approx, encode, evaluation, features as feat, forest
-from propensity.operators import outcomes, pca, profile, records, sampling
+from propensity.operators import outcomes, pca, profile, records, sampling, targeting
 from propensity.plans import runs, scoring, training
 from propensity.plans.session import cached_training, new_work_dir
 from propensity.sources import csv_drops as csvsrc
@@ -476,7 +476,7 @@ def align_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def scoring_unseen_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared request values of selected features never seen in training."""
     prep = _prepared_training(spark, data_dir)
-    return scoring.scoring_unseen_values(scoring_records(spark, data_dir), prep.prepared, prep.state)
+    return scoring.scoring_unseen_values(scoring_records(spark, data_dir), prep.contingency, prep.state)
 
 
 def predict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -512,6 +512,32 @@ def label_scored_requests(spark: SparkSession, data_dir: str) -> DataFrame:
                                           spark.read.parquet(table_path(data_dir, "request_outcomes")))
 
 
+def live_model_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tuned forest's predictions measured on the responses observed later."""
+    return outcomes.observed_performance(predict(spark, data_dir), label_scored_requests(spark, data_dir))
+
+
+def rank_customers_for_offer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers with a request, ranked by their probability to respond, written in that order."""
+    trained = _trained(spark, data_dir)
+    return runs.rank_customers(trained.tuned, trained.state, scoring_records(spark, data_dir),
+                               new_work_dir(spark, "offer-ranking"))
+
+
+def gain_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Responders reached among the check rows by contacting only the likeliest tenths."""
+    trained = _trained(spark, data_dir)
+    check = trained.model_rows.filter(F.col("subset") == "check")
+    return targeting.gain_by_decile(forest.predict_probability(trained.tuned, check))
+
+
+def retrain_with_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model retrained with observed outcomes against the current one, on the newest requests."""
+    return runs.retrain_with_outcomes_job(
+        spark, table_path(data_dir, "policy_responses"), table_path(data_dir, "scoring_requests"),
+        table_path(data_dir, "request_outcomes"), new_work_dir(spark, "retraining"))
+
+
 def repair_invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined labelled records recovered by repairing their spelling."""
     return outcomes.repair_invalid_records(labelled_records(spark, data_dir))
@@ -531,10 +557,9 @@ def write_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_positional_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tuned forest's predictions as one positional file, read back."""
-    work = new_work_dir(spark, "positional")
     return runs.export_positional_job(spark, training_output(spark, data_dir),
                                       table_path(data_dir, "scoring_requests"),
-                                      os.path.join(work, "predictions.csv"), work)
+                                      new_work_dir(spark, "positional"))
 
 
 # --------------------------------------------------------------------------
@@ -592,13 +617,11 @@ def scoring_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = (scoring.align_columns(scoring_records(spark, data_dir), prep.state)
                 .groupBy("feature", "value").agg(F.count(F.lit(1)).alias("scoring_rows")))
     joined = train.join(requests, ["feature", "value"], "full_outer").fillna(0, ["training_rows", "scoring_rows"])
-    from pyspark.sql import Window
-
-    per_feature = Window.partitionBy("feature")
-    return joined.select(
+    totals = joined.groupBy("feature").agg(F.sum("training_rows").alias("_training"), F.sum("scoring_rows").alias("_scoring"))
+    return joined.join(totals, "feature").select(
         "feature", "value", F.col("training_rows").cast("bigint"), F.col("scoring_rows").cast("bigint"),
-        (F.col("training_rows") / F.sum("training_rows").over(per_feature)).alias("training_share"),
-        (F.col("scoring_rows") / F.sum("scoring_rows").over(per_feature)).alias("scoring_share"))
+        (F.col("training_rows") / F.col("_training")).alias("training_share"),
+        F.try_divide("scoring_rows", "_scoring").alias("scoring_share"))
 
 
 def region_drift_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,8 @@ did not write in the same run.
 * ``metrics/`` and ``tuning/`` - hold-out metrics and the grid scores.
 
 ``score_customers_job(spark, model_dir, requests_path, out)`` reads the
-state and tuned model and writes ``predictions/`` (CSV ``id,Response``) and
+state and tuned model, goes over the requests once into ``requests/`` (kept
+by status) and from there writes ``predictions/`` (CSV ``id,Response``) and
 ``rejected/`` (rows set aside, with reasons).
 """
 
@@ -28,7 +29,11 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensity.operators import encode, profile
+from propensity.functions.metrics import confusion_aggregates, metric_columns
+from propensity.operators import encode, forest, outcomes, profile
+from propensity.operators.evaluation import COUNTS
+from propensity.operators.records import current_records
+from propensity.operators.targeting import rank_by_probability
 from propensity.plans import scoring, training
 from propensity.plans.training import FittedState
 from propensity.sources import csv_drops as csvsrc
@@ -46,24 +51,6 @@ from propensity.spec import (
 )
 
 
-def write_encoded(raw: DataFrame, path: str) -> None:
-    """Encode every record once and write it, partitioned into valid and quarantined rows."""
-    staged = encode.with_encoding(raw).withColumn(
-        "status", F.when(F.size(encode.BAD_COLUMNS) == 0, F.lit("valid")).otherwise(F.lit("quarantine")))
-    staged.write.partitionBy("status").parquet(path)
-
-
-def read_valid(spark: SparkSession, encoded_path: str, fields=ENCODED_COLUMNS) -> DataFrame:
-    rows = spark.read.parquet(encoded_path)
-    return (rows.filter(F.col("status") == "valid")
-            .select(KEY, *fields, SOURCE_FILE, LOADED_AT, *[c for c in (POSITION,) if c in rows.columns]))
-
-
-def read_quarantine(spark: SparkSession, encoded_path: str) -> DataFrame:
-    return (spark.read.parquet(encoded_path).filter(F.col("status") == "quarantine")
-            .select(KEY, SOURCE_FILE, LOADED_AT, encode.BAD_COLUMNS))
-
-
 def save_state(spark: SparkSession, state: FittedState, path: str) -> None:
     spark.createDataFrame([(state.to_json(),)], "state string").coalesce(1) \
         .write.text(path)
@@ -73,17 +60,27 @@ def load_state(spark: SparkSession, path: str) -> FittedState:
     return FittedState.from_json(spark.read.text(path).first()[0])
 
 
+def load_model(spark: SparkSession, model_dir: str) -> tuple[FittedState, RandomForestClassificationModel]:
+    """The fitted state and tuned forest that a training run wrote."""
+    return (load_state(spark, os.path.join(model_dir, "state")),
+            RandomForestClassificationModel.load(os.path.join(model_dir, "model", "tuned")))
+
+
 def train_response_model_job(spark: SparkSession, records_path: str, out: str,
-                             spec: ModelSpec = DEFAULT_SPEC, positions: bool = True) -> DataFrame:
-    """Train from raw labelled records; returns the metrics of the first and tuned forest.
+                             spec: ModelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Train from a table of raw labelled records; returns the metrics of the first and tuned forest."""
+    return train_from_records(read_records(spark, records_path, labelled=True, positions=True), out, spec)
+
+
+def train_from_records(raw: DataFrame, out: str, spec: ModelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Train from raw labelled records and write everything below ``out``; returns the metrics.
 
-    ``positions`` draws copies of a record one by one; it is not needed
-    where every row's source file is its own.
+    Copies of a record are drawn one by one where ``raw`` has row positions.
     """
-    raw = read_records(spark, records_path, labelled=True, positions=positions)
+    spark = raw.sparkSession
     encoded_path = os.path.join(out, "encoded")
-    write_encoded(raw, encoded_path)
-    records = read_valid(spark, encoded_path)
+    encode.by_status(raw).write.partitionBy("status").parquet(encoded_path)
+    records = encode.read_valid(spark, encoded_path)
     # One profile pass also yields the premium range, the class counts and
     # the means that seed the covariance pass.
     summary_path = os.path.join(out, "profile", "summary")
@@ -120,12 +117,12 @@ def train_response_model_job(spark: SparkSession, records_path: str, out: str,
 def score_customers_job(spark: SparkSession, model_dir: str, requests_path: str, out: str,
                         spec: ModelSpec = DEFAULT_SPEC, line_sep: str = "\n") -> DataFrame:
     """Score requests with a trained model folder; returns the written predictions."""
-    state = load_state(spark, os.path.join(model_dir, "state"))
-    model = RandomForestClassificationModel.load(os.path.join(model_dir, "model", "tuned"))
+    state, model = load_model(spark, model_dir)
     raw = read_records(spark, requests_path, labelled=False)
-    prepared = scoring.prepare_scoring_set(raw, state, spec)
-    prepared.rejected.write.parquet(os.path.join(out, "rejected"))
-    predictions = scoring.predict(model, prepared.rows, state)
+    requests = os.path.join(out, "requests")
+    scoring.score_or_reject(model, raw, state, spec).write.partitionBy("status").parquet(requests)
+    predictions, rejected = scoring.read_scored(spark, requests)
+    rejected.write.parquet(os.path.join(out, "rejected"))
     pred_path = os.path.join(out, "predictions")
     predsink.write_predictions(predictions, pred_path, line_sep=line_sep)
     return predsink.read_predictions(spark, pred_path, line_sep=line_sep)
@@ -140,52 +137,114 @@ def train_and_score_job(spark: SparkSession, records_path: str, requests_path: s
     return predictions, metrics
 
 
-def load_csv_drops_job(spark: SparkSession, lines_path: str, out: str) -> DataFrame:
-    """Load a table of delivered CSV lines into ``records/`` and ``quarantine/``."""
-    lines = read_csv_lines(spark, lines_path)
-    records_path, quarantine_path = os.path.join(out, "records"), os.path.join(out, "quarantine")
-    csvsrc.write_csv_drops(lines, records_path, quarantine_path)
-    return spark.read.parquet(records_path)
+def rank_customers(model: RandomForestClassificationModel, state: FittedState, raw: DataFrame, out: str,
+                   spec: ModelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Write customers in the order to make the offer in: id, loaded_at, probability, rank.
+
+    A customer with several requests is ranked by the latest one.
+    """
+    rows = current_records(scoring.prepare_scoring_set(raw, state, spec).rows)
+    vec = forest.with_model_columns(rows, state.selected, state.cmap.sizes(), label=None)
+    scored = forest.predict_probability(model, vec).select(KEY, LOADED_AT, "probability")
+    (rank_by_probability(scored).repartitionByRange("rank", KEY).sortWithinPartitions("rank", KEY)
+     .write.parquet(out))
+    return raw.sparkSession.read.parquet(out)
+
+
+def rank_customers_job(spark: SparkSession, model_dir: str, requests_path: str, out: str,
+                       spec: ModelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Rank the customers of a table of requests with a trained model folder."""
+    state, model = load_model(spark, model_dir)
+    return rank_customers(model, state, read_records(spark, requests_path, labelled=False), out, spec)
+
+
+def retrain_with_outcomes_job(spark: SparkSession, records_path: str, requests_path: str, outcomes_path: str,
+                              out: str, spec: ModelSpec = DEFAULT_SPEC, known_share: float = 0.7) -> DataFrame:
+    """Train with and without the outcomes observed since; returns how both do on the newest requests.
+
+    The first ``known_share`` of the requests with an outcome, by load time,
+    are for training, the rest for the comparison. Both models see only what
+    was loaded by then. Model folders are ``out/current`` and
+    ``out/retrained``; the chosen one is in the table at ``out/comparison``.
+    """
+    records = read_records(spark, records_path, labelled=True, positions=True)
+    requests = read_records(spark, requests_path, labelled=False)
+    observed = spark.read.parquet(outcomes_path)
+    newest = outcomes.label_scored_requests(requests, observed)
+    until = outcomes.load_time_at_share(newest, known_share)
+    if until is None:
+        raise ValueError("no scored request has an observed outcome yet")
+    known = F.col(LOADED_AT) <= F.lit(until)
+    learned = outcomes.label_scored_requests(requests.filter(known), observed.filter(known))
+    old = records.filter(known)
+    train_from_records(old, os.path.join(out, "current"), spec)
+    train_from_records(old.unionByName(learned.withColumn(POSITION, F.lit(0).cast("bigint"))),
+                       os.path.join(out, "retrained"), spec)
+
+    # Requests that one of the models cannot score are left out for both.
+    check = encode.encode_records(newest.filter(~known)).select(KEY, SOURCE_FILE, LOADED_AT, LABEL_SOURCE)
+    rows, states = check.withColumnRenamed(LABEL_SOURCE, "label"), {}
+    for name in ("current", "retrained"):
+        states[name], model = load_model(spark, os.path.join(out, name))
+        prepared = scoring.prepare_scoring_set(newest.filter(~known).drop(LABEL_SOURCE), states[name], spec)
+        scored = scoring.predict(model, prepared.rows, states[name]).withColumnRenamed("Response", name)
+        rows = rows.join(scored, [KEY, SOURCE_FILE, LOADED_AT])
+    found = rows.agg(*[c for name in states for c in confusion_aggregates("label", name, suffix=f"_{name}")]).first()
+    counts = spark.createDataFrame(
+        [(name, state.records, *[found[f"{c}_{name}"] for c in COUNTS]) for name, state in states.items()],
+        "model string, training_records bigint, tp bigint, fn bigint, fp bigint, tn bigint")
+    both = counts.select("*", *metric_columns()).collect()
+    roc = {r["model"]: r["roc"] or 0.0 for r in both}
+    chosen = "retrained" if roc["retrained"] > roc["current"] else "current"
+    path = os.path.join(out, "comparison")
+    (counts.select("*", *metric_columns(), (F.col("model") == chosen).alias("chosen")).coalesce(1)
+     .write.parquet(path))
+    return spark.read.parquet(path)
+
+
+def load_csv_drops_job(spark: SparkSession, lines_path: str, out: str, files: bool = False) -> DataFrame:
+    """Load delivered CSV lines into typed records and a quarantine, kept by ``status`` below ``out``.
+
+    The input is a table of lines or, with ``files``, the CSV files themselves.
+    """
+    lines = csvsrc.csv_file_lines(spark, lines_path) if files else read_csv_lines(spark, lines_path)
+    csvsrc.write_csv_drops(lines, out)
+    return csvsrc.read_loaded(spark, out)
 
 
 def train_and_score_csv_job(spark: SparkSession, lines_path: str, out: str,
-                            spec: ModelSpec = DEFAULT_SPEC) -> DataFrame:
+                            spec: ModelSpec = DEFAULT_SPEC, files: bool = False) -> DataFrame:
     """The whole run on delivered CSV files: train on labelled ones, score the customers in the others.
 
     Fields are matched to columns by each file's header. Records and rejected
     lines go to ``loaded/``, state, models and metrics to ``training/``,
     predictions as CSV to ``scoring/``. Returns them with their file and line.
     """
-    records = load_csv_drops_job(spark, lines_path, os.path.join(out, "loaded"))
+    records = load_csv_drops_job(spark, lines_path, os.path.join(out, "loaded"), files)
     place = F.concat(F.col("file_name"), F.lit("#"), F.col("line_no"))
     delivered = records.select(KEY, *[F.col(c).cast("string").alias(c) for c in ENCODED_COLUMNS],
                                place.alias(SOURCE_FILE), F.lit(None).cast("timestamp").alias(LOADED_AT))
     # Valid records of labelled files always have a label, those of other files never do.
-    labelled_path = os.path.join(out, "labelled")
-    delivered.filter(F.col(LABEL_SOURCE).isNotNull()).write.parquet(labelled_path)
     model_dir = os.path.join(out, "training")
-    train_response_model_job(spark, labelled_path, model_dir, spec, positions=False)
-
-    state = load_state(spark, os.path.join(model_dir, "state"))
-    model = RandomForestClassificationModel.load(os.path.join(model_dir, "model", "tuned"))
-    prepared = scoring.prepare_scoring_set(delivered.filter(F.col(LABEL_SOURCE).isNull()).drop(LABEL_SOURCE), state, spec)
-    prepared.rejected.write.parquet(os.path.join(out, "scoring", "rejected"))
-    placed_path = os.path.join(out, "scoring", "by_line")
-    scoring.predict(model, prepared.rows, state).select(
+    train_from_records(delivered.filter(F.col(LABEL_SOURCE).isNotNull()), model_dir, spec)
+
+    state, model = load_model(spark, model_dir)
+    requests = os.path.join(out, "scoring", "requests")
+    (scoring.score_or_reject(model, delivered.filter(F.col(LABEL_SOURCE).isNull()).drop(LABEL_SOURCE), state, spec)
+     .write.partitionBy("status").parquet(requests))
+    placed = scoring.read_scored(spark, requests)[0].select(
         F.regexp_extract(SOURCE_FILE, r"^(.*)#[0-9]+\z", 1).alias("file_name"),
         F.regexp_extract(SOURCE_FILE, r"#([0-9]+)\z", 1).cast("bigint").alias("line_no"),
-        KEY, "Response").write.parquet(placed_path)
-    placed = spark.read.parquet(placed_path)
+        KEY, "Response")
     predsink.write_predictions(placed, os.path.join(out, "scoring", "predictions"))
     return placed
 
 
 def export_positional_job(spark: SparkSession, model_dir: str, requests_path: str, target: str,
-                          work_dir: str, spec: ModelSpec = DEFAULT_SPEC) -> DataFrame:
+                          spec: ModelSpec = DEFAULT_SPEC) -> DataFrame:
     """Score requests and write the single positional file (ids are row positions)."""
-    state = load_state(spark, os.path.join(model_dir, "state"))
-    model = RandomForestClassificationModel.load(os.path.join(model_dir, "model", "tuned"))
+    state, model = load_model(spark, model_dir)
     raw = read_records(spark, requests_path, labelled=False)
     predictions = scoring.predict(model, scoring.prepare_scoring_set(raw, state, spec).rows, state)
-    predsink.export_positional(predictions, target, work_dir)
+    predsink.export_positional(predictions, target)
     return predsink.read_predictions(spark, target, line_sep="\r")

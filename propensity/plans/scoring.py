@@ -16,12 +16,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensity.operators import encode, features as feat, forest
 from propensity.plans.training import FittedState
-from propensity.spec import DEFAULT_SPEC, KEY, LOADED_AT, SOURCE_FILE, ModelSpec
+from propensity.spec import ATTRIBUTES, DEFAULT_SPEC, KEY, LOADED_AT, SOURCE_FILE, ModelSpec
 
 META = (KEY, SOURCE_FILE, LOADED_AT)
 
@@ -66,6 +66,40 @@ def prepare_scoring_set(raw: DataFrame, state: FittedState, spec: ModelSpec = DE
     return PreparedScoring(rows, invalid.unionByName(unseen))
 
 
+def score_or_reject(model: RandomForestClassificationModel, raw: DataFrame, state: FittedState,
+                    spec: ModelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Every request in one pass: its key columns, ``Response``, ``reason`` and ``status``.
+
+    ``status`` is ``scored``, or ``rejected`` where ``reason`` tells why there
+    is no prediction. Works on tables and on streams.
+    """
+    encoded = encode.with_encoding(raw, ATTRIBUTES)
+    prepared = feat.prepare_features(encoded, state.premium, spec,
+                                     passthrough=(SOURCE_FILE, LOADED_AT, encode.BAD_COLUMNS))
+    unreadable = F.when(F.size(encode.BAD_COLUMNS) > 0,
+                        F.concat(F.lit("unreadable fields: "), F.array_join(encode.BAD_COLUMNS, ",")))
+    marked = prepared.withColumn("reason", F.coalesce(unreadable, _reason(state)))
+    known = F.col("reason").isNull()
+    # Rejected requests pass the forest with zeros, and their result is dropped.
+    arr = feat.index_array_expr(feat.assemble_expr(state.selected), state.width, state.cmap)
+    filled = marked.select(*META, "reason", F.when(known, arr).otherwise(
+        F.array_repeat(F.lit(0.0), state.width)).alias("features"))
+    vec = forest.with_model_columns(filled, state.selected, state.cmap.sizes(), label=None)
+    return forest.predict(model, vec, prediction="Response").select(
+        *META, F.when(known, F.col("Response")).cast("double").alias("Response"), "reason",
+        F.when(known, F.lit("scored")).otherwise(F.lit("rejected")).alias("status"))
+
+
+SCORED_SCHEMA = f"{KEY} bigint, {SOURCE_FILE} string, {LOADED_AT} timestamp, Response double, reason string, status string"
+
+
+def read_scored(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Predictions and rejected requests from a folder of ``score_or_reject`` results kept by ``status``."""
+    rows = spark.read.schema(SCORED_SCHEMA).parquet(path)
+    return (rows.filter(F.col("status") == "scored").select(*META, "Response"),
+            rows.filter(F.col("status") == "rejected").select(*META, "reason"))
+
+
 def align_columns(raw: DataFrame, state: FittedState, spec: ModelSpec = DEFAULT_SPEC) -> DataFrame:
     """Long form of the training-selected features of each valid request."""
     prepared = _prepared_requests(raw, state.premium, spec)
@@ -97,17 +131,15 @@ def predict(model: RandomForestClassificationModel, rows: DataFrame, state: Fitt
     return scored.select(*META, F.col("Response").cast("double"))
 
 
-def scoring_unseen_values(raw: DataFrame, training_prepared: DataFrame, state: FittedState,
+def scoring_unseen_values(raw: DataFrame, contingency: DataFrame, state: FittedState,
                           spec: ModelSpec = DEFAULT_SPEC) -> DataFrame:
     """Prepared request values of selected features that never occur in training.
 
-    Both sides are reduced to distinct (feature, value) pairs (map-side
-    combined) before the anti join, so the join's inputs are bounded by the
-    number of distinct values, not by the rows.
+    The contingency table lists the values seen in training, so only the
+    requests are read, reduced to distinct (feature, value) pairs before the join.
     """
     scoring_long = align_columns(raw, state, spec)
-    seen = (feat.chi_square_select(training_prepared, state.selected, keep=())
-            .select("feature", "value").distinct())
+    seen = contingency.select("feature", "value").distinct()
     counts = scoring_long.groupBy("feature", "slot", "value").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
     unseen = counts.join(seen, ["feature", "value"], "left_anti")
     return unseen.select("feature", "value", "rows",

@@ -2,9 +2,8 @@
 
 Two entry points exist for the same format:
 
-* ``read_csv_files`` reads CSV files from storage with Spark's CSV reader,
-  an explicit all-text schema and header handling, then removes header
-  lines repeated inside concatenated files.
+* ``read_csv_files`` reads CSV files from storage; ``csv_file_lines`` gives
+  their numbered lines.
 * The line-table functions (``csv_scan`` and friends) work on a table of
   raw lines ``(file_name, line_no, line)``, which keeps line numbers and the
   exact bytes of each line (carriage returns, byte-order marks) for audits.
@@ -19,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from propensity.functions.parsing import encode_valid_field, field_ok
@@ -170,28 +169,57 @@ def rejected_csv_lines(lines: DataFrame) -> DataFrame:
             .select("file_name", "line_no", "reason", F.col("text").alias("line")))
 
 
-def write_csv_drops(lines: DataFrame, records_path: str, quarantine_path: str,
-                    mode: str = "errorifexists") -> None:
-    """Write valid records to a typed Parquet table and rejected lines to a quarantine."""
-    load_csv_drops(lines).write.mode(mode).parquet(records_path)
-    rejected_csv_lines(lines).write.mode(mode).parquet(quarantine_path)
+def write_csv_drops(lines: DataFrame, path: str) -> None:
+    """Write valid records to ``path/status=valid`` and rejected lines to ``path/status=rejected``.
+
+    Every line is parsed once.
+    """
+    valid = F.col("reason").isNull()
+    value = lambda f: F.when(valid, encode_valid_field(f)).cast("bigint").alias(f)
+    classify_csv_records(lines).select(
+        "file_name", "line_no", *[value(f) for f in (KEY,) + ATTRIBUTES],
+        F.when(valid & F.col("_labelled"), encode_valid_field(LABEL_SOURCE)).cast("bigint").alias(LABEL_SOURCE),
+        "reason", F.when(~valid, F.col("text")).alias("line"),
+        F.when(valid, F.lit("valid")).otherwise(F.lit("rejected")).alias("status"),
+    ).write.partitionBy("status").parquet(path)
+
+
+def _read_written(spark: SparkSession, path: str, status: str) -> DataFrame:
+    values = ", ".join(f"{c} bigint" for c in CSV_LABELLED_COLUMNS)
+    schema = f"file_name string, line_no bigint, {values}, reason string, line string, status string"
+    return spark.read.schema(schema).parquet(path).filter(F.col("status") == status)
+
+
+def read_loaded(spark: SparkSession, path: str) -> DataFrame:
+    """The typed records that ``write_csv_drops`` wrote."""
+    return _read_written(spark, path, "valid").select("file_name", "line_no", *CSV_LABELLED_COLUMNS)
+
+
+def read_rejected(spark: SparkSession, path: str) -> DataFrame:
+    """The lines that ``write_csv_drops`` set aside, with the reason for each."""
+    return _read_written(spark, path, "rejected").select("file_name", "line_no", "reason", "line")
+
+
+def csv_file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of CSV files, numbered within each file: file_name, line_no, line.
+
+    Large files are read in splits by many tasks. A line's number is its
+    place in its split plus the lines of the file's earlier splits.
+    """
+    rows = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_at"), F.col("value").alias("line"))
+    splits = rows.groupBy("file_name", "_start").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file_name").orderBy("_start")
+    splits = splits.withColumn("_before", F.sum("_n").over(earlier) - F.col("_n")).drop("_n")
+    return (rows.join(splits, ["file_name", "_start"])
+            .select("file_name", (F.col("_at") - F.col("_first") + F.col("_before") + 1).alias("line_no"), "line"))
 
 
-def read_csv_files(spark, path: str, labelled: bool = True) -> DataFrame:
-    """Read delivered CSV files with an all-text schema, dropping every header copy.
+def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files into named text fields, each file's columns in the order of its own header.
 
-    Spark's reader skips the first line of each file; header lines repeated
-    inside concatenated files are removed by comparing every field with its
-    column name. A leading byte-order mark is removed by the reader; empty
-    fields read as null, which encoding treats as unreadable.
+    Header lines repeated inside concatenated files are dropped. A column
+    that a file lacks, such as the label, is null.
     """
-    from pyspark.sql.types import StringType, StructField, StructType
-
-    names = CSV_LABELLED_COLUMNS if labelled else CSV_LABELLED_COLUMNS[:-1]
-    schema = StructType([StructField(n, StringType(), True) for n in names])
-    df = spark.read.schema(schema).option("header", True).options(**CSV_OPTIONS).csv(path)
-    is_header = None
-    for n in names:
-        c = F.col(n).eqNullSafe(F.lit(n))
-        is_header = c if is_header is None else (is_header & c)
-    return df.filter(~is_header)
+    return csv_scan(csv_file_lines(spark, path))

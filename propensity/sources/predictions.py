@@ -3,16 +3,14 @@
 ``write_predictions`` writes one part file per partition, in parallel, with
 the header ``id,Response`` and a chosen line end. ``export_positional``
 writes the positional single-file format: ids are row positions and every
-line, the header included, ends in a bare carriage return. The single file
-is assembled from ordered part files by the Hadoop file system of the
-session: a metadata-only ``concat`` where the file system has one (HDFS),
-otherwise a byte copy on the JVM side. Rows are numbered and written in
-parallel either way.
+line, the header included, ends in a bare carriage return. Rows are numbered
+in parallel; one executor task then sorts them, spilling to disk where
+needed, and writes the file, which is renamed to its final name.
 """
 
 from __future__ import annotations
 
-import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,73 +40,22 @@ def positional_predictions(predictions: DataFrame,
     return numbered.select(F.col("row_number").alias("id"), F.col("Response").cast("double"))
 
 
-def _hadoop(spark: SparkSession):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    return jvm, conf
+def export_positional(predictions: DataFrame, target: str,
+                      order: tuple[str, ...] = ("loaded_at", "source_file", "id")) -> None:
+    """Write the positional single file; an existing ``target`` is an error, never replaced.
 
-
-def merge_parts(spark: SparkSession, parts_dir: str, target: str, header: str) -> None:
-    """Join the part files of ``parts_dir``, in name order, into a new file ``target``.
-
-    The header is written as the first piece. Where the file system offers
-    ``concat`` (HDFS), the pieces are joined by metadata alone and no data
-    moves; elsewhere the bytes are streamed into ``target`` by this
-    process. An existing ``target`` is an error, never replaced.
+    The file is written in a new folder next to ``target``, so taking its
+    final name moves no data; that folder is removed afterwards.
     """
-    jvm, conf = _hadoop(spark)
-    Path = jvm.org.apache.hadoop.fs.Path
-    src = Path(parts_dir)
-    fs = src.getFileSystem(conf)
-    statuses = [s for s in fs.listStatus(src) if s.getPath().getName().startswith("part-")]
-    statuses.sort(key=lambda s: s.getPath().getName())
-    target_path = Path(target)
-    if fs.exists(target_path):
+    spark = predictions.sparkSession
+    Path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = Path(target).getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(Path(target)):
         raise FileExistsError(target)
-    out = fs.create(target_path, False)
-    try:
-        out.write(bytearray(header.encode("utf-8")))
-    finally:
-        out.close()
-    pieces = [s.getPath() for s in statuses if s.getLen() > 0]
-    if not pieces:
-        return
-    arr = spark.sparkContext._gateway.new_array(Path, len(pieces))
-    for i, p in enumerate(pieces):
-        arr[i] = p
-    try:
-        fs.concat(target_path, arr)
-    except Exception as exc:
-        # File systems without concat (local, checksummed) raise UnsupportedOperationException.
-        if "UnsupportedOperation" not in type(exc).__name__ + str(exc):
-            raise
-        _rewrite_with_pieces(fs, conf, jvm, target_path, header, pieces)
-
-
-def _rewrite_with_pieces(fs, conf, jvm, target_path, header: str, pieces) -> None:
-    """Write ``target``, created by this run, afresh: header, then every piece's bytes."""
-    out = fs.create(target_path, True)
-    try:
-        out.write(bytearray(header.encode("utf-8")))
-        for p in pieces:
-            stream = fs.open(p)
-            try:
-                jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, out, conf, False)
-            finally:
-                stream.close()
-    finally:
-        out.close()
-
-
-def export_positional(predictions: DataFrame, target: str, work_dir: str,
-                      order: tuple[str, ...] = ("loaded_at", "source_file", "id")) -> DataFrame:
-    """Write the positional single file; returns the positional rows written.
-
-    ``work_dir`` receives the ordered part files; it must not exist yet.
-    """
-    rows = positional_predictions(predictions, order)
-    parts = os.path.join(work_dir, "parts")
-    (rows.repartitionByRange(F.col("id")).sortWithinPartitions("id")
-     .write.mode("errorifexists").option("header", False).option("lineSep", "\r").csv(parts))
-    merge_parts(predictions.sparkSession, parts, target, "id,Response\r")
-    return rows
+    folder = f"{target}.{uuid.uuid4().hex}"
+    (positional_predictions(predictions, order).repartition(1).sortWithinPartitions("id")
+     .write.option("header", True).option("lineSep", "\r").csv(folder))
+    part = fs.globStatus(Path(folder, "part-*"))[0].getPath()
+    if not fs.rename(part, Path(target)):
+        raise FileExistsError(target)
+    fs.delete(Path(folder), True)

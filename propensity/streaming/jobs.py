@@ -4,15 +4,12 @@ All jobs read Parquet record files from a source folder as a file stream
 with an explicit schema; progress lives in a checkpoint folder, so a job can
 be stopped and started again at any point.
 
-Sinks are idempotent per micro-batch without deleting anything:
-``foreachBatch`` writes each attempt at batch ``N`` into a new folder
-``batch_id=N/attempt=<uuid>``. Spark logs the files of a batch before
-running it and replays exactly that batch after a failure, so every
-successful attempt of a batch holds the same rows; readers take one
-successful attempt (marked by ``_SUCCESS``) per batch, and the final tables
-hold every input row exactly once.
-
-* ``run_ingest`` - encoded valid rows and quarantined rows.
+Ingestion and scoring write through Spark's file sink, which records the
+files of each finished micro-batch, so readers see every row exactly once.
+The other jobs keep a result that changes: ``foreachBatch`` writes each
+attempt at batch ``N`` into a new folder and nothing is ever overwritten.
+
+* ``run_ingest`` - encoded rows, valid and quarantined ones apart.
 * ``run_profile`` - the column profile, a stateful streaming aggregation.
 * ``run_daily_rate`` - response rate per batch date; late files update
   their own date (no watermark drops them: the state is one row per date).
@@ -24,6 +21,7 @@ hold every input row exactly once.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 
@@ -50,8 +48,12 @@ def record_stream(spark: SparkSession, source_dir: str, labelled: bool = True,
 
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool,
            processing_time: str | None, name: str, output_mode: str = "append") -> StreamingQuery:
-    writer = (stream.writeStream.queryName(name).outputMode(output_mode)
-              .option("checkpointLocation", checkpoint).foreachBatch(handler))
+    """Start a job that hands each micro-batch to ``handler`` or, given a folder, appends to it by ``status``."""
+    writer = stream.writeStream.queryName(name).outputMode(output_mode).option("checkpointLocation", checkpoint)
+    if isinstance(handler, str):
+        writer = writer.format("parquet").partitionBy("status").option("path", handler)
+    else:
+        writer = writer.foreachBatch(handler)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -70,41 +72,17 @@ def _fs(spark: SparkSession, path: str):
     return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _committed(spark: SparkSession, root: str) -> dict[int, str]:
-    """Batch id -> one successful attempt folder, for every batch written under ``root``."""
+def read_latest_batch(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest batch under ``root`` with a finished attempt."""
     jvm, path, fs = _fs(spark, root)
     if not fs.exists(path):
-        return {}
-    out = {}
-    for batch in fs.listStatus(path):
-        name = batch.getPath().getName()
-        if not name.startswith("batch_id="):
-            continue
-        done = sorted(a.getPath().toString() for a in fs.listStatus(batch.getPath())
-                      if a.getPath().getName().startswith("attempt=")
-                      and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS")))
-        if done:
-            out[int(name.split("=", 1)[1])] = done[0]
-    return out
-
-
-def read_all_batches(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
-    """The union of every committed batch under ``root``."""
-    paths = [p for _, p in sorted(_committed(spark, root).items())]
-    reader = spark.read.schema(schema) if schema else spark.read
-    if not paths:
-        if schema is None:
-            raise ValueError(f"no committed batch under {root}")
-        return spark.createDataFrame([], schema)
-    return reader.parquet(*paths)
-
-
-def read_latest_batch(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """The newest committed batch under ``root`` (older than ``before`` if given)."""
-    batches = {b: p for b, p in _committed(spark, root).items() if before is None or b < before}
-    if not batches:
         return None
-    return spark.read.parquet(batches[max(batches)])
+    names = [b.getPath().getName() for b in fs.listStatus(path)]
+    for number in sorted((int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id=")), reverse=True):
+        for attempt in fs.listStatus(jvm.org.apache.hadoop.fs.Path(path, f"batch_id={number}")):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(attempt.getPath(), "_SUCCESS")):
+                return spark.read.parquet(attempt.getPath().toString())
+    return None
 
 
 def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
@@ -122,26 +100,14 @@ def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
 def run_ingest(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                available_now: bool = True, processing_time: str | None = None,
                max_files_per_trigger: int | None = None, wait: bool = True) -> StreamingQuery:
-    """Encode arriving labelled records into ``out_dir/records`` and ``out_dir/quarantine``."""
-    stream = record_stream(spark, source_dir, True, max_files_per_trigger)
-    records_root, quarantine_root = os.path.join(out_dir, "records"), os.path.join(out_dir, "quarantine")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            encode.encode_records(batch).write.parquet(_attempt_path(records_root, batch_id))
-            encode.quarantine_invalid_records(batch).write.parquet(_attempt_path(quarantine_root, batch_id))
-        finally:
-            batch.unpersist()
-
-    return _run(_start(stream, handle, checkpoint, available_now, processing_time, "ingest"), wait)
+    """Encode arriving labelled records into ``out_dir``, valid and quarantined rows apart."""
+    stream = encode.by_status(record_stream(spark, source_dir, True, max_files_per_trigger))
+    return _run(_start(stream, out_dir, checkpoint, available_now, processing_time, "ingest"), wait)
 
 
 def read_ingested(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """The typed valid rows and the quarantine written by ``run_ingest``."""
-    rec = read_all_batches(spark, os.path.join(out_dir, "records"))
-    quar = read_all_batches(spark, os.path.join(out_dir, "quarantine"))
-    return rec, quar
+    return encode.read_valid(spark, out_dir), encode.read_quarantine(spark, out_dir)
 
 
 # --------------------------------------------------------------------------
@@ -209,30 +175,19 @@ def run_scoring(spark: SparkSession, source_dir: str, model_dir: str, out_dir: s
                 available_now: bool = True, processing_time: str | None = None,
                 max_files_per_trigger: int | None = None, wait: bool = True) -> StreamingQuery:
     """Predict arriving requests with the state and tuned model saved in ``model_dir``."""
-    from pyspark.ml.classification import RandomForestClassificationModel
-
     from propensity.plans import scoring
-    from propensity.plans.runs import load_state
-
-    state = load_state(spark, os.path.join(model_dir, "state"))
-    model = RandomForestClassificationModel.load(os.path.join(model_dir, "model", "tuned"))
-    stream = record_stream(spark, source_dir, False, max_files_per_trigger)
-    pred_root, rej_root = os.path.join(out_dir, "predictions"), os.path.join(out_dir, "rejected")
+    from propensity.plans.runs import load_model
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            prepared = scoring.prepare_scoring_set(batch, state)
-            scoring.predict(model, prepared.rows, state).write.parquet(_attempt_path(pred_root, batch_id))
-            prepared.rejected.write.parquet(_attempt_path(rej_root, batch_id))
-        finally:
-            batch.unpersist()
+    state, model = load_model(spark, model_dir)
+    stream = scoring.score_or_reject(model, record_stream(spark, source_dir, False, max_files_per_trigger), state)
+    return _run(_start(stream, out_dir, checkpoint, available_now, processing_time, "scoring"), wait)
 
-    return _run(_start(stream, handle, checkpoint, available_now, processing_time, "scoring"), wait)
 
+def read_scored(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The predictions and the rejected requests written by ``run_scoring``."""
+    from propensity.plans import scoring
 
-def read_scored(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_all_batches(spark, os.path.join(out_dir, "predictions"))
+    return scoring.read_scored(spark, out_dir)
 
 
 # --------------------------------------------------------------------------
@@ -254,18 +209,38 @@ def _table_buckets(spark: SparkSession, base: str) -> int | None:
     return counts[0] if counts else None
 
 
-def _bucket_versions(spark: SparkSession, root: str, before: int | None = None) -> dict[int, str]:
-    """Bucket -> folder of its newest version among committed batches (older than ``before``)."""
-    jvm, _, fs = _fs(spark, root)
-    out = {}
-    for batch_id, attempt in sorted(_committed(spark, root).items()):
-        if before is not None and batch_id >= before:
-            continue
-        for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(attempt)):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("bucket="):
-                out[int(name.split("=", 1)[1])] = status.getPath().toString()
-    return out
+def _read_manifest(spark: SparkSession, root: str, batch_id: int | None = None) -> dict[int, str] | None:
+    """Bucket -> folder of its newest version after a batch, the last one if none is named."""
+    jvm, path, fs = _fs(spark, os.path.join(root, "manifests"))
+    if batch_id is None:
+        if not fs.exists(path):
+            return None
+        done = [int(m.getPath().getName()) for m in fs.listStatus(path) if m.getPath().getName().isdecimal()]
+        if not done:
+            return None
+        batch_id = max(done)
+    file = jvm.org.apache.hadoop.fs.Path(path, str(batch_id))
+    if not fs.exists(file):
+        return None
+    stream = fs.open(file)
+    try:
+        versions = json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+    return {int(bucket): folder for bucket, folder in versions.items()}
+
+
+def _write_manifest(spark: SparkSession, root: str, batch_id: int, versions: dict[int, str]) -> None:
+    """Finish a batch: its manifest appears whole, under its final name, or not at all."""
+    jvm, path, fs = _fs(spark, os.path.join(root, "manifests"))
+    draft = jvm.org.apache.hadoop.fs.Path(path, f"draft-{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
+    try:
+        out.write(bytearray(json.dumps(versions).encode()))
+    finally:
+        out.close()
+    if not fs.rename(draft, jvm.org.apache.hadoop.fs.Path(path, str(batch_id))):
+        raise RuntimeError(f"cannot finish batch {batch_id} of {root}")
 
 
 def run_current_records(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
@@ -277,15 +252,16 @@ def run_current_records(spark: SparkSession, source_dir: str, out_dir: str, chec
     The table is split into hash buckets of the id. Their number is fixed
     when the table is created (``buckets``, else the session's shuffle
     partitions; size it so a bucket holds a few hundred MB) and recorded in
-    the table's path, so later runs reuse it whatever they pass. Batch
-    ``N`` rewrites only the buckets its ids fall into: per touched bucket, the newest earlier version is merged
-    with the batch's rows and written as ``bucket=K`` inside a new attempt
-    folder of batch ``N``; untouched buckets stay where they are. The batch
-    is reduced to one row per id first (combined on the map side), then the
-    merge shuffles by bucket once and groups on (bucket, id) without a
-    second shuffle. The merge keeps, per id, the row with the greatest
-    (loaded_at, source_file), an order-independent rule, so replays and
-    restarts give the same table.
+    the table's path, so later runs reuse it whatever they pass. Batch ``N``
+    rewrites only the buckets its ids fall into and then writes a manifest
+    naming the newest version of every bucket. Merging reads the manifest of
+    the batch before, so its cost does not grow with the stream's age.
+
+    The batch is read once and reduced to one row per id, combined on the
+    map side, so an id delivered very often costs one row per task; the
+    reduced rows are then merged by bucket. The row with the greatest
+    (loaded_at, source_file) stays, whatever the order, so replays and
+    restarts give the same table. A table belongs to one checkpoint folder.
     """
     stream = record_stream(spark, source_dir, True, max_files_per_trigger)
     base = os.path.join(out_dir, "current")
@@ -294,18 +270,24 @@ def run_current_records(spark: SparkSession, source_dir: str, out_dir: str, chec
     schema = record_schema(True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # At most ``buckets`` numbers reach the Spark driver.
-        touched = {r[0] for r in batch.select(bucket_of(F.col(KEY), buckets)).distinct().collect()}
-        if not touched:
-            return
-        latest = records.current_records(batch).withColumn("bucket", bucket_of(F.col(KEY), buckets))
-        previous = [p for b, p in _bucket_versions(spark, root, before=batch_id).items() if b in touched]
-        if previous:
-            old = (spark.read.schema(schema).parquet(*previous)
-                   .withColumn("bucket", bucket_of(F.col(KEY), buckets)))
-            latest = latest.unionByName(old)
-        merged = records.current_records(latest.repartition("bucket"), by=("bucket",))
-        merged.write.partitionBy("bucket").parquet(_attempt_path(root, batch_id))
+        if _read_manifest(spark, root, batch_id) is not None:
+            return  # finished before a restart
+        versions = (_read_manifest(spark, root, batch_id - 1) or {}) if batch_id else {}
+        latest = records.current_records(batch).withColumn("bucket", bucket_of(F.col(KEY), buckets)).persist()
+        try:
+            # At most ``buckets`` numbers reach the Spark driver.
+            touched = {r[0] for r in latest.select("bucket").distinct().collect()}
+            previous = [versions[b] for b in touched if b in versions]
+            merged = latest
+            if previous:
+                old = spark.read.schema(schema).parquet(*previous)
+                merged = merged.unionByName(old.withColumn("bucket", bucket_of(F.col(KEY), buckets)))
+            attempt = _attempt_path(root, batch_id)
+            (records.current_records(merged.repartition("bucket"), by=("bucket",))
+             .write.partitionBy("bucket").parquet(attempt))
+        finally:
+            latest.unpersist()
+        _write_manifest(spark, root, batch_id, versions | {b: f"{attempt}/bucket={b}" for b in touched})
 
     return _run(_start(stream, handle, checkpoint, available_now, processing_time, "current"), wait)
 
@@ -316,7 +298,7 @@ def read_current(spark: SparkSession, out_dir: str) -> DataFrame | None:
     buckets = _table_buckets(spark, base)
     if buckets is None:
         return None
-    paths = list(_bucket_versions(spark, os.path.join(base, f"buckets={buckets}")).values())
+    paths = list((_read_manifest(spark, os.path.join(base, f"buckets={buckets}")) or {}).values())
     if not paths:
         return None
     return spark.read.schema(record_schema(True)).parquet(*paths)

@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 from propensity.sources import csv_drops as csvsrc
 from propensity.sources import predictions as predsink
 
@@ -70,8 +72,11 @@ def test_export_positional_single_file(spark, scratch_dir):
     rows = [(30, "b", t0, 1.0), (10, "a", t0 + dt.timedelta(days=1), 0.0), (20, "a", t0, 0.0)]
     df = spark.createDataFrame(rows, "id bigint, source_file string, loaded_at timestamp, Response double")
     target = os.path.join(scratch_dir, "out.csv")
-    predsink.export_positional(df, target, os.path.join(scratch_dir, "work"))
+    predsink.export_positional(df, target)
     assert open(target, newline="").read() == "id,Response\r1,0.0\r2,1.0\r3,0.0\r"
+    assert [f for f in os.listdir(scratch_dir) if not f.startswith(".")] == ["out.csv"]
+    with pytest.raises(FileExistsError):
+        predsink.export_positional(df, target)
 
 
 def test_read_csv_files_drops_repeated_headers(spark, scratch_dir):
@@ -86,3 +91,17 @@ def test_read_csv_files_drops_repeated_headers(spark, scratch_dir):
     rows = csvsrc.read_csv_files(spark, folder).collect()
     assert sorted(r["id"] for r in rows) == ["100000000001", "100000000001", "100000000002"]
     assert {r["Annual_Premium"] for r in rows} == {"31,245", "2630"}
+
+
+def test_lines_of_files_read_in_splits_keep_their_numbers(spark, scratch_dir):
+    written = [f"line {i} " + "x" * (i % 50) for i in range(1, 3001)]
+    with open(os.path.join(scratch_dir, "long.csv"), "w") as f:
+        f.write("\n".join(written))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        lines = csvsrc.csv_file_lines(spark, scratch_dir)
+        got = {r["line_no"]: r["line"] for r in lines.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == dict(enumerate(written, 1))

@@ -21,8 +21,8 @@ def test_train_and_score_job(spark, sf0001, scratch_dir):
                  "model/first", "metrics", "tuning"):
         assert os.path.exists(os.path.join(training, part)), part
     raw = read_records(spark, records)
-    valid = runs.read_valid(spark, os.path.join(training, "encoded"))
-    quarantine = runs.read_quarantine(spark, os.path.join(training, "encoded"))
+    valid = encode.read_valid(spark, os.path.join(training, "encoded"))
+    quarantine = encode.read_quarantine(spark, os.path.join(training, "encoded"))
     assert valid.count() + quarantine.count() == raw.count()
     assert valid.count() == encode.encode_records(raw).count()
 
@@ -32,8 +32,7 @@ def test_train_and_score_job(spark, sf0001, scratch_dir):
 
     scored = predictions.collect()
     rejected = spark.read.parquet(os.path.join(out, "scoring", "rejected")).count()
-    valid_requests = encode.encode_records(read_records(spark, requests, labelled=False)).count()
-    assert len(scored) + rejected >= valid_requests
+    assert len(scored) + rejected == read_records(spark, requests, labelled=False).count()
     assert {r["Response"] for r in scored} <= {0.0, 1.0}
 
     # Outputs are never replaced: a second run into the same folder is refused.

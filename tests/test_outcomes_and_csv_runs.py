@@ -1,5 +1,6 @@
 """Observed outcomes, repaired records, and a whole run on delivered CSV lines. All records are made up."""
 
+import os
 import random
 from datetime import datetime
 
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from propensity.operators import encode, outcomes
 from propensity.plans import runs
+from propensity.sources import csv_drops
 from propensity.sources.tables import record_schema
 from propensity.spec import CSV_LABELLED_COLUMNS
 
@@ -58,9 +60,15 @@ def test_csv_run_matches_fields_by_header(spark, scratch_dir):
             r = record(len(lines))
             lines.append((name, k + 2, ",".join(r[c] for c in order)))
     lines.append(("score_1", 99, "broken"))
-    path = f"{scratch_dir}/lines"
-    spark.createDataFrame(lines, "file_name string, line_no bigint, line string").write.parquet(path)
-    got = runs.train_and_score_csv_job(spark, path, f"{scratch_dir}/out")
+    os.makedirs(f"{scratch_dir}/files")
+    for name in {f for f, _, _ in lines}:
+        with open(f"{scratch_dir}/files/{name}", "w", newline="") as out:
+            out.write("\r\n".join(line for f, _, line in lines if f == name))
+    got = runs.train_and_score_csv_job(spark, f"{scratch_dir}/files", f"{scratch_dir}/out", files=True)
     rows = got.collect()
-    assert {(r.file_name, r.line_no) for r in rows} == {(f, n) for f, n, _ in lines if f[0] == "s" and 1 < n < 99}
+    assert ({(os.path.basename(r.file_name), r.line_no) for r in rows}
+            == {(f, n) for f, n, _ in lines if f[0] == "s" and 1 < n < 99})
+    loaded = f"{scratch_dir}/out/loaded"
+    assert csv_drops.read_loaded(spark, loaded).count() == 920
+    assert [r.line for r in csv_drops.read_rejected(spark, loaded).collect()] == ["broken"]
     assert {r.Response for r in rows} <= {0.0, 1.0} and got.columns == ["file_name", "line_no", "id", "Response"]

@@ -49,5 +49,4 @@ def test_unfinished_batch_attempts_are_ignored(spark, scratch_dir):
         spark.createDataFrame([(2,)], "x int").write.parquet(os.path.join(root, "batch_id=1", "attempt=c"))
     finally:
         conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    assert [r["x"] for r in sj.read_all_batches(spark, root).collect()] == [1]
     assert [r["x"] for r in sj.read_latest_batch(spark, root).collect()] == [1]

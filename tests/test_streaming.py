@@ -75,11 +75,10 @@ def test_current_records_rewrite_only_touched_buckets(spark, scratch_dir):
     sj.run_current_records(spark, landing, out, ck, buckets=8)
     # A later run asking for another bucket count keeps the table's own.
     sj.run_current_records(spark, landing, out, ck, buckets=3)
-    committed = sj._committed(spark, os.path.join(out, "current", "buckets=8"))
-    assert len(committed) == 2
-    last = committed[max(committed)]
-    written = [n for n in os.listdir(last.replace("file:", "")) if n.startswith("bucket=")]
-    assert len(written) == 1
+    batches = sorted(os.listdir(os.path.join(out, "current", "buckets=8", "manifests")))
+    assert [b for b in batches if b.isdecimal()] == ["0", "1"]
+    last = os.path.join(out, "current", "buckets=8", "batch_id=1")
+    assert len([n for a in os.listdir(last) for n in os.listdir(os.path.join(last, a)) if n.startswith("bucket=")]) == 1
     whole = first.unionByName(fix)
     assert _same(sj.read_current(spark, out), records.current_records(whole))
     assert sj.read_current(spark, out).count() == whole.select("id").distinct().count()
