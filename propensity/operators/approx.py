@@ -1,7 +1,7 @@
 """Approximate profiles that stay cheap at any table size.
 
 Quantiles use Spark's mergeable quantile summaries (``percentile_approx``),
-distinct counts use HyperLogLog++ (``approx_count_distinct``). Both
+distinct counts use HyperLogLog sketches (``hll_sketch_agg``). Both
 aggregate partially per partition, so their shuffle carries one small
 sketch per partition and group, however skewed the groups are.
 """
@@ -16,10 +16,8 @@ from pyspark.sql import functions as F
 # Rank error of the quantile summaries is about 1 / accuracy of the rows.
 QUANTILE_ACCURACY = 10000
 PREMIUM_PROBABILITIES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
-# Relative standard deviation of the HyperLogLog++ estimates.
-DISTINCT_RSD = 0.01
-# Columns whose estimate is at most this are recounted exactly.
-EXACT_BELOW = 64
+# Distinct-count sketches have 2**SKETCH_SIZE buckets, for an error of about 0.8%.
+SKETCH_SIZE = 14
 
 
 def approx_quantiles(df: DataFrame, column: str,
@@ -43,41 +41,18 @@ def approx_quantiles_by(df: DataFrame, group: str, column: str,
         F.percentile_approx(F.col(column), F.array(*[F.lit(p) for p in probs]), accuracy).alias("q"))
 
 
-def approx_distinct_counts(df: DataFrame, columns: Sequence[str] | None = None,
-                           rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Estimated distinct non-null values per column, exact for small counts.
+def approx_distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Estimated distinct non-null values per column, all columns in one pass.
 
-    Every column gets a HyperLogLog++ estimate in one pass. Columns whose
-    estimate is at most ``exact_below`` are then counted exactly in a second
-    pass over those columns only, whose shuffle holds at most a few distinct
-    values per column and partition.
+    The sketches list their first values one by one, so small counts are exact.
     """
     cols = list(columns or df.columns)
-    # One sketch per column over a stacked (column, hash of value) table: the
-    # 64-bit hash keeps values of any type comparable and nulls stay null.
-    stacked = df.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"),
-                 F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias("h"))
+    # Hashes make values of any type comparable.
+    sketch = lambda c: F.hll_sketch_agg(F.when(F.col(c).isNotNull(), F.xxhash64(c)), SKETCH_SIZE)
+    found = df.agg(*[F.hll_sketch_estimate(sketch(c)).alias(c) for c in cols])
+    return found.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.coalesce(c, F.lit(0)).cast("bigint").alias("approx_distinct"))
         for c in cols])))
-    est = stacked.groupBy("column_name").agg(F.approx_count_distinct("h", rsd).alias("d"))
-    found = {r["column_name"]: int(r["d"]) for r in est.collect()}
-    estimates = {c: found.get(c, 0) for c in cols}
-    small = [c for c in cols if estimates[c] <= exact_below]
-    spark = df.sparkSession
-    result = spark.createDataFrame([(c, estimates[c]) for c in cols if c not in small],
-                                   "column_name string, approx_distinct bigint")
-    if small:
-        stacked = df.select(F.inline(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-            for c in small]))).filter(F.col("value").isNotNull())
-        exact = (stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
-                 .groupBy("column_name").agg(F.count(F.lit(1)).cast("bigint").alias("approx_distinct")))
-        zeros = spark.createDataFrame([(c, 0) for c in small], "column_name string, approx_distinct bigint")
-        exact = (zeros.join(exact, "column_name", "left")
-                 .select("column_name", F.coalesce(exact["approx_distinct"], zeros["approx_distinct"])
-                         .alias("approx_distinct")))
-        result = result.unionByName(exact)
-    return result
 
 
 def frequent_values(df: DataFrame, column: str, min_share: float = 0.01) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from statistics import median_low
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -76,31 +77,29 @@ def _pairs(features: Sequence[str]) -> list[tuple[int, int]]:
     return [(i, j) for i in range(len(features)) for j in range(i, len(features))]
 
 
-def _moments(encoded: DataFrame, features: Sequence[str],
-             means: dict[str, float] | None = None, n: int | None = None) -> dict:
-    """Row count and population covariance of every unordered pair, diagonal included.
+def _moments(encoded: DataFrame, features: Sequence[str], means: dict[str, float] | None = None) -> dict:
+    """Row count and population covariance of every unordered pair, diagonal included, in one pass.
 
-    Two passes with small generated code. The first finds each column's
-    mean; the second sums products of values shifted by the mean rounded to
-    an integer. The columns hold integers, so the shifted values, their
-    products and (below 2**53) their sums are exact in double precision,
-    and the covariance p / n - (s_a / n)(s_b / n) is then formed in exact
-    rational arithmetic: the result is the correctly rounded covariance.
-    Only d means and d(d+1)/2 sums reach the Spark driver. Sample
-    statistics follow: covar_samp = covar_pop * n / (n - 1).
+    The pass sums products of values shifted by an integer near the column's
+    middle: the mean where it is known, else the median of a few rows. The
+    shift has no effect on the result but keeps the sums small. The columns
+    hold integers, so the shifted values, their products and (below 2**53)
+    their sums are exact in double precision, and the covariance
+    p / n - (s_a / n)(s_b / n) is then formed in exact rational arithmetic.
+    Only d(d+1)/2 sums reach the Spark driver. Sample statistics follow:
+    covar_samp = covar_pop * n / (n - 1).
     """
-    if means is None or n is None:
-        first = encoded.selectExpr("count(1) AS n", *[f"avg(CAST({_q(c)} AS DOUBLE)) AS m{i}"
-                                                      for i, c in enumerate(features)]).first()
-        n = first["n"]
-        means = {c: first[f"m{i}"] for i, c in enumerate(features)}
-    if not n:
-        return {"n": n, **{f"cp_{i}_{j}": None for i, j in _pairs(features)}}
-    shifts = [int(round(means[c])) for c in features]
+    if means is None:
+        some = encoded.select(*features).head(101)
+        means = {c: median_low(r[c] for r in some) if some else 0 for c in features}
+    shifts = [int(round(means[c] or 0)) for c in features]
     shifted = [f"CAST({_q(c)} - ({shifts[i]}) AS DOUBLE)" for i, c in enumerate(features)]
     sums = [f"sum({shifted[i]}) AS s{i}" for i in range(len(features))]
     sums += [f"sum({shifted[i]} * {shifted[j]}) AS p_{i}_{j}" for i, j in _pairs(features)]
-    row = encoded.selectExpr(*sums).first()
+    row = encoded.selectExpr("count(1) AS n", *sums).first()
+    n = row["n"]
+    if not n:
+        return {"n": n, **{f"cp_{i}_{j}": None for i, j in _pairs(features)}}
     out = {"n": n}
     for i, j in _pairs(features):
         cov = (Fraction(row[f"p_{i}_{j}"]) / n
@@ -109,13 +108,13 @@ def _moments(encoded: DataFrame, features: Sequence[str],
     return out
 
 
-def _pair_rows(encoded: DataFrame, features: Sequence[str], value, means=None, n=None) -> list[tuple]:
+def _pair_rows(encoded: DataFrame, features: Sequence[str], value, means=None) -> list[tuple]:
     """Aggregate the moments, then expand every ordered pair from the upper triangle.
 
     Only the single aggregated row (one number per pair) reaches the Spark
     driver; the ordered-pair table it expands to has d * d rows.
     """
-    row = _moments(encoded, features, means, n)
+    row = _moments(encoded, features, means)
     n = row["n"]
     cp = {}
     for i, j in _pairs(features):
@@ -142,7 +141,7 @@ def _ratio(num: float | None, den: float | None) -> float | None:
 
 
 def correlation_matrix(encoded: DataFrame, features: Sequence[str] = ATTRIBUTES,
-                       means: dict[str, float] | None = None, n: int | None = None) -> DataFrame:
+                       means: dict[str, float] | None = None) -> DataFrame:
     """Correlation of every ordered pair of features.
 
     ``corr`` is Pearson's correlation (sample covariance over the product of
@@ -150,14 +149,14 @@ def correlation_matrix(encoded: DataFrame, features: Sequence[str] = ATTRIBUTES,
     covariance by the same product, i.e. ``corr * (n - 1) / n``, the scaled
     figure kept for continuity with earlier profile reports. Both are null for a constant column
     or fewer than two rows, and are kept within [-1, 1] against rounding.
-    ``means`` and ``n``, when known from a summary pass, spare the first pass.
+    ``means`` may come from a summary of the same records.
     """
     def value(cp, n, i, j):
         vi, vj = _sample(cp[(i, i)], n), _sample(cp[(j, j)], n)
         den = None if vi is None or vj is None else math.sqrt(vi) * math.sqrt(vj)
         return _ratio(cp[(i, j)], den), _ratio(_sample(cp[(i, j)], n), den)
 
-    rows = _pair_rows(encoded, features, value, means, n)
+    rows = _pair_rows(encoded, features, value, means)
     return encoded.sparkSession.createDataFrame(
         rows, "col_a string, col_b string, corr_scaled double, corr double")
 

@@ -96,7 +96,7 @@ def train_from_records(raw: DataFrame, out: str, spec: ModelSpec = DEFAULT_SPEC)
     else:
         positives = records.filter(F.col(LABEL_SOURCE) == 1).count()
     means = {c: stats[c]["mean"] for c in ATTRIBUTES}
-    profile.correlation_matrix(records, means=means, n=n).write.parquet(
+    profile.correlation_matrix(records, means=means).write.parquet(
         os.path.join(out, "profile", "correlation"))
     premium = stats[spec.premium_column]
     counts = {"lo": premium["min"], "hi": premium["max"], "n": n, "pos": positives}
