@@ -42,8 +42,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take out passages of 35 words or more that occur elsewhere; documents with nothing left go."""
-    cut = substring.remove_repeats(docs, min_words=35, out="_cut")
+    """Leave the first occurrence of each passage of 35 words or more; documents with nothing left go."""
+    cut = substring.remove_repeats(docs, min_words=35, out="_cut", keep_first=True)
     changed = F.col("_cut.n_removed") > 0
     text = F.when(changed, F.col("_cut.kept")).otherwise(F.col("text"))
     return (cut.filter(~changed | (F.col("_cut.n_removed") < F.col("_cut.n_words")))

@@ -32,7 +32,7 @@ from propensity.llm.wordhash import (Words, joined_words, mix, split_words, text
 
 #: Words of an anchor. Shorter anchors are fewer but match by chance more often.
 ANCHOR_WORDS = 8
-_RANGES = "array<struct<first:int,windows:int>>"
+_RANGES = "array<struct<first:int,windows:int,stays:boolean>>"
 
 
 def _smallest(values: np.ndarray, size: int) -> np.ndarray:
@@ -75,7 +75,12 @@ def _spans(words: Words, min_words: int, anchor_words: int) -> tuple[np.ndarray,
     return anchors[first], mix(sums[after] - sums[first] + windows.astype(np.uint64)), first, windows, looped
 
 
-def _find_spans(min_words: int, anchor_words: int):
+def _typed(docs: DataFrame, columns: list[str]) -> str:
+    return "".join(f", {c} {docs.schema[c].dataType.simpleString()}" for c in columns)
+
+
+def _find_spans(min_words: int, anchor_words: int, row: list[str]):
+    """Emit the spans of every document with its columns ``row``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
@@ -84,10 +89,9 @@ def _find_spans(min_words: int, anchor_words: int):
                 doc = np.searchsorted(words.bounds, first, side="right") - 1
                 yield pa.RecordBatch.from_arrays([
                     pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)),
-                    part.column("_row").take(pa.array(doc)),
                     pa.array((first - words.bounds[doc]).astype(np.int32)), pa.array(windows.astype(np.int32)),
-                    pa.array(looped),
-                ], names=["anchor", "content", "_row", "first", "windows", "looped"])
+                    pa.array(looped), *[part.column(c).take(pa.array(doc)) for c in row],
+                ], names=["anchor", "content", "first", "windows", "looped", *row])
     return run
 
 
@@ -99,8 +103,8 @@ def _flat_ranges(ranges: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray,
             np.asarray(flat.field("windows"), dtype=np.int64), flat)
 
 
-def _extend(min_words: int):
-    """Emit every window of the spans that need comparing word by word."""
+def _extend(min_words: int, row: list[str]):
+    """Emit every window of the spans that need comparing word by word, with the document's columns ``row``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch.filter(pc.is_valid(batch.column("spans")))):
@@ -111,57 +115,87 @@ def _extend(min_words: int):
                 step = np.arange(len(each)) - np.repeat(np.cumsum(windows) - windows, windows)
                 at = first[each] + step
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(content[words.bounds[doc[each]] + at].view(np.int64)),
-                    part.column("_row").take(pa.array(doc[each])), pa.array(at.astype(np.int32)),
-                    flat.field("alone").take(pa.array(each)),
-                ], names=["window", "_row", "first", "alone"])
+                    pa.array(content[words.bounds[doc[each]] + at].view(np.int64)), pa.array(at.astype(np.int32)),
+                    flat.field("alone").take(pa.array(each)), *[part.column(c).take(pa.array(doc[each])) for c in row],
+                ], names=["window", "first", "alone", *row])
     return run
 
 
-def find_repeats(docs: DataFrame, min_words: int = 35, anchor_words: int = ANCHOR_WORDS) -> DataFrame:
+def find_repeats(docs: DataFrame, min_words: int = 35, anchor_words: int = ANCHOR_WORDS,
+                 keep_first: bool = False) -> DataFrame:
     """Word ranges of ``docs(_row, text)`` that occur elsewhere, one row per document that has any.
 
-    Returns ``_row`` and ``ranges``, each range naming its first window and
-    its number of windows of ``min_words`` words.
+    Returns ``_row`` and ``ranges``, each range naming its first window, its
+    number of windows of ``min_words`` words and whether it ``stays``. With
+    ``keep_first`` the first occurrence of every repeated window stays: the
+    one with the smallest ``_order``, a further column of ``docs``, then
+    ``_row``, then position. Nulls come last.
     """
-    spans = docs.mapInArrow(_find_spans(min_words, anchor_words),
-                            "anchor bigint, content bigint, _row bigint, first int, windows int, looped boolean")
+    row = ["_row", "_order"] if keep_first else ["_row"]
+    spans = docs.mapInArrow(_find_spans(min_words, anchor_words, row),
+                            "anchor bigint, content bigint, first int, windows int, looped boolean" + _typed(docs, row))
+    lowest = [F.min("_order").alias("lowest")] if keep_first else []
     distinct = spans.groupBy("content").agg(
         F.count(F.lit(1)).alias("copies"), F.min("anchor").alias("anchor"), F.min("_row").alias("speaker"),
-        F.max("looped").alias("looped"))
+        F.max("looped").alias("looped"), *lowest)
     shared = (distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("contents"), F.sum("copies").alias("total"),
                                               F.max("looped").alias("any_looped"))
               .filter("total > 1 or any_looped").select("anchor", "contents"))
+    compare = (F.col("contents") > 1) | F.col("looped")
     repeated = stored(distinct.join(shared, "anchor").select(
-        "content", "copies", "speaker", ((F.col("contents") > 1) | F.col("looped")).alias("compare")),
-                      "repeated-spans")
+        "content", "copies", "speaker", compare.alias("compare"), *(["lowest"] if keep_first else [])), "repeated-spans")
     # A span with copies is repeated as a whole; one of them also speaks for all when others are extended.
     whole, alone = F.col("copies") > 1, F.col("copies") == 1
-    speaks = F.col("compare") & (alone | (F.col("_row") == F.col("speaker")))
-    place = F.struct("first", "windows")
+    speaker = F.col("_row") == F.col("speaker")
+    if keep_first:
+        speaker = F.when(F.col("lowest").isNull(), speaker).otherwise(F.col("_order").eqNullSafe(F.col("lowest")))
+    speaks = F.col("compare") & (alone | speaker)
+    place = F.struct("first", "windows", F.lit(False).alias("stays"))
+    leads = F.when(whole & ~F.col("compare") & speaker, F.struct("content", "first", "windows"))
     found = stored(
         spans.join(repeated, "content").filter(whole | speaks).groupBy("_row")
         .agg(F.collect_list(F.when(whole, place)).alias("whole"),
-             F.collect_list(F.when(speaks, F.struct("first", "windows", alone.alias("alone")))).alias("spans")),
+             F.collect_list(F.when(speaks, F.struct("first", "windows", alone.alias("alone")))).alias("spans"),
+             *([F.collect_list(leads).alias("leads")] if keep_first else [])),
         "spans-by-document")
     to_extend = found.filter(F.size("spans") > 0).select("_row", "spans")
     windows = docs.join(to_extend, "_row", "left").mapInArrow(
-        _extend(min_words), "window bigint, _row bigint, first int, alone boolean")
-    again = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("window")
-    extended = (windows.filter("alone").join(again, "window")
-                .select("_row", F.array(F.struct("first", F.lit(1).alias("windows"))).alias("ranges")))
+        _extend(min_words, row), "window bigint, first int, alone boolean" + _typed(docs, row))
+    if keep_first:
+        here = F.struct(F.col("_order").isNull().alias("unordered"), "_order", "_row", "first")
+        again = (windows.groupBy("window").agg(F.count(F.lit(1)).alias("n"), F.min("alone").alias("all_alone"),
+                                               F.min(here).alias("earliest"))
+                 .filter("n > 1 or not all_alone").select("window", "earliest.*")
+                 .select("window", F.col("_row").alias("first_row"), F.col("first").alias("first_place")))
+        stays = (F.col("_row") == F.col("first_row")) & (F.col("first") == F.col("first_place"))
+        # Copies of whole spans are known to be repeated; of their windows only those that stay are news.
+        extended = windows.join(again, "window").withColumn("stays", stays).filter("alone or stays")
+    else:
+        again = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("window")
+        extended = windows.filter("alone").join(again, "window").withColumn("stays", F.lit(False))
+    extended = extended.select("_row", F.array(F.struct("first", F.lit(1).alias("windows"), "stays")).alias("ranges"))
+    if keep_first:
+        # Spans that were not extended stay as a whole where they come first.
+        leading = (found.select("_row", F.explode("leads").alias("lead")).groupBy("lead.content")
+                   .agg(F.min(F.struct("_row", "lead.first", "lead.windows")).alias("lead")))
+        extended = extended.unionByName(leading.select(
+            "lead._row", F.array(F.struct("lead.first", "lead.windows", F.lit(True).alias("stays"))).alias("ranges")))
     return (found.filter(F.size("whole") > 0).select("_row", F.col("whole").alias("ranges")).unionByName(extended)
             .groupBy("_row").agg(F.flatten(F.collect_list("ranges")).cast(_RANGES).alias("ranges")))
 
 
-def _covered(words: Words, ranges: pa.Array, min_words: int) -> np.ndarray:
-    """Mark the words that lie in a repeated window."""
-    edges = np.zeros(len(words.starts) + 1, dtype=np.int64)
-    doc, first, windows, _ = _flat_ranges(ranges)
-    at = words.bounds[doc] + first
-    np.add.at(edges, at, 1)
-    np.add.at(edges, at + windows + min_words - 1, -1)
-    return np.cumsum(edges[:-1]) > 0
+def _removed(words: Words, ranges: pa.Array, min_words: int) -> np.ndarray:
+    """Mark the words that lie in a repeated window and in none that stays."""
+    doc, first, windows, flat = _flat_ranges(ranges)
+    at, stays = words.bounds[doc] + first, np.asarray(flat.field("stays"), dtype=bool)
+
+    def covered(at: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        edges = np.zeros(len(words.starts) + 1, dtype=np.int64)
+        np.add.at(edges, at, 1)
+        np.add.at(edges, at + windows + min_words - 1, -1)
+        return np.cumsum(edges[:-1]) > 0
+
+    return covered(at, windows) & ~covered(at[stays], windows[stays])
 
 
 def _remover(min_words: int, result):
@@ -170,7 +204,7 @@ def _remover(min_words: int, result):
         out = []
         for part in text_slices(pa.RecordBatch.from_arrays([texts, ranges], names=["text", "ranges"])):
             words = split_words(part.column("text"))
-            gone = _covered(words, part.column("ranges"), min_words)
+            gone = _removed(words, part.column("ranges"), min_words)
             data, _, ends = joined_words(words, ~gone)
             n_gone = np.concatenate([[0], np.cumsum(gone)])[words.bounds]
             removed, offsets = np.diff(n_gone), np.concatenate([[0], ends + 1])[words.bounds - n_gone]
@@ -196,7 +230,7 @@ def _as_sha256(data: np.ndarray) -> str:
 
 
 def remove_repeats(docs: DataFrame, min_words: int = 35, digest: bool = False, key: str = "doc_id",
-                   text: str = "text", out: str = "repeats") -> DataFrame:
+                   text: str = "text", out: str = "repeats", keep_first: bool = False) -> DataFrame:
     """Remove every word that lies in a window of ``min_words`` words occurring elsewhere too.
 
     Adds the struct ``out`` with ``n_words``, ``n_removed`` and ``kept``: the
@@ -205,9 +239,15 @@ def remove_repeats(docs: DataFrame, min_words: int = 35, digest: bool = False, k
     windows are judged on the text as given. Null and empty texts have no
     words and keep none. Rows equal in key and text are occurrences of each
     other. Other columns pass through; ``out`` replaces one of that name.
+
+    With ``keep_first`` one occurrence of every repeated window stays whole,
+    the one with the smallest key, then position; null keys come last. Rows
+    equal in key and text then count as one document and keep the same words.
     """
     row = F.xxhash64(F.col(key), F.col(text))
-    ranges = find_repeats(docs.select(row.alias("_row"), F.col(text).alias("text")), min_words)
+    order = [F.col(key).alias("_order")] if keep_first else []
+    ranges = find_repeats(docs.select(row.alias("_row"), F.col(text).alias("text"), *order), min_words,
+                          keep_first=keep_first)
     packed = docs.select(row.alias("_row"), F.col(text).alias("text"),
                          F.struct(*[F.col(c) for c in docs.columns if c != text]).alias("_rest"))
     remove = F.arrow_udf(_remover(min_words, _as_sha256 if digest else _as_text),

@@ -20,7 +20,7 @@ def test_stages_in_order(spark, odd_docs, no_docs):
     copies = {4, 5, 6} & set(kept["near-duplicate removal"])
     assert copies == {4}
     shared = words(1, 40)
-    assert all(shared not in r.text for r in kept["repeated-passage removal"].values())
+    assert [k for k, r in kept["repeated-passage removal"].items() if shared in r.text] == [7]
     assert set(kept["source mixing"]) == set(kept["repeated-passage removal"]) == set(kept["sequence packing"])
     empty = no_docs.select(columns)
     for _, stage in corpus_pipeline.STAGES:
