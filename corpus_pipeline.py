@@ -6,7 +6,7 @@ one's ``docs``. All but the last return the columns of ``documents``. Each
 stage learns from and decides on everything its predecessor kept; ``folder``
 is where the tables lie and is not needed by these stages.
 
-Documents are told apart by ``doc_id``. Null and empty texts have no language
+Documents are told apart by ``doc_id`` and text. Null and empty texts have no language
 and leave in the first stage.
 """
 
@@ -34,11 +34,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each near-duplicate group, the one with the smallest number.
 
-    Of several rows with one ``doc_id`` one stays; rows without a number go.
+    Different texts with one ``doc_id`` are different documents. Those without
+    a number are judged like all others and give way to numbered ones.
     """
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=3)
-    first = groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    row = F.struct(F.col("doc_id").isNull().alias("unnumbered"), "doc_id", F.xxhash64("text").alias("text"))
+    rows = docs.withColumn("_row", row)
+    groups = simhash.near_duplicates(rows, shingle_words=3, max_bits=3, key="_row")
+    first = groups.filter(F.col("_row") == F.col("component_id")).select("_row")
+    return rows.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -25,3 +25,14 @@ def test_stages_in_order(spark, odd_docs, no_docs):
     empty = no_docs.select(columns)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, "").count() == 0
+
+
+def test_near_duplicates_leave_one_of_each_group_whatever_its_number(spark):
+    # Made-up texts: two that share a number, two without one, an exact copy of each kind and a row delivered twice.
+    a, b, c, d = (words(k, 200) for k in range(20, 24))
+    rows = [(1, a), (1, b), (None, c), (None, d), (None, a), (2, b), (None, d), (1, a)]
+    docs = spark.createDataFrame([(k, t, "en", "s", len(t)) for k, t in rows],
+                                 "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(1, a), (1, b), (0, c), (0, d)])
