@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensity.llm import language, mixing, packing, quality, rules, sharding, simhash, substring, topk, toxicity
+from propensity.llm import exact, language, mixing, packing, quality, rules, sharding, simhash, substring, topk, toxicity
 from propensity.sources.tables import table_path
 
 
@@ -30,6 +30,12 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return done.select("doc_id", "repeats.n_words", "repeats.n_removed", F.col("repeats.kept").alias("kept_sha256"))
 
 
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with equal texts but for ASCII case; the one with the largest number stays."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return exact.exact_duplicates(docs, keep="largest")
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of each document and its group of near-duplicates, at most 3 differing bits a step."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")

@@ -149,4 +149,5 @@ def identify(text: Column, model: LanguageModel) -> Column:
         which, share = (np.concatenate(x) if x else np.empty(0) for x in (langs, best))
         return pa.StructArray.from_arrays([names.take(pa.array(which.astype(np.int64))),
                                            pa.array(np.minimum(share.astype(np.float64), 1.0))], names=["lang", "share"])
-    return F.arrow_udf(run, "lang string, share double")(text)
+    # Not deterministic, so that Spark does not copy the function into both a filter and a projection.
+    return F.arrow_udf(run, "lang string, share double").asNondeterministic()(text)

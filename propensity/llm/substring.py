@@ -250,8 +250,9 @@ def remove_repeats(docs: DataFrame, min_words: int = 35, digest: bool = False, k
                           keep_first=keep_first)
     packed = docs.select(row.alias("_row"), F.col(text).alias("text"),
                          F.struct(*[F.col(c) for c in docs.columns if c != text]).alias("_rest"))
+    # Not deterministic, so that Spark does not copy the function into both a filter and a projection.
     remove = F.arrow_udf(_remover(min_words, _as_sha256 if digest else _as_text),
-                         "n_words bigint, n_removed bigint, kept string")
+                         "n_words bigint, n_removed bigint, kept string").asNondeterministic()
     done = packed.join(ranges, "_row", "left").withColumn("_out", remove("text", "ranges"))
     return done.select(*[(F.col("text") if c == text else F.col("_rest").getField(c)).alias(c)
                          for c in docs.columns if c != out], F.col("_out").alias(out))

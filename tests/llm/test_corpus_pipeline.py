@@ -36,3 +36,10 @@ def test_near_duplicates_leave_one_of_each_group_whatever_its_number(spark):
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(1, a), (1, b), (0, c), (0, d)])
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.keep_known_languages, corpus_pipeline.cut_repeated_passages])
+def test_each_text_passes_the_python_function_once(odd_docs, stage):
+    docs = odd_docs.select("doc_id", "text", "lang", "source", "n_chars")
+    plan = stage(docs.sparkSession, docs, "")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
