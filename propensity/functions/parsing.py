@@ -47,7 +47,7 @@ def number_ok(c: str | Column) -> Column:
 
 def integer_part(c: str | Column) -> Column:
     """Value of text already known to be a number: its signed integer part."""
-    head = F.regexp_extract(_as_column(c), INTEGER_PART_PATTERN, 1)
+    head = F.substring_index(F.trim(_as_column(c)), ".", 1)
     return F.when(head.isin("", "+", "-"), F.lit(0)).otherwise(head.cast("bigint")).cast("bigint")
 
 

@@ -137,28 +137,30 @@ def chi_square_stats(contingency: DataFrame, features: Sequence[str],
                      p_threshold: float = 0.5) -> DataFrame:
     """Pearson's chi-square test of each feature against the label.
 
-    Works on the small contingency table: expected counts come from row and
-    column totals (windows per feature), the statistic sums (O - E)^2 / E
+    Works on the contingency table, which should be stored: it is read for
+    the totals of each value and of each label, and again for the cells.
+    Expected counts come from these totals, the statistic sums (O - E)^2 / E
     over the observed cells plus E over the empty ones, and the tail
-    probability comes from ``chi2_p_value``, a built-in expression. A feature is selected when its
-    p-value is below ``p_threshold``.
+    probability comes from ``chi2_p_value``, a built-in expression. All sums
+    combine partially, so a feature of any number of values is no single
+    task's work. A feature is selected when its p-value is below
+    ``p_threshold``.
     """
     pos = F.create_map(*[x for i, f in enumerate(features) for x in (F.lit(f), F.lit(i + 1))])
-    by_feature = Window.partitionBy("feature")
-    cells = contingency.select(
-        "feature", "value", "label", F.col("records").cast("double").alias("o"),
-        F.sum("records").over(Window.partitionBy("feature", "value")).cast("double").alias("r"),
-        F.sum("records").over(Window.partitionBy("feature", "label")).cast("double").alias("c"),
-        F.sum("records").over(by_feature).cast("double").alias("n"),
-    ).withColumn("e", F.col("r") * F.col("c") / F.col("n"))
+    of_value = contingency.groupBy("feature", "value").agg(F.sum("records").alias("r"))
+    of_label = contingency.groupBy("feature", "label").agg(F.sum("records").alias("c"))
+    totals = (of_value.groupBy("feature").agg(F.count("value").alias("values"), F.sum("r").cast("double").alias("n"))
+              .join(of_label.groupBy("feature").agg(F.count("label").alias("labels")), "feature"))
+    cells = (contingency.alias("cell")
+             .join(of_value.alias("v"), F.expr("cell.feature = v.feature and cell.value <=> v.value"))
+             .join(of_label.alias("l"), F.expr("cell.feature = l.feature and cell.label <=> l.label"))
+             .join(totals.alias("t"), F.expr("cell.feature = t.feature"))
+             .select("cell.feature", F.col("records").cast("double").alias("o"), "values", "labels", "n",
+                     (F.col("r").cast("double") * F.col("c").cast("double") / F.col("n")).alias("e")))
     # Sum of E over all cells is n; the empty cells hold n minus the observed cells' E.
-    stats = cells.groupBy("feature").agg(
+    stats = cells.groupBy("feature", "values", "labels", "n").agg(
         F.sum((F.col("o") - F.col("e")) * (F.col("o") - F.col("e")) / F.col("e")).alias("observed"),
-        F.sum("e").alias("e_observed"),
-        F.first("n").alias("n"),
-        F.count_distinct("value").alias("values"),
-        F.count_distinct("label").alias("labels"),
-    )
+        F.sum("e").alias("e_observed"))
     stat = F.greatest(F.col("observed") + (F.col("n") - F.col("e_observed")), F.lit(0.0))
     dof = ((F.col("values") - 1) * (F.col("labels") - 1)).cast("bigint")
     stats = stats.select(
@@ -231,10 +233,10 @@ def index_rows(values: DataFrame, max_categories: int) -> DataFrame:
     Zero, when present, takes index 0 and the other values follow in
     ascending order.
     """
-    per_slot = Window.partitionBy("slot")
-    counted = values.withColumn("_k", F.count(F.lit(1)).over(per_slot))
+    few = values.groupBy("slot").agg(F.count(F.lit(1)).alias("_k")).filter(F.col("_k") <= max_categories)
+    # Only slots with a few values are left to put in order.
     order = Window.partitionBy("slot").orderBy((F.col("value") != 0).cast("int"), F.col("value"))
-    return (counted.filter(F.col("_k") <= max_categories)
+    return (values.join(few, "slot")
             .select(F.col("slot").cast("bigint"), "feature", F.col("value").cast("double"),
                     (F.dense_rank().over(order) - 1).cast("bigint").alias("index")))
 

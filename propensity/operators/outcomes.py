@@ -53,19 +53,25 @@ def observed_performance(predictions: DataFrame, labelled: DataFrame) -> DataFra
 def load_time_at_share(rows: DataFrame, share: float) -> datetime | None:
     """The earliest load time by which at least ``share`` of the rows were loaded.
 
-    Rows are counted per day first; only the load times of the day in
-    question are then put in order.
+    Rows are counted per day, then per hour and per minute of the part in
+    question; only the load times of one minute are put in order.
     """
-    day = F.to_date(LOADED_AT)
-    days = sorted(tuple(r) for r in rows.groupBy(day).count().collect())
-    needed, before = share * sum(n for _, n in days), 0
-    for date, n in days:
-        if before + n >= needed:
-            running = F.sum("count").over(Window.orderBy(LOADED_AT)) + before
-            return (rows.filter(day == F.lit(date)).groupBy(LOADED_AT).count().withColumn("_loaded", running)
-                    .filter(F.col("_loaded") >= needed).agg(F.min(LOADED_AT)).first()[0])
-        before += n
-    return None
+    needed, before = None, 0
+    for seconds in (86_400, 3_600, 60):
+        part = F.floor(F.unix_seconds(LOADED_AT) / seconds)
+        counts = sorted(tuple(r) for r in rows.groupBy(part).count().collect())
+        if needed is None:
+            needed = share * sum(n for _, n in counts)
+        for start, n in counts:
+            if before + n >= needed:
+                rows = rows.filter(part == start)
+                break
+            before += n
+        else:
+            return None
+    running = F.sum("count").over(Window.orderBy(LOADED_AT)) + before
+    return (rows.groupBy(LOADED_AT).count().withColumn("_loaded", running)
+            .filter(F.col("_loaded") >= needed).agg(F.min(LOADED_AT)).first()[0])
 
 
 def repaired_field(name: str) -> Column:
@@ -88,7 +94,8 @@ def repair_invalid_records(raw: DataFrame) -> DataFrame:
     cannot be repaired are left out, as are those that need no repair.
     """
     faulty = F.filter(F.array(*[F.when(~field_ok(f), F.lit(f)) for f in ENCODED_COLUMNS]), lambda f: f.isNotNull())
-    fixed = raw.withColumn("repaired_columns", faulty).filter(F.size("repaired_columns") > 0).select(
+    # The generator keeps the checks from being copied into every repaired field.
+    fixed = raw.select("*", F.explode(F.array(faulty)).alias("repaired_columns")).filter(F.size("repaired_columns") > 0).select(
         KEY, *[F.when(F.array_contains("repaired_columns", f), repaired_field(f)).otherwise(encode_valid_field(f)).alias(f)
                for f in ENCODED_COLUMNS], SOURCE_FILE, LOADED_AT, "repaired_columns")
     return fixed.dropna(subset=list(ENCODED_COLUMNS))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from propensity.operators import approx, encode, evaluation, features as feat, forest
 from propensity.operators import outcomes, pca, profile, records, sampling, targeting
 from propensity.plans import runs, scoring, training
-from propensity.plans.session import cached_training, new_work_dir
+from propensity.plans.session import cached_training, new_work_dir, spread, stored
 from propensity.sources import csv_drops as csvsrc
 from propensity.sources import predictions as predsink
 from propensity.sources.tables import csv_drop_lines, labelled_records, scoring_records, table_path, table_version
@@ -38,16 +38,20 @@ def _version(spark: SparkSession, data_dir: str) -> tuple:
 
 
 def _prepared_training(spark: SparkSession, data_dir: str, spec: ModelSpec = DEFAULT_SPEC):
-    """Fitted preparation of the labelled records, kept until the table's files change."""
-    return cached_training(spark, ("prepared", data_dir, spec), _version(spark, data_dir),
-                           lambda: training.prepare_training(_encoded(spark, data_dir, positions=True), spec))
+    """Fitted preparation of the labelled records, kept until the table's files change.
+
+    The raw text is read once, into typed rows that every fit and report goes back to.
+    """
+    def build():
+        raw = spread(labelled_records(spark, data_dir, positions=True))
+        return training.prepare_training(stored(encode.encode_records(raw), "encoded"), spec)
+    return cached_training(spark, ("prepared", data_dir, spec), _version(spark, data_dir), build)
 
 
 def _trained(spark: SparkSession, data_dir: str, spec: ModelSpec = DEFAULT_SPEC) -> training.TrainedModel:
     return cached_training(
         spark, ("trained", data_dir, spec), _version(spark, data_dir),
-        lambda: training.train_model(_encoded(spark, data_dir, positions=True), spec,
-                                     prepared=_prepared_training(spark, data_dir, spec)),
+        lambda: training.train_prepared(_prepared_training(spark, data_dir, spec), spec),
         release=training.release)
 
 
@@ -228,11 +232,7 @@ def bucket_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _contingency(spark: SparkSession, data_dir: str, spec: ModelSpec = DEFAULT_SPEC) -> DataFrame:
-    """The contingency table on its own: one pass fits the premium range, one aggregation counts.
-
-    Nothing is cached and nothing else is fitted, so the report costs two
-    scans however large the records are.
-    """
+    """The contingency table on its own: one pass fits the premium range, one aggregation counts."""
     enc = _encoded(spark, data_dir)
     premium = feat.fit_premium_range(enc, spec.premium_column)
     return feat.feature_label_contingency(feat.prepare_features(enc, premium, spec), spec.features)
@@ -245,7 +245,7 @@ def feature_label_contingency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chi_square_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chi-square test of each prepared feature against the response, and the selection."""
-    return feat.chi_square_stats(_contingency(spark, data_dir), DEFAULT_SPEC.features,
+    return feat.chi_square_stats(stored(_contingency(spark, data_dir), "contingency"), DEFAULT_SPEC.features,
                                  DEFAULT_SPEC.selection_p_value)
 
 

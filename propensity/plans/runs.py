@@ -35,6 +35,7 @@ from propensity.operators.evaluation import COUNTS
 from propensity.operators.records import current_records
 from propensity.operators.targeting import rank_by_probability
 from propensity.plans import scoring, training
+from propensity.plans.session import spread, stored
 from propensity.plans.training import FittedState
 from propensity.sources import csv_drops as csvsrc
 from propensity.sources import predictions as predsink
@@ -79,7 +80,7 @@ def train_from_records(raw: DataFrame, out: str, spec: ModelSpec = DEFAULT_SPEC)
     """
     spark = raw.sparkSession
     encoded_path = os.path.join(out, "encoded")
-    encode.by_status(raw).write.partitionBy("status").parquet(encoded_path)
+    encode.by_status(spread(raw)).write.partitionBy("status").parquet(encoded_path)
     records = encode.read_valid(spark, encoded_path)
     # One profile pass also yields the premium range, the class counts and
     # the means that seed the covariance pass.
@@ -170,7 +171,7 @@ def retrain_with_outcomes_job(spark: SparkSession, records_path: str, requests_p
     records = read_records(spark, records_path, labelled=True, positions=True)
     requests = read_records(spark, requests_path, labelled=False)
     observed = spark.read.parquet(outcomes_path)
-    newest = outcomes.label_scored_requests(requests, observed)
+    newest = stored(outcomes.label_scored_requests(requests, observed), "labelled-requests")
     until = outcomes.load_time_at_share(newest, known_share)
     if until is None:
         raise ValueError("no scored request has an observed outcome yet")
@@ -208,7 +209,7 @@ def load_csv_drops_job(spark: SparkSession, lines_path: str, out: str, files: bo
     The input is a table of lines or, with ``files``, the CSV files themselves.
     """
     lines = csvsrc.csv_file_lines(spark, lines_path) if files else read_csv_lines(spark, lines_path)
-    csvsrc.write_csv_drops(lines, out)
+    csvsrc.write_csv_drops(spread(lines), out)
     return csvsrc.read_loaded(spark, out)
 
 

@@ -45,6 +45,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Share the rows of a table stored in few row groups among all cores; others stay as they are.
+
+    For jobs that go over a table many times or do much work on each row.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def cached_training(spark: SparkSession, key: tuple, version: tuple, build, release=lambda value: None):
     """Return what ``build`` made for ``key`` in this Spark application, made anew when ``version`` changes.
 

@@ -171,10 +171,13 @@ def evaluate_models(check: DataFrame, models: dict[str, RandomForestClassificati
     return evaluation.evaluation_row_with_model(counts)
 
 
-def train_model(encoded: DataFrame, spec: ModelSpec = DEFAULT_SPEC,
-                prepared: PreparedTraining | None = None, counts: dict | None = None) -> TrainedModel:
-    """Prepare, fit the first forest, tune and refit, and evaluate both on the check rows."""
-    prep = prepared or prepare_training(encoded, spec, counts)
+def train_model(encoded: DataFrame, spec: ModelSpec = DEFAULT_SPEC, counts: dict | None = None) -> TrainedModel:
+    """Prepare valid records and train on them."""
+    return train_prepared(prepare_training(encoded, spec, counts), spec)
+
+
+def train_prepared(prep: PreparedTraining, spec: ModelSpec = DEFAULT_SPEC) -> TrainedModel:
+    """Fit the first forest, tune and refit, and evaluate both on the check rows."""
     # Only what the fits and the hold-out reports read is cached: the long
     # text keys are replaced by the tuning draw they determine.
     all_rows = (model_input(prep.rows, prep.state)

@@ -41,19 +41,28 @@ def field_count(text: Column) -> Column:
 
 
 def _headers(lines: DataFrame) -> DataFrame:
+    header = clean_line(F.col("line"), F.col("line_no"))
     return (lines.filter(F.col("line_no") == 1)
-            .select("file_name", clean_line(F.col("line"), F.col("line_no")).alias("header")))
-
-
-def with_headers(lines: DataFrame) -> DataFrame:
-    """Lines with ``text`` (cleaned) and their file's ``header``."""
-    return (lines.withColumn("text", clean_line(F.col("line"), F.col("line_no")))
-            .join(_headers(lines), "file_name", "left"))
+            .select("file_name", header.alias("header"), field_count(header).alias("header_fields")))
 
 
 def header_width(lines: DataFrame) -> int:
     """Fields of the widest header, from the files' first lines alone."""
-    return _headers(lines).agg(F.max(field_count(F.col("header")))).first()[0] or 1
+    return _headers(lines).agg(F.max("header_fields")).first()[0] or 1
+
+
+def with_headers(lines: DataFrame, width: int | None = None) -> DataFrame:
+    """Lines with ``text`` (cleaned), their file's ``header`` and its number of fields.
+
+    Given the most fields that any header has, ``header_names`` holds the
+    names, read under the same quoting as all lines, once per file.
+    """
+    headers = _headers(lines)
+    if width is not None:
+        names = F.explode(F.array(_parsed_fields(F.col("header"), width))).alias("_h")
+        headers = headers.select("*", names).withColumn("header_names", _as_array("_h", width)).drop("_h")
+    return (lines.withColumn("text", clean_line(F.col("line"), F.col("line_no")))
+            .join(headers, "file_name", "left"))
 
 
 def drop_header_rows(lines: DataFrame) -> DataFrame:
@@ -68,9 +77,8 @@ def _parsed_fields(text: Column, width: int) -> Column:
     return F.from_csv(text, schema, CSV_OPTIONS)
 
 
-def _field_names(header: Column) -> Column:
-    """Names in a header line, without the quotes around them."""
-    return F.transform(F.split(header, ","), lambda name: F.regexp_replace(name, '^"|"$', ""))
+def _as_array(fields: str, width: int) -> Column:
+    return F.expr("array(" + ", ".join(f"{fields}.f{i}" for i in range(width)) + ")")
 
 
 def named_fields(joined: DataFrame, width: int, names: Sequence[str] = CSV_LABELLED_COLUMNS) -> DataFrame:
@@ -86,11 +94,10 @@ def named_fields(joined: DataFrame, width: int, names: Sequence[str] = CSV_LABEL
     parsed = F.struct(field_count(F.col("text")).alias("n"), _parsed_fields(F.col("text"), width).alias("f"))
     staged = (joined.select("*", F.explode(F.array(parsed)).alias("_p"))
               .withColumn("_nfields", F.col("_p.n"))
-              .withColumn("_fa", F.expr("array(" + ", ".join(f"_p.f.f{i}" for i in range(width)) + ")"))
-              .withColumn("_hn", _field_names(F.col("header"))))
+              .withColumn("_fa", _as_array("_p.f", width)))
     exprs = []
     for name in names:
-        pos = f"CAST(array_position(_hn, '{name}') AS INT)"
+        pos = f"CAST(array_position(header_names, '{name}') AS INT)"
         exprs.append(f"'{name}', CASE WHEN {pos} > 0 THEN coalesce(try_element_at(_fa, {pos}), "
                      f"CASE WHEN _nfields >= {pos} THEN '' END) END")
     # A second generator keeps the field lookups from being inlined into
@@ -99,27 +106,29 @@ def named_fields(joined: DataFrame, width: int, names: Sequence[str] = CSV_LABEL
     return staged.select("*", named).select("*", *[F.col(f"_named.{n}").alias(n) for n in names])
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
-    """Lines that hold records: not a header copy and not blank, with ``header`` and ``text``."""
-    joined = with_headers(lines)
+def data_lines(lines: DataFrame, width: int) -> DataFrame:
+    """Lines that hold records: not a header copy and not blank, with ``text`` and their header's names."""
+    joined = with_headers(lines, width)
     return joined.filter(~F.col("text").eqNullSafe(F.col("header")) & (F.col("text") != ""))
 
 
 def csv_scan(lines: DataFrame) -> DataFrame:
     """One row of named text fields per data line: file_name, line_no, id ... Response."""
-    return named_fields(data_lines(lines), header_width(lines)).select("file_name", "line_no", *CSV_LABELLED_COLUMNS)
+    width = header_width(lines)
+    return named_fields(data_lines(lines, width), width).select("file_name", "line_no", *CSV_LABELLED_COLUMNS)
 
 
 def file_format_audit(lines: DataFrame) -> DataFrame:
     """Per file: label column present, line counts by shape, carriage returns, byte-order mark."""
-    joined = with_headers(lines)
-    n_header = F.size(F.split(F.col("header"), ","))
+    joined = with_headers(lines, header_width(lines))
+    n_header = F.col("header_fields")
+    last_name = F.element_at("header_names", n_header.cast("int"))
     is_header = F.col("text").eqNullSafe(F.col("header"))
     is_blank = (F.col("text") == "") & ~is_header
     other = ~is_header & ~is_blank
     nf = field_count(F.col("text"))
     return joined.groupBy("file_name").agg(
-        F.max(F.when(F.col("line_no") == 1, F.element_at(F.split(F.col("header"), ","), -1) == LABEL_SOURCE))
+        F.max(F.when(F.col("line_no") == 1, last_name == LABEL_SOURCE))
         .alias("labelled"),
         F.count(F.lit(1)).cast("bigint").alias("lines"),
         F.count_if(is_header).cast("bigint").alias("header_lines"),
@@ -140,9 +149,10 @@ def classify_csv_records(lines: DataFrame) -> DataFrame:
     ten attributes and, in labelled files, Response are readable. In
     unlabelled files Response is null.
     """
-    named = named_fields(data_lines(lines), header_width(lines))
-    labelled = F.array_contains("_hn", LABEL_SOURCE)
-    n_header = F.size(F.split(F.col("header"), ","))
+    width = header_width(lines)
+    named = named_fields(data_lines(lines, width), width)
+    labelled = F.coalesce(F.array_contains("header_names", LABEL_SOURCE), F.lit(False))
+    n_header = F.col("header_fields")
     fields = (KEY,) + ATTRIBUTES
     bad = F.concat_ws(",", *[F.when(~field_ok(f), F.lit(f)) for f in fields],
                       F.when(labelled & ~field_ok(LABEL_SOURCE), F.lit(LABEL_SOURCE)))

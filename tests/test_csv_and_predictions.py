@@ -54,6 +54,20 @@ def test_csv_scan_handles_bom_cr_quotes_and_short_lines(spark):
     assert rejected[("drops/2025-01-01/train_a.csv", 5)].startswith("field count")
 
 
+def test_headers_are_read_under_csv_quoting(spark):
+    quoted = '"note, free",' + ",".join(f'"{c}"' for c in HEADER.split(","))
+    lines = _lines(spark, {
+        "a": [quoted, '"x, ""y""",7,Male,44,1,28,0,> 2 Years,Yes,2630,26,217,1', quoted],
+        "b": ['"' + SCORE_HEADER.replace(",", '","') + '"', "8,Female,50,1,8,0,1-2 Year,Yes,2630,152,80"]})
+    scanned = {r["file_name"]: r for r in csvsrc.csv_scan(lines).collect()}
+    assert (scanned["a"]["id"], scanned["a"]["Gender"], scanned["a"]["Response"]) == ("7", "Male", "1")
+    assert (scanned["b"]["id"], scanned["b"]["Response"]) == ("8", None)
+    audit = {r["file_name"]: (r["labelled"], r["header_lines"], r["short_lines"], r["long_lines"])
+             for r in csvsrc.file_format_audit(lines).collect()}
+    assert audit == {"a": (True, 2, 0, 0), "b": (False, 1, 0, 0)}
+    assert {(r["file_name"], r["id"], r["Response"]) for r in csvsrc.load_csv_drops(lines).collect()} == {("a", 7, 1), ("b", 8, None)}
+
+
 def test_write_predictions_round_trip(spark, scratch_dir):
     df = spark.createDataFrame([(1, 0.0), (2, 1.0)], "id bigint, Response double").coalesce(1)
     for sep in ("\n", "\r"):
