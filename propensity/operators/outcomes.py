@@ -50,6 +50,29 @@ def observed_performance(predictions: DataFrame, labelled: DataFrame) -> DataFra
     return counts.select("scored", "observed", "tp", "fn", "fp", "tn", *metric_columns())
 
 
+def outcome_delay_curve(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """How many days outcomes take, with requests still waiting counted as long as they were watched.
+
+    A request's time runs to its first readable outcome or, without one, to
+    the latest load time of either table (Kaplan-Meier estimate). One row
+    per day on which a first outcome arrived: requests still ``waiting`` at
+    its start, those that ``arrived`` and the share arrived by then.
+    """
+    asked = requests.select(KEY, F.col(LOADED_AT).alias("requested_at")).distinct()
+    first = (outcomes.filter(parse_integer(LABEL_SOURCE).isin(0, 1) & (F.col(LOADED_AT) >= F.col("requested_at")))
+             .groupBy(KEY, "requested_at").agg(F.min(LOADED_AT).alias("_first")))
+    ends = [t.agg(F.max(LOADED_AT)).first()[0] for t in (requests, outcomes)]
+    watched = F.coalesce("_first", F.lit(max((t for t in ends if t is not None), default=None)).cast("timestamp"))
+    day = F.floor((F.unix_micros(watched) - F.unix_micros("requested_at")) / 86_400_000_000)
+    days = (asked.join(first, [KEY, "requested_at"], "left").groupBy(day.cast("bigint").alias("day"))
+            .agg(F.count(F.lit(1)).alias("_ended"), F.count("_first").alias("arrived")))
+    # From here on there is one row a day.
+    later, until = Window.orderBy(F.desc("day")), Window.orderBy("day")
+    waiting = days.withColumn("waiting", F.sum("_ended").over(later)).filter("arrived > 0")
+    return waiting.select("day", "waiting", "arrived",
+                          (1 - F.product(1 - F.col("arrived") / F.col("waiting")).over(until)).alias("arrived_share"))
+
+
 def load_time_at_share(rows: DataFrame, share: float) -> datetime | None:
     """The earliest load time by which at least ``share`` of the rows were loaded.
 

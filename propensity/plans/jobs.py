@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensity.operators import approx, encode, evaluation, features as feat, forest
+from propensity.operators import approx, encode, evaluation, features as feat, forest, history
 from propensity.operators import outcomes, pca, profile, records, sampling, targeting
 from propensity.plans import runs, scoring, training
 from propensity.plans.session import cached_training, new_work_dir, spread, stored
@@ -496,6 +496,26 @@ def label_scored_requests(spark: SparkSession, data_dir: str) -> DataFrame:
                                           spark.read.parquet(table_path(data_dir, "request_outcomes")))
 
 
+def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema("id bigint, requested_at timestamp, Response string, loaded_at timestamp").parquet(
+        table_path(data_dir, "request_outcomes"))
+
+
+def outcome_delay_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long outcomes take to arrive, with requests still waiting allowed for."""
+    return outcomes.outcome_delay_curve(scoring_records(spark, data_dir), _outcomes(spark, data_dir))
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each customer's record with the period in which it was valid."""
+    return history.customer_history(labelled_records(spark, data_dir))
+
+
+def requests_with_known_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scoring request with the customer record that was valid at that moment."""
+    return history.requests_with_known_record(scoring_records(spark, data_dir), customer_history(spark, data_dir))
+
+
 def live_model_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tuned forest's predictions measured on the responses observed later."""
     return outcomes.observed_performance(predict(spark, data_dir), label_scored_requests(spark, data_dir))
