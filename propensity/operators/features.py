@@ -212,6 +212,45 @@ def assemble_vector(prepared: DataFrame, selected: Sequence[str],
     return prepared.select(*[F.col(c) for c in keep], assemble_expr(selected).alias("features"))
 
 
+# --------------------------------------------------------------------------
+# The fitted state from counts alone
+
+
+def unscaled_contingency(encoded: DataFrame, spec: ModelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Records per (feature, value, label) with premiums as they are; such counts can be added up over batches."""
+    as_is = encoded.withColumn("_premium", F.col(spec.premium_column))
+    prepared = prepare_features(as_is, PremiumRange(None, None), spec, passthrough=("_premium",))
+    return feature_label_contingency(
+        prepared.withColumn(spec.premium_column, F.col("_premium")).drop("_premium"), spec.features)
+
+
+def fitted_state(counts: DataFrame, spec: ModelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Everything fitted on the training records, derived from their stored ``unscaled_contingency``.
+
+    One row per prepared feature: position, chi-square statistic, dof,
+    whether it is selected and, for selected features of few values, its
+    ``categories`` in index order; the record count, premium range and share
+    of responders are the same on all rows.
+    """
+    premium = F.col("feature") == spec.premium_column
+    row = counts.filter(premium).agg(
+        F.min("value").alias("low"), F.max("value").alias("high"), F.sum("records").alias("n"),
+        F.coalesce(F.sum(F.when(F.col("label") == 1, F.col("records"))), F.lit(0)).alias("positive")).first()
+    scaled = scale_expr(F.col("value"), PremiumRange(row["low"], row["high"]), spec.premium_range)
+    contingency = (counts.withColumn("value", F.when(premium, scaled).otherwise(F.col("value")))
+                   .groupBy("feature", "value", "label").agg(F.sum("records").cast("bigint").alias("records")))
+    stats = chi_square_stats(contingency, spec.features, spec.selection_p_value)
+    indexed = categorical_slot_map_from_contingency(contingency, spec.features, spec.max_categories)
+    # A few values per feature are left.
+    categories = indexed.groupBy("feature").agg(F.array_sort(F.collect_list(F.struct("index", "value"))).alias("_v"))
+    share = row["positive"] / row["n"] if row["n"] else None
+    return stats.join(categories, "feature", "left").select(
+        "feature", "position", "statistic", "dof", "selected",
+        F.when(F.col("selected"), F.transform("_v", lambda v: v["value"].cast("bigint"))).alias("categories"),
+        F.lit(row["n"]).cast("bigint").alias("records"), F.lit(row["low"]).cast("bigint").alias("premium_min"),
+        F.lit(row["high"]).cast("bigint").alias("premium_max"), F.lit(share).cast("double").alias("positive_share"))
+
+
 # --------------------------------------------------------------------------
 # Categorical recoding
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,6 +37,36 @@ def label_scored_requests(requests: DataFrame, outcomes: DataFrame) -> DataFrame
             .select(KEY, *ATTRIBUTES, LABEL_SOURCE, SOURCE_FILE, LOADED_AT))
 
 
+def request_or_outcome(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Requests and readable outcomes as rows of one table, for ``match_outcomes``.
+
+    An outcome has the load time of its request and no ``source_file``;
+    ``observed_at`` is when it was loaded itself.
+    """
+    label = parse_integer(LABEL_SOURCE)
+    nothing = F.lit(None).cast("string")
+    seen = outcomes.filter(label.isin(0, 1)).select(
+        KEY, *[nothing.alias(c) for c in ATTRIBUTES], label.cast("string").alias(LABEL_SOURCE),
+        nothing.alias(SOURCE_FILE), F.col("requested_at").alias(LOADED_AT), F.col(LOADED_AT).alias("observed_at"))
+    return requests.select(KEY, *ATTRIBUTES, nothing.alias(LABEL_SOURCE), SOURCE_FILE, LOADED_AT,
+                           F.lit(None).cast("timestamp").alias("observed_at")).unionByName(seen)
+
+
+def match_outcomes(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Give each distinct request the outcome observed last; outcomes stay on their own while they have no request.
+
+    ``by`` names further grouping columns that depend only on the id.
+    """
+    outcome = F.when(F.col("observed_at").isNotNull(), F.struct("observed_at", LABEL_SOURCE))
+    distinct = rows.groupBy(*by, KEY, LOADED_AT, SOURCE_FILE).agg(
+        F.max(outcome).alias("_outcome"), F.first(F.struct(*ATTRIBUTES)).alias("_request"))
+    same = Window.partitionBy(*by, KEY, LOADED_AT)
+    requested = F.max(F.col(SOURCE_FILE).isNotNull()).over(same)
+    return (distinct.withColumn("_latest", F.max("_outcome").over(same)).withColumn("_requested", requested)
+            .filter(F.col(SOURCE_FILE).isNotNull() | ~F.col("_requested"))
+            .select(*by, KEY, "_request.*", f"_latest.{LABEL_SOURCE}", SOURCE_FILE, LOADED_AT, "_latest.observed_at"))
+
+
 def observed_performance(predictions: DataFrame, labelled: DataFrame) -> DataFrame:
     """One row: how predictions fared against the responses observed since.
 

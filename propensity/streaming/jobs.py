@@ -14,9 +14,13 @@ attempt at batch ``N`` into a new folder and nothing is ever overwritten.
 * ``run_daily_rate`` - response rate per batch date; late files update
   their own date (no watermark drops them: the state is one row per date).
 * ``run_scoring`` - predictions of a fixed trained model.
-* ``run_current_records`` - upserts each batch into a current table of
-  hash buckets of the id, rewriting only the buckets a batch touches
-  (latest row per customer).
+* ``run_fitted_state`` - the counts behind the fitted training state.
+* ``run_current_records`` - the latest record per customer.
+* ``run_labelled_requests`` - requests with the outcome observed last, for
+  requests and outcomes that arrive in any order.
+
+The last two merge each batch into a table of hash buckets of the id,
+rewriting only the buckets a batch touches.
 """
 
 from __future__ import annotations
@@ -28,11 +32,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructField, StructType, TimestampType
 
-from propensity.operators import encode, records
+from propensity.operators import encode, features as feat, outcomes, records
 from propensity.operators.profile import _stat_aggregates, _stat_rows
 from propensity.sources.tables import record_schema
-from propensity.spec import ENCODED_COLUMNS, KEY, LABEL_SOURCE, SOURCE_FILE
+from propensity.spec import ENCODED_COLUMNS, KEY, LABEL_SOURCE, LOADED_AT, SOURCE_FILE
 
 DATE_PATTERN = r"(?:^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})(?=/|\z)"
 
@@ -191,7 +196,35 @@ def read_scored(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame
 
 
 # --------------------------------------------------------------------------
-# Current record per customer (upsert)
+# Fitted training state
+
+
+def run_fitted_state(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
+                     available_now: bool = True, processing_time: str | None = None,
+                     max_files_per_trigger: int | None = None, wait: bool = True) -> StreamingQuery:
+    """Count valid records per feature value and label, from which ``read_fitted_state`` derives the fitted state.
+
+    Premiums are counted unscaled, so a new lowest or highest one changes how
+    all earlier ones are scaled without reading them again.
+    """
+    stream = encode.encode_records(record_stream(spark, source_dir, True, max_files_per_trigger))
+    target = os.path.join(out_dir, "counts")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.write.parquet(_attempt_path(target, batch_id))
+
+    return _run(_start(feat.unscaled_contingency(stream), handle, checkpoint, available_now, processing_time,
+                       "fitted-state", "complete"), wait)
+
+
+def read_fitted_state(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """Per prepared feature its test statistic, selection and categories, with record count, premium range and share."""
+    counts = read_latest_batch(spark, os.path.join(out_dir, "counts"))
+    return None if counts is None else feat.fitted_state(counts)
+
+
+# --------------------------------------------------------------------------
+# Tables that later rows correct
 
 
 def bucket_of(key: F.Column, buckets: int) -> F.Column:
@@ -243,11 +276,43 @@ def _write_manifest(spark: SparkSession, root: str, batch_id: int, versions: dic
         raise RuntimeError(f"cannot finish batch {batch_id} of {root}")
 
 
-def run_current_records(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                        available_now: bool = True, processing_time: str | None = None,
-                        max_files_per_trigger: int | None = None, wait: bool = True,
-                        buckets: int | None = None) -> StreamingQuery:
-    """Merge each micro-batch into the current table, keeping the latest row per id.
+def _claim(spark: SparkSession, root: str, checkpoint: str) -> None:
+    """Bind a new table to a checkpoint folder; refuse one whose progress belongs to another table."""
+    def read(path: str) -> str | None:
+        jvm, file, fs = _fs(spark, path)
+        if not fs.exists(file):
+            return None
+        stream = fs.open(file)
+        try:
+            return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def write(path: str, name: str) -> None:
+        _, file, fs = _fs(spark, path)
+        out = fs.create(file, False)
+        try:
+            out.write(bytearray(name.encode()))
+        finally:
+            out.close()
+
+    mine, theirs = os.path.join(root, "table-name"), os.path.join(checkpoint, "table-name")
+    name, claimed = read(mine), read(theirs)
+    _, progress, fs = _fs(spark, os.path.join(checkpoint, "offsets"))
+    if name != claimed and not (name is None and not fs.exists(progress)):
+        raise ValueError(f"{root} was not built with the progress kept in {checkpoint}")
+    if claimed is None:
+        if fs.exists(progress):
+            raise ValueError(f"the progress in {checkpoint} belongs to another job")
+        claimed = uuid.uuid4().hex
+        write(theirs, claimed)
+    if name is None:
+        write(mine, claimed)
+
+
+def _run_merged(stream: DataFrame, base: str, checkpoint: str, reduce, buckets: int | None, name: str,
+                available_now: bool, processing_time: str | None, wait: bool) -> StreamingQuery:
+    """Merge each micro-batch into the table at ``base``, whose rows have the columns of ``stream``.
 
     The table is split into hash buckets of the id. Their number is fixed
     when the table is created (``buckets``, else the session's shuffle
@@ -257,23 +322,21 @@ def run_current_records(spark: SparkSession, source_dir: str, out_dir: str, chec
     naming the newest version of every bucket. Merging reads the manifest of
     the batch before, so its cost does not grow with the stream's age.
 
-    The batch is read once and reduced to one row per id, combined on the
-    map side, so an id delivered very often costs one row per task; the
-    reduced rows are then merged by bucket. The row with the greatest
-    (loaded_at, source_file) stays, whatever the order, so replays and
-    restarts give the same table. A table belongs to one checkpoint folder.
+    ``reduce(rows, by)`` boils rows down to those worth keeping, grouped by
+    ``by`` too. It is applied to the batch first, so an id delivered very
+    often costs one row per task, and then to each touched bucket. A table
+    belongs to one checkpoint folder; another one is an error.
     """
-    stream = record_stream(spark, source_dir, True, max_files_per_trigger)
-    base = os.path.join(out_dir, "current")
+    spark, schema = stream.sparkSession, stream.schema
+    _claim(spark, base, checkpoint)
     buckets = _table_buckets(spark, base) or buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     root = os.path.join(base, f"buckets={buckets}")
-    schema = record_schema(True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if _read_manifest(spark, root, batch_id) is not None:
             return  # finished before a restart
         versions = (_read_manifest(spark, root, batch_id - 1) or {}) if batch_id else {}
-        latest = records.current_records(batch).withColumn("bucket", bucket_of(F.col(KEY), buckets)).persist()
+        latest = reduce(batch, ()).withColumn("bucket", bucket_of(F.col(KEY), buckets)).persist()
         try:
             # At most ``buckets`` numbers reach the Spark driver.
             touched = {r[0] for r in latest.select("bucket").distinct().collect()}
@@ -283,22 +346,69 @@ def run_current_records(spark: SparkSession, source_dir: str, out_dir: str, chec
                 old = spark.read.schema(schema).parquet(*previous)
                 merged = merged.unionByName(old.withColumn("bucket", bucket_of(F.col(KEY), buckets)))
             attempt = _attempt_path(root, batch_id)
-            (records.current_records(merged.repartition("bucket"), by=("bucket",))
-             .write.partitionBy("bucket").parquet(attempt))
+            reduce(merged.repartition("bucket"), ("bucket",)).write.partitionBy("bucket").parquet(attempt)
         finally:
             latest.unpersist()
         _write_manifest(spark, root, batch_id, versions | {b: f"{attempt}/bucket={b}" for b in touched})
 
-    return _run(_start(stream, handle, checkpoint, available_now, processing_time, "current"), wait)
+    return _run(_start(stream, handle, checkpoint, available_now, processing_time, name), wait)
 
 
-def read_current(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """The current table: the newest version of every bucket."""
-    base = os.path.join(out_dir, "current")
+def _read_merged(spark: SparkSession, base: str, schema: StructType) -> DataFrame | None:
+    """The newest version of every bucket of such a table."""
     buckets = _table_buckets(spark, base)
     if buckets is None:
         return None
     paths = list((_read_manifest(spark, os.path.join(base, f"buckets={buckets}")) or {}).values())
-    if not paths:
-        return None
-    return spark.read.schema(record_schema(True)).parquet(*paths)
+    return spark.read.schema(schema).parquet(*paths) if paths else None
+
+
+# --------------------------------------------------------------------------
+# Current record per customer
+
+
+def run_current_records(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
+                        available_now: bool = True, processing_time: str | None = None,
+                        max_files_per_trigger: int | None = None, wait: bool = True,
+                        buckets: int | None = None) -> StreamingQuery:
+    """Keep the latest row per id: the one with the greatest (loaded_at, source_file), whatever the order."""
+    return _run_merged(record_stream(spark, source_dir, True, max_files_per_trigger), os.path.join(out_dir, "current"),
+                       checkpoint, lambda rows, by: records.current_records(rows, by=by), buckets, "current",
+                       available_now, processing_time, wait)
+
+
+def read_current(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """The current table."""
+    return _read_merged(spark, os.path.join(out_dir, "current"), record_schema(True))
+
+
+# --------------------------------------------------------------------------
+# Requests labelled as their outcomes arrive
+
+OUTCOME_SCHEMA = f"{KEY} bigint, requested_at timestamp, {LABEL_SOURCE} string, {LOADED_AT} timestamp"
+
+
+def run_labelled_requests(spark: SparkSession, requests_dir: str, outcomes_dir: str, out_dir: str, checkpoint: str,
+                          available_now: bool = True, processing_time: str | None = None,
+                          max_files_per_trigger: int | None = None, wait: bool = True,
+                          buckets: int | None = None) -> StreamingQuery:
+    """Label requests as outcomes arrive, in a table that later outcomes correct.
+
+    Either side may come first, by any time: requests without an outcome and
+    outcomes without a request wait in the table, not in memory.
+    """
+    reader = spark.readStream.schema(OUTCOME_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    both = outcomes.request_or_outcome(record_stream(spark, requests_dir, False, max_files_per_trigger),
+                                       reader.parquet(outcomes_dir))
+    return _run_merged(both, os.path.join(out_dir, "requests"), checkpoint, outcomes.match_outcomes, buckets,
+                       "labelled-requests", available_now, processing_time, wait)
+
+
+def read_labelled_requests(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """The requests that have an outcome by now, in the layout of labelled records."""
+    schema = StructType([*record_schema(True), StructField("observed_at", TimestampType())])
+    rows = _read_merged(spark, os.path.join(out_dir, "requests"), schema)
+    return None if rows is None else rows.filter(
+        F.col(SOURCE_FILE).isNotNull() & F.col(LABEL_SOURCE).isNotNull()).drop("observed_at")

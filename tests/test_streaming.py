@@ -3,10 +3,12 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from propensity.operators import encode, profile, records
-from propensity.sources.tables import record_schema
+from propensity.operators import encode, outcomes, profile, records
+from propensity.plans import training
+from propensity.sources.tables import read_records, record_schema
 from propensity.streaming import jobs as sj
 
 
@@ -82,3 +84,49 @@ def test_current_records_rewrite_only_touched_buckets(spark, scratch_dir):
     whole = first.unionByName(fix)
     assert _same(sj.read_current(spark, out), records.current_records(whole))
     assert sj.read_current(spark, out).count() == whole.select("id").distinct().count()
+
+
+def test_requests_are_labelled_whichever_stream_runs_ahead(spark, data_root, scratch_dir):
+    requests = read_records(spark, f"{data_root}/sf0.001/scoring_requests.parquet", labelled=False)
+    observed = spark.read.schema(sj.OUTCOME_SCHEMA).parquet(f"{data_root}/sf0.001/request_outcomes.parquet")
+    asked, seen, out, ck = (os.path.join(scratch_dir, n) for n in ("asked", "seen", "out", "ck"))
+    part = F.pmod(F.xxhash64("id", "loaded_at"), F.lit(3))
+    # The same rows arrive in another order, some of them twice; late outcomes come before early ones.
+    for ask, see in (((), (2, 1)), ((0, 1), ()), ((1, 2), (0, 1))):
+        requests.filter(part.isin(list(ask))).write.mode("append").parquet(asked)
+        observed.filter(part.isin(list(see))).write.mode("append").parquet(seen)
+        sj.run_labelled_requests(spark, asked, seen, out, ck, buckets=3)
+    found = sj.read_labelled_requests(spark, out)
+    expected = outcomes.label_scored_requests(requests, observed)
+    assert found.columns == expected.columns and _same(found, expected) and found.count() > 100
+
+
+def test_fitted_state_follows_new_premium_extremes(spark, scratch_dir):
+    landing, out, ck = (os.path.join(scratch_dir, n) for n in ("landing", "out", "ck"))
+    parts = [_raw(spark, 60), _raw(spark, 150, 10)]
+    for part in parts:
+        part.write.mode("append").parquet(landing)
+        sj.run_fitted_state(spark, landing, out, ck)
+    whole = encode.encode_records(parts[0].unionByName(parts[1]))
+    found = {r["feature"]: r for r in sj.read_fitted_state(spark, out).collect()}
+    batch = training.prepare_training(whole)
+    for r in batch.stats.collect():
+        mine = found[r["feature"]]
+        assert (mine["position"], mine["dof"], mine["selected"]) == (r["position"], r["dof"], r["selected"])
+        assert abs(mine["statistic"] - r["statistic"]) < 1e-6
+    state = batch.state
+    for slot, values in state.category_map.items():
+        assert found[state.selected[slot]]["categories"] == list(values)
+    assert sum(r["categories"] is not None for r in found.values()) == len(state.category_map)
+    assert {(r["records"], r["premium_min"], r["premium_max"], r["positive_share"]) for r in found.values()} == {
+        (state.records, state.premium_low, state.premium_high, state.positive_share)}
+
+
+def test_a_table_refuses_progress_that_is_not_its_own(spark, scratch_dir):
+    landing, one, other = (os.path.join(scratch_dir, n) for n in ("landing", "one", "other"))
+    _raw(spark, 20).write.parquet(landing)
+    sj.run_current_records(spark, landing, one, os.path.join(scratch_dir, "ck-one"))
+    with pytest.raises(ValueError):
+        sj.run_current_records(spark, landing, one, os.path.join(scratch_dir, "ck-new"))
+    with pytest.raises(ValueError):
+        sj.run_current_records(spark, landing, other, os.path.join(scratch_dir, "ck-one"))
