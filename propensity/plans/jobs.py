@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensity.operators import approx, encode, evaluation, features as feat, forest, history
+from propensity.operators import approx, breaks, encode, evaluation, features as feat, forest, history
 from propensity.operators import outcomes, pca, profile, records, sampling, targeting
 from propensity.plans import runs, scoring, training
 from propensity.plans.session import cached_training, new_work_dir, spread, stored
@@ -528,6 +528,24 @@ def rank_customers_for_offer(spark: SparkSession, data_dir: str) -> DataFrame:
                                new_work_dir(spark, "offer-ranking"))
 
 
+def calibrate_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's probability to respond, and what it realistically amounts to."""
+    return runs.calibrated_requests(_trained(spark, data_dir), scoring_records(spark, data_dir), new_work_dir(spark, "calibration"))
+
+
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature raised or lowered each request's probability to respond."""
+    return runs.explained_requests(spark, training_output(spark, data_dir), scoring_records(spark, data_dir))
+
+
+def response_rate_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of steady response rates in each region; a new one starts where the rate changed for good."""
+    from propensity.streaming.jobs import batch_date
+
+    daily = breaks.customers_by_date(labelled_records(spark, data_dir), "Region_Code", batch_date(F.col("source_file")))
+    return breaks.rate_breaks(daily, "Region_Code")
+
+
 def gain_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responders reached among the check rows by contacting only the likeliest tenths."""
     trained = _trained(spark, data_dir)

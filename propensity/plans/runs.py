@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensity.functions.metrics import confusion_aggregates, metric_columns
-from propensity.operators import encode, forest, outcomes, profile
+from propensity.operators import calibration, encode, explain, forest, outcomes, profile
 from propensity.operators.evaluation import COUNTS
 from propensity.operators.records import current_records
 from propensity.operators.targeting import rank_by_probability
@@ -152,6 +152,28 @@ def rank_customers(model: RandomForestClassificationModel, state: FittedState, r
     return raw.sparkSession.read.parquet(out)
 
 
+def calibrated_requests(trained: training.TrainedModel, raw: DataFrame, out: str,
+                        spec: ModelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Fit the calibration on the check rows, save it below ``out`` and apply it to each distinct request.
+
+    ``IsotonicRegressionModel.load(out + "/calibration")`` reads it for later scoring.
+    """
+    check = trained.model_rows.filter(F.col("subset") == "check")
+    fitted = calibration.fit_calibration(forest.predict_probability(trained.tuned, check))
+    fitted.write().save(os.path.join(out, "calibration"))
+    rows = scoring.prepare_scoring_set(raw, trained.state, spec).rows.dropDuplicates([KEY, SOURCE_FILE, LOADED_AT])
+    scored = scoring.predict_probability(trained.tuned, rows, trained.state)
+    return calibration.calibrate(scored, fitted).select(KEY, SOURCE_FILE, LOADED_AT, "probability", "calibrated")
+
+
+def explained_requests(spark: SparkSession, model_dir: str, raw: DataFrame, spec: ModelSpec = DEFAULT_SPEC) -> DataFrame:
+    """What each feature contributed to the probability that a trained model folder gives each distinct request."""
+    state, model = load_model(spark, model_dir)
+    nodes = explain.read_nodes(spark, os.path.join(model_dir, "model", "tuned"))
+    rows = scoring.prepare_scoring_set(raw, state, spec, values=True).rows.dropDuplicates([KEY, SOURCE_FILE, LOADED_AT])
+    return explain.explain(scoring.predict_probability(model, rows, state), state.selected, nodes, (KEY, SOURCE_FILE, LOADED_AT))
+
+
 def rank_customers_job(spark: SparkSession, model_dir: str, requests_path: str, out: str,
                        spec: ModelSpec = DEFAULT_SPEC) -> DataFrame:
     """Rank the customers of a table of requests with a trained model folder."""

@@ -28,7 +28,7 @@ META = (KEY, SOURCE_FILE, LOADED_AT)
 
 @dataclass
 class PreparedScoring:
-    rows: DataFrame      # id, source_file, loaded_at, features
+    rows: DataFrame      # id, source_file, loaded_at, features and, if asked for, their values before recoding
     rejected: DataFrame  # id, source_file, loaded_at, reason
 
 
@@ -53,13 +53,18 @@ def _reason(state: FittedState) -> Column:
     return reason
 
 
-def prepare_scoring_set(raw: DataFrame, state: FittedState, spec: ModelSpec = DEFAULT_SPEC) -> PreparedScoring:
-    """Requests prepared with the training state: features in training slot order."""
+def prepare_scoring_set(raw: DataFrame, state: FittedState, spec: ModelSpec = DEFAULT_SPEC,
+                        values: bool = False) -> PreparedScoring:
+    """Requests prepared with the training state: features in training slot order.
+
+    ``values`` adds an array of the features as they were before categories were recoded.
+    """
     prepared = _prepared_requests(raw, state.premium, spec)
     reason = _reason(state)
     marked = prepared.withColumn("_reason", reason)
     arr = feat.index_array_expr(feat.assemble_expr(state.selected), state.width, state.cmap)
-    rows = marked.filter(F.col("_reason").isNull()).select(*META, arr.alias("features"))
+    before = [F.array(*state.selected).alias("values")] if values else []
+    rows = marked.filter(F.col("_reason").isNull()).select(*META, arr.alias("features"), *before)
     invalid = encode.quarantine_invalid_records(raw).select(
         *META, F.concat(F.lit("unreadable fields: "), F.array_join("bad_columns", ",")).alias("reason"))
     unseen = marked.filter(F.col("_reason").isNotNull()).select(*META, F.col("_reason").alias("reason"))
@@ -131,6 +136,12 @@ def predict(model: RandomForestClassificationModel, rows: DataFrame, state: Fitt
     return scored.select(*META, F.col("Response").cast("double"))
 
 
+def predict_probability(model: RandomForestClassificationModel, rows: DataFrame, state: FittedState) -> DataFrame:
+    """Add the forest's ``probability`` of a response to prepared requests."""
+    vec = forest.with_model_columns(rows, state.selected, state.cmap.sizes(), label=None)
+    return forest.predict_probability(model, vec).drop(forest.VECTOR)
+
+
 def scoring_unseen_values(raw: DataFrame, contingency: DataFrame, state: FittedState,
                           spec: ModelSpec = DEFAULT_SPEC) -> DataFrame:
     """Prepared request values of selected features that never occur in training.
