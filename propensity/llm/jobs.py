@@ -45,7 +45,8 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The pieces of all documents in training sequences of 2048 tokens."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE), window=2048, end_id=1)
+    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE), window=2048, end_id=1,
+                        special={"<|endoftext|>": 50256})
 
 
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:

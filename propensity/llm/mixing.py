@@ -99,7 +99,10 @@ def mix_sources(docs: DataFrame, max_repeats: float = 2.0, entropy: float | None
     bucket = F.pmod(order, F.lit(buckets_for(int((n_rows or 0) * max_repeats))))
     drawn = running(uses, ["_source", "epoch"], bucket, [order, F.col("_key")], {"_before": F.col("tokens")})
     reached = F.col("epoch") + F.col("_before") / F.col("_all")
-    block = F.floor(reached * F.col("_all") / (F.col("_weight") * block_tokens))
+    # A document stands for the blocks that its tokens last for; a source's hash says which of them it is read in,
+    # so many small sources do not all start in the first one.
+    within = F.pmod(F.xxhash64("_source", F.lit(seed)), F.lit(1 << 20)) / float(1 << 20)
+    block = F.floor((reached * F.col("_all") + within * F.col("tokens")) / (F.col("_weight") * block_tokens))
     chosen = drawn.filter((F.col("epoch") == 0) | (reached < F.col("_epochs"))).withColumn("block", block)
     # A block holds a bounded number of tokens, so numbering it is one small group.
     place = F.row_number().over(Window.partitionBy("block").orderBy(F.xxhash64("_row", F.lit(seed + 1)), "epoch")) - 1

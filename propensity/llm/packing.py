@@ -17,7 +17,7 @@ of equal length.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -136,12 +136,12 @@ def _part_place(plan: Plan, at: np.ndarray, window: int) -> tuple[np.ndarray, np
     return sequence, offset
 
 
-def _measure(path: str, window: int, end_id: int):
+def _measure(path: str, window: int, end_id: int, special: Mapping[str, int] | None):
     """Per text: tokens, and checksums of whole windows, of the rest, and of the rest's powers of two."""
     def run(texts: pa.Array) -> pa.Array:
         out = []
         for part in text_slices(pa.RecordBatch.from_arrays([texts], names=["text"])):
-            ids, offsets = encode(part.column("text"), path)
+            ids, offsets = encode(part.column("text"), path, special)
             for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
                 data = np.append(ids[a:b], np.uint32(end_id)).astype("<u4")
                 rest = len(data) % window
@@ -198,18 +198,19 @@ def _place(plan: Plan, window: int):
 
 
 def pack(docs: DataFrame, ranks_file: str, window: int = 2048, end_id: int = 1, key: str = "doc_id",
-         text: str = "text") -> DataFrame:
+         text: str = "text", special: Mapping[str, int] | None = None) -> DataFrame:
     """Assign every token of every document to a place in a sequence of ``window`` tokens.
 
     ``window`` is a power of two. A document is its byte-level BPE ids
     (``ranks_file``) and then ``end_id``; null and empty texts are that id
-    alone. Returns one row per piece: the key, ``start`` and ``length`` in
+    alone; strings in ``special`` have the ids given there. Repeated rows are
+    packed one by one. Returns one row per piece: the key, ``start`` and ``length`` in
     the document, ``ids_crc32`` of the ids as little-endian 32-bit numbers,
     ``doc_tokens``, ``sequence_id`` and the ``offset`` there. Sequences are
     full, except at most one for each smaller power of two.
     """
     measured = stored(
-        docs.select(F.col(key).alias("_key"), _measure(ranks_file, window, end_id)(F.col(text)).alias("_m"))
+        docs.select(F.col(key).alias("_key"), _measure(ranks_file, window, end_id, special)(F.col(text)).alias("_m"))
         .select("_key", "_m.*"), "token-counts")
     length = F.col("tokens") % window
     summary = measured.groupBy(length.alias("length")).agg(

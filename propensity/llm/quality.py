@@ -41,7 +41,7 @@ def votes(page: Page) -> np.ndarray:
         page.n_shouted_words / words > 0.1,
         page.n_closed_lines / lines < 0.3,
         page.n_repeat_words / words > 0.4,
-        (page.n_distinct_words / words < 0.2) & (words >= 20) & (words < 5000),
+        (page.n_distinct_words / words < 0.2) & (words >= 20),
         (page.n_dup_lines / lines > 0.35) & (lines > 3),
     ])
 
@@ -136,7 +136,10 @@ def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn_quality(docs: DataFrame, text: str = "text") -> QualityModel:
-    """Learn from unlabelled texts: votes are counted over all of them, the scorer sees ``SAMPLE``."""
+    """Learn from unlabelled texts: votes are counted over all of them, the scorer sees ``SAMPLE``.
+
+    Copies of a drawn text count once in training, however many there are.
+    """
     texts = docs.filter(F.length(text) > 0).select(F.col(text).alias("text"))
     counted = texts.select(F.arrow_udf(_pattern, "int")("text").alias("pattern")).groupBy("pattern").count().collect()
     if not counted:
@@ -147,7 +150,7 @@ def learn_quality(docs: DataFrame, text: str = "text") -> QualityModel:
     def label(values: pa.Array) -> pa.Array:
         return pa.array([poor.get(p, 0.5) for p in _pattern(values).to_pylist()], pa.float64())
 
-    drawn = texts.filter(F.pmod(F.xxhash64("text"), F.lit(int(counts.sum()))) < SAMPLE)
+    drawn = texts.filter(F.pmod(F.xxhash64("text"), F.lit(int(counts.sum()))) < SAMPLE).distinct()
     # The sample's size is bounded by SAMPLE, so one task can train on it.
     row = (drawn.withColumn("poor", F.arrow_udf(label, "double")("text")).repartition(1)
            .mapInArrow(_train, "weights array<double>, constant double").first())

@@ -51,7 +51,7 @@ RULES = (
     Rule("no_letters", lambda p: _per_word(p.n_letter_words, p) < 0.7),
     Rule("word_length", lambda p: (_word_length(p) < 2) | (_word_length(p) > 12)),
     Rule("repeated_lines", lambda p: (p.n_lines > 3) & (_per_line(p.n_dup_lines, p) > 0.4)),
-    Rule("few_distinct_words", lambda p: (p.n_words >= 50) & (p.n_words < 5000) & (_per_word(p.n_distinct_words, p) < 0.1)),
+    Rule("few_distinct_words", lambda p: (p.n_words >= 50) & (_per_word(p.n_distinct_words, p) < 0.1)),
 )
 
 

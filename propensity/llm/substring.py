@@ -167,11 +167,13 @@ def find_repeats(docs: DataFrame, min_words: int = 35, anchor_words: int = ANCHO
                                                F.min(here).alias("earliest"))
                  .filter("n > 1 or not all_alone").select("window", "earliest.*")
                  .select("window", F.col("_row").alias("first_row"), F.col("first").alias("first_place")))
+        again = stored(again, "repeated-windows")
         stays = (F.col("_row") == F.col("first_row")) & (F.col("first") == F.col("first_place"))
         # Copies of whole spans are known to be repeated; of their windows only those that stay are news.
         extended = windows.join(again, "window").withColumn("stays", stays).filter("alone or stays")
     else:
-        again = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("window")
+        # Stored, so that a passage with very many copies can be split over several tasks of the join.
+        again = stored(windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("window"), "repeated-windows")
         extended = windows.filter("alone").join(again, "window").withColumn("stays", F.lit(False))
     extended = extended.select("_row", F.array(F.struct("first", F.lit(1).alias("windows"), "stays")).alias("ranges"))
     if keep_first:

@@ -21,6 +21,10 @@ _DIGIT[48:58] = True
 _END[list(b".,!?:;\"')")] = True
 
 
+#: Words among which repetition is judged.
+BLOCK_WORDS = 1_000
+
+
 class Page:
     """A slice of texts; all counts are arrays with one value per text."""
 
@@ -137,6 +141,8 @@ class Page:
 
     @cached_property
     def n_distinct_words(self) -> np.ndarray:
+        """Distinct words of each block of ``BLOCK_WORDS`` words, added up, so that their share does not fall with length."""
         text = self.words.document_of_word()
-        _, first = np.unique(self.hashes ^ mix(text.astype(np.uint64)), return_index=True)
+        block = (np.arange(len(text)) - self.words.bounds[text]) // BLOCK_WORDS
+        _, first = np.unique(self.hashes ^ mix((text.astype(np.uint64) << np.uint64(32)) + block.astype(np.uint64)), return_index=True)
         return np.bincount(text[first], minlength=len(self.texts))

@@ -9,10 +9,13 @@ and gives the same ids.
 from __future__ import annotations
 
 import base64
+import re
+from collections.abc import Iterable, Mapping
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from propensity.llm.wordhash import Words, text_bytes, word_hashes
 
@@ -35,8 +38,31 @@ def _encoder(path: str):
     return tiktoken.Encoding("ranks", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={}), sizes
 
 
-def encode(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids (uint32) of all texts one after another, and each text's offsets in them."""
+def encode(texts: pa.Array, path: str, special: Mapping[str, int] | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids (uint32) of all texts one after another, and each text's offsets in them.
+
+    Strings in ``special`` are one token each wherever they stand; without it they are ordinary text.
+    """
+    if not special or not pc.any(holds := pc.match_substring_regex(texts, _any_of(special))).as_py():
+        return _encode_ordinary(texts, path)
+    # A text with special tokens is cut at them and its parts are encoded as texts of their own.
+    parts, owner = [], []
+    for k, (text, cut) in enumerate(zip(texts.to_pylist(), holds.to_pylist())):
+        pieces = re.split(f"({_any_of(special)})", text) if cut else [text]
+        parts += pieces
+        owner += [k] * len(pieces)
+    ids, offsets = _encode_ordinary(pa.array([None if p in special else p for p in parts], pa.string()), path)
+    pieces = [np.array([special[p]], dtype=np.uint32) if p in special else ids[a:b]
+              for p, a, b in zip(parts, offsets[:-1], offsets[1:])]
+    sizes = np.bincount(owner, weights=[len(p) for p in pieces], minlength=len(texts)).astype(np.int64)
+    return np.concatenate(pieces), np.concatenate([[0], np.cumsum(sizes)])
+
+
+def _any_of(strings: Iterable[str]) -> str:
+    return "|".join(map(re.escape, sorted(strings, key=len, reverse=True)))
+
+
+def _encode_ordinary(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     encoder, sizes = _encoder(path)
     data, offsets = text_bytes(texts)
     cut = np.zeros(len(data) + 1, dtype=bool)

@@ -1,11 +1,13 @@
 """Exact top-k search by inner product over integer vectors, by MaxScore.
 
 Each vector component is a query term, and all rows' values in it are the
-term's postings. Terms are ordered by the score they can add. The leading,
-essential ones are scored for every row; the rest are bounded by the product
-of the norms of what remains of query and row. Only rows whose partial score
-plus that bound can still reach a query's k-th best are probed in the other
-terms. The bound is safe, so the result is exact.
+term's postings. Terms are ordered by the score they can add. The last ones,
+as many as cannot lift any row to a query's k-th best score on their own, are
+non-essential; this split moves as the k-th best scores rise. The essential
+terms are scored for every row. The rest are bounded by the product of the
+norms of what remains of query and row, and only rows whose partial score plus
+that bound is still competitive are probed in them. The bounds are safe, so the
+result is exact. In dense vectors most terms are essential.
 
 Queries and rows are dealt into blocks of bounded size; each pair of blocks
 is a shard worked on by one task, and the shards' best rows are merged.
@@ -20,8 +22,10 @@ from pyspark.sql import functions as F
 
 #: Rows and queries in a block, and rows scored at once.
 ROW_BLOCK, QUERY_BLOCK, STEP = 8_192, 4_096, 2_048
-#: Further terms are scored for all rows while more than this share of them is competitive.
+#: Rows are probed one by one in the other terms while at most this share of them is competitive.
 _COMPETITIVE = 0.01
+#: Places, as parts of all terms, where they may be split.
+_SPLITS = 16
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
@@ -43,6 +47,14 @@ def _tails(a: np.ndarray, cuts: list[int]) -> dict[int, np.ndarray]:
     return {c: np.sqrt(np.square(a[:, c:], dtype=np.float64).sum(axis=1)) for c in cuts}
 
 
+def _essential(cuts: list[int], query_tail: dict[int, np.ndarray], row_tail: dict[int, np.ndarray], floor: np.ndarray) -> int:
+    """How many leading terms are essential: the others' bound stays below every query's k-th best score."""
+    for cut in cuts:
+        if (query_tail[cut] * row_tail[cut].max(initial=0) * 1.001 < floor).all():
+            return cut
+    return cuts[-1]
+
+
 class _Best:
     """The k best rows of each query so far; ties go to smaller ids."""
 
@@ -73,7 +85,7 @@ def search(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_ids
     # Sums of whole numbers below 2**24 (2**53) are exact in single (double) precision.
     exact = np.float32 if reach.sum() < 1 << 24 else np.float64
     queries, rows = queries[:, order].astype(exact), rows[:, order].astype(exact)
-    cuts = sorted({width // 2, 3 * width // 4, width} - {0})
+    cuts = sorted({-(-width * part // _SPLITS) for part in range(1, _SPLITS + 1)})
     query_tail, row_tail = _tails(queries, cuts), _tails(rows, cuts)
     by_id = np.argsort(query_ids, kind="stable")
     best = _Best(len(queries), k)
@@ -85,7 +97,7 @@ def search(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_ids
         own = own[query_ids[by_id[same[own]]] == ids[own]]
         scores[by_id[same[own]], own] = -np.inf
         done = 0
-        for cut in cuts:
+        for cut in sorted({_essential(cuts, query_tail, row_tail, best.floor), width}):
             scores += queries[:, done:cut] @ part[:, done:cut].T
             done = cut
             if cut == width and not np.isfinite(best.floor).all():

@@ -189,6 +189,7 @@ def _fit_curve(features: np.ndarray, labels: np.ndarray) -> tuple[float, float,
 def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
                    label: str = "toxic") -> ToxicityModel:
     """Learn from the documents that ``labels`` marks 0 or 1; other labels and null texts are left out."""
+    docs = docs.select(F.col(key), F.col(text))
     labels = labels.filter(F.col(label).isin(0, 1)).select(F.col(key).alias("_id"), F.col(label).alias("toxic"))
     drawn = F.pmod(F.xxhash64("_id"), F.lit(max(1, labels.count()))) < SAMPLE
     # At most SAMPLE numbers with a label each, so the texts stay where they are read.

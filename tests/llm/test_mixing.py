@@ -34,6 +34,12 @@ def test_blocks_hold_the_target_weights(spark):
     assert all(sorted(p) == list(range(len(p))) for p in places.values())
 
 
+def test_thousands_of_small_sources_spread_over_all_blocks(spark):
+    docs = spark.range(3000).selectExpr("id doc_id", "cast(id as string) source", "repeat('a ', 9) text")
+    drawn = mixing.mix_sources(docs, block_tokens=1000).groupBy("block").sum("tokens").collect()
+    assert len(drawn) == 30 and all(700 < r[1] < 1300 for r in drawn)
+
+
 def test_odd_rows_and_empty_table(odd_docs, no_docs):
     drawn = mixing.mix_sources(odd_docs)
     assert {r.doc_id for r in drawn.collect()} == {r.doc_id for r in odd_docs.collect()}

@@ -13,6 +13,7 @@ from tests.llm.conftest import odd_texts
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 pytestmark = pytest.mark.skipif(not FOLDER, reason="TOKENIZER_DIR is not set")
+SPECIAL = {"<|endoftext|>": 50256}
 RANKS = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
 
 
@@ -20,21 +21,21 @@ def reference(text):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
 def test_ids_equal_the_reference_tokenizer():
     texts = [t for t in odd_texts() if not t or len(t) < 20_000]
     texts += ["it's 's  's", " x　 y", "a \x85b \x1c c", "1 2  33 4a", ". .. ...  , ,", "🙂 🙂  🙂\n", "foo\n bar  \n  baz "]
-    ids, offsets = tokens.encode(pa.array(texts), RANKS)
+    texts += ["<|endoftext|>", "a<|endoftext|> b<|endoftext|><|endoftext|>\nit"]
+    ids, offsets = tokens.encode(pa.array(texts), RANKS, SPECIAL)
     assert [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:])] == [reference(t) for t in texts]
 
 
 @pytest.mark.parametrize("window", [64, 2048])
 def test_every_token_has_one_place_and_sequences_are_full(odd_docs, window):
     docs = odd_docs.dropDuplicates(["doc_id"])
-    pieces = packing.pack(docs, RANKS, window=window).collect()
+    pieces = packing.pack(docs, RANKS, window=window, special=SPECIAL).collect()
     by_document, by_sequence = defaultdict(list), defaultdict(list)
     for p in pieces:
         by_document[p.doc_id].append(p)

@@ -90,6 +90,25 @@ def test_cascade_verdict_does_not_depend_on_the_order(spark, odd_docs, no_docs):
     assert sorted(r.name for r in rules.order_rules(no_docs)) == sorted(r.name for r in rules.RULES)
 
 
+@pytest.mark.parametrize("n", [4_999, 5_000, 50_000])
+def test_verdicts_do_not_change_with_length(n):
+    draw = random.Random(n)
+    rule = next(r for r in rules.RULES if r.name == "few_distinct_words")
+    few, many = (" ".join(f"w{draw.randrange(size)}" for _ in range(n)) for size in (60, 2_000))
+    assert rule.rejects(Page(pa.array([few, many]))).tolist() == [True, False]
+    assert quality.votes(Page(pa.array([few, many])))[:, 7].tolist() == [True, False]
+
+
+def test_training_sees_a_text_that_fills_half_the_table_once(spark, monkeypatch):
+    def count(batches):
+        yield pa.RecordBatch.from_pydict({"weights": [[0.0]], "constant": [float(sum(b.num_rows for b in batches))]})
+
+    monkeypatch.setattr(quality, "_train", count)
+    monkeypatch.setattr(quality, "SAMPLE", 1 << 62)
+    texts = [prose("aa", k) for k in range(300)] + ["one text over and over"] * 300
+    assert quality.learn_quality(spark.createDataFrame([(t,) for t in texts], "text string")).constant == 301
+
+
 def test_quality_learns_from_votes_alone(spark, odd_docs, no_docs):
     good = [prose(lang, k) for lang in SYLLABLES for k in range(200)]
     poor = [" | ".join(t.split()) for t in good[::20]] + [t.upper().replace(".", "!!") for t in good[1::20]]
