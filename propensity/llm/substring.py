@@ -167,7 +167,6 @@ def find_repeats(docs: DataFrame, min_words: int = 35, anchor_words: int = ANCHO
                                                F.min(here).alias("earliest"))
                  .filter("n > 1 or not all_alone").select("window", "earliest.*")
                  .select("window", F.col("_row").alias("first_row"), F.col("first").alias("first_place")))
-        again = stored(again, "repeated-windows")
         stays = (F.col("_row") == F.col("first_row")) & (F.col("first") == F.col("first_place"))
         # Copies of whole spans are known to be repeated; of their windows only those that stay are news.
         extended = windows.join(again, "window").withColumn("stays", stays).filter("alone or stays")
