@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from propensity.operators import breaks, calibration, forest
+from propensity.operators import breaks, calibration
 from propensity.plans import jobs
 from propensity.spec import KEY, LOADED_AT, SOURCE_FILE
 
