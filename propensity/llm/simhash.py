@@ -11,6 +11,8 @@ blocks are small enough to compare outright. No link is missed.
 
 The tree's vantage points come from a bounded sample (``SAMPLE``
 fingerprints); they decide how evenly shards are filled, never the result.
+Shards that are still too large for a task are halved by further vantage
+points, all at once, until none is left, so their number grows with the table.
 """
 
 from __future__ import annotations
@@ -28,8 +30,10 @@ from propensity.llm.components import connected_components
 from propensity.llm.shared import stored
 from propensity.llm.wordhash import joined_words, split_words, text_slices
 
-#: Fingerprints sampled for the shard tree, its most shards, and the usual size of a shard.
-SAMPLE, MOST_SHARDS, SHARD_ROWS = 65_536, 4_096, 16_384
+#: Fingerprints sampled for the shard tree, its most leaves, and the usual size of a shard.
+SAMPLE, TREE_SHARDS, SHARD_ROWS = 65_536, 4_096, 4_096
+#: Shards with more rows than this (some 10 MB) are halved again, by a vantage point from a sample of each.
+LARGE_SHARD, SHARD_SAMPLE = 1_048_576, 4_096
 #: Blocks of at most this many fingerprints are compared outright.
 BLOCK = 512
 _SEED = 42
@@ -128,7 +132,7 @@ def _route(tree: Node, max_bits: int):
                 node, these, home = stack.pop()
                 if node.inside is None:
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(these), node.shard, np.int32)), pa.array(these.view(np.int64)),
+                        [pa.array(np.full(len(these), node.shard, np.int64)), pa.array(these.view(np.int64)),
                          pa.array(home)], names=["shard", "print", "home"])
                     continue
                 distance = np.bitwise_count(these ^ node.vantage)
@@ -141,6 +145,42 @@ def _route(tree: Node, max_bits: int):
     return run
 
 
+def _halving(max_bits: int):
+    def run(table: pa.Table) -> pa.Table:
+        found = _split(np.sort(np.asarray(table.column("print")).view(np.uint64)), max_bits)
+        rows = [] if found is None else [{"shard": table.column("shard")[0].as_py(), "radius": found[1],
+                                          "vantage": int(np.uint64(found[0]).view(np.int64))}]
+        return pa.Table.from_pylist(rows, pa.schema({"shard": pa.int64(), "vantage": pa.int64(), "radius": pa.int32()}))
+    return run
+
+
+def halve_large_shards(routed: DataFrame, max_bits: int, large: int = LARGE_SHARD) -> DataFrame:
+    """Halve shards of over ``large`` rows by further vantage points until none is left.
+
+    ``routed`` has the columns shard, print and home. Each pass doubles all
+    shard numbers, so those of the halves are free. A shard stays whole only
+    if no vantage point saves any comparing, as when all its fingerprints
+    lie within a few bits of each other.
+    """
+    while True:
+        sizes = routed.groupBy("shard").agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > large)
+        sample = routed.join(sizes, "shard").filter(F.pmod(F.xxhash64("print"), F.col("rows")) < SHARD_SAMPLE)
+        halving = stored(sample.select("shard", "print").groupBy("shard")
+                         .applyInArrow(_halving(max_bits), "shard bigint, vantage bigint, radius int"), "halving")
+        if halving.isEmpty():
+            return routed
+        distance, radius, home = F.bit_count(F.col("print").bitwiseXOR(F.col("vantage"))), F.col("radius"), F.col("home")
+        inner = distance <= radius
+        near = inner | (~home & (distance <= radius + max_bits))
+        far = ~inner | (distance > radius - max_bits)
+        half = lambda side, own, number: F.when(side, F.struct((F.col("shard") * 2 + number).alias("shard"), "print",
+                                                               own.alias("home")))
+        whole = radius.isNull()
+        halves = F.array(half(whole | near, home & (whole | inner), 0), half(~whole & far, home & ~inner, 1))
+        routed = stored(routed.join(halving, "shard", "left").select(F.explode(halves).alias("half"))
+                        .filter("half is not null").select("half.*"), "shards")
+
+
 class _Forest:
     """Union-find over array positions, updated with whole arrays of pairs."""
 
@@ -219,12 +259,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3,
     total = distinct.count()
     sample = distinct.filter(F.pmod(F.xxhash64("print"), F.lit(max(1, total))) < SAMPLE).select("print")
     points = np.array([r[0] for r in sample.collect()], dtype=np.int64).view(np.uint64)
-    tree = build_tree(np.sort(points), min(MOST_SHARDS, -(-total // SHARD_ROWS)), max_bits)
-    links = (distinct.select("print").mapInArrow(_route(tree, max_bits), "shard int, print bigint, home boolean")
-             .groupBy("shard").applyInArrow(_link(max_bits), "a bigint, b bigint"))
+    tree = build_tree(np.sort(points), min(TREE_SHARDS, -(-total // SHARD_ROWS)), max_bits)
+    routed = stored(distinct.select("print").mapInArrow(_route(tree, max_bits), "shard bigint, print bigint, home boolean"),
+                    "shards")
+    links = (halve_large_shards(routed, max_bits).groupBy("shard")
+             .applyInArrow(_link(max_bits), "a bigint, b bigint"))
     groups = connected_components(links).join(distinct.withColumnRenamed("print", "node"), "node")
     lowest = groups.groupBy("root").agg(F.min("first_key").alias("lowest"))
     named = groups.join(lowest, "root").select(F.col("node").alias("print"), "lowest")
-    alone = distinct.join(named, "print", "left").select("print", F.coalesce("lowest", "first_key").alias("component_id"))
-    return (prints.join(alone, "print")
+    # Stored, so that the copies of a frequent fingerprint can be joined by several tasks.
+    found = stored(distinct.join(named, "print", "left")
+                   .select("print", F.coalesce("lowest", "first_key").alias("component_id")), "components")
+    return (prints.join(found, "print")
             .select(F.col("_key").alias(key), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"))

@@ -61,6 +61,23 @@ def test_shards_of_a_tree_find_every_link():
     assert groups(points, links) == want
 
 
+def test_halved_shards_find_every_link(spark):
+    draw = np.random.default_rng(5)
+    base = draw.integers(0, 1 << 63, 700, dtype=np.uint64)
+    ball = np.uint64(77) ^ (np.uint64(1) << np.arange(64, dtype=np.uint64))
+    points = np.unique(np.concatenate([base, base ^ np.uint64(0b10011), base[:50] ^ np.uint64(1 << 63), ball]))
+    want = groups(points, zip(*np.nonzero(np.bitwise_count(points[:, None] ^ points) <= 3)))
+    # Two shards that each hold all fingerprints, every other one as a visitor.
+    rows = [(shard, int(p), k % 2 == shard) for shard in (0, 1) for k, p in enumerate(points.view(np.int64))]
+    routed = spark.createDataFrame(rows, "shard bigint, print bigint, home boolean")
+    halved = simhash.halve_large_shards(routed, 3, large=300)
+    assert halved.select("shard").distinct().count() > 8
+    assert halved.filter("home").count() == len(points)
+    links = halved.groupBy("shard").applyInArrow(simhash._link(3), "a bigint, b bigint").collect()
+    place = {int(p): k for k, p in enumerate(points.view(np.int64))}
+    assert groups(points, [(place[r.a], place[r.b]) for r in links]) == want
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(50)] + [(100, k) for k in range(101, 140)] + [(7, 7), (200, 201), (201, 200)]
     found = dict(connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect())
