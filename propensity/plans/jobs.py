@@ -533,6 +533,11 @@ def calibrate_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.calibrated_requests(_trained(spark, data_dir), scoring_records(spark, data_dir), new_work_dir(spark, "calibration"))
 
 
+def offers_within_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers for the next offer round, with at most a tenth of any sales channel's or region's chosen."""
+    return runs.offers_within_limits(_trained(spark, data_dir), scoring_records(spark, data_dir), new_work_dir(spark, "offers"))
+
+
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each feature raised or lowered each request's probability to respond."""
     return runs.explained_requests(spark, training_output(spark, data_dir), scoring_records(spark, data_dir))

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensity.functions.metrics import confusion_aggregates, metric_columns
-from propensity.operators import calibration, encode, explain, forest, outcomes, profile
+from propensity.operators import calibration, encode, explain, forest, limits, outcomes, profile
 from propensity.operators.evaluation import COUNTS
 from propensity.operators.records import current_records
 from propensity.operators.targeting import rank_by_probability
@@ -166,6 +166,28 @@ def calibrated_requests(trained: training.TrainedModel, raw: DataFrame, out: str
     return calibration.calibrate(scored, fitted).select(KEY, SOURCE_FILE, LOADED_AT, "probability", "calibrated")
 
 
+def offers_within_limits(trained: training.TrainedModel, raw: DataFrame, out: str, share: float = 0.1,
+                         spec: ModelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Choose customers for an offer round: at most ``share`` of those of each sales channel and of each region.
+
+    A customer counts with the latest request. Below ``out``, ``contacts``
+    lists the chosen customers of each channel, the most promising first,
+    and ``summary`` holds the responses expected of them and an upper bound
+    for what any choice could reach.
+    """
+    groups = ("Region_Code", "Policy_Sales_Channel")
+    codes = encode.encode_records(raw).select(*scoring.META, *groups).dropDuplicates(scoring.META)
+    latest = current_records(calibrated_requests(trained, raw, out, spec).drop("probability"))
+    customers = stored(latest.join(codes, list(scoring.META)).select(KEY, *groups, "calibrated"), "offer-customers")
+    choice = stored(limits.choose_within_limits(customers, KEY, groups, "calibrated", share), "offer-choice")
+    order = ("Policy_Sales_Channel", F.desc("calibrated"), KEY)
+    (choice.filter("chosen").drop("chosen", "bound").repartitionByRange(*order).sortWithinPartitions(*order)
+     .write.partitionBy("Policy_Sales_Channel").parquet(os.path.join(out, "contacts")))
+    (choice.agg(F.count_if("chosen").alias("customers"), F.sum(F.when(F.col("chosen"), F.col("calibrated"))).alias("expected"),
+                F.sum("bound").alias("upper_bound")).write.parquet(os.path.join(out, "summary")))
+    return choice.drop("bound")
+
+
 def explained_requests(spark: SparkSession, model_dir: str, raw: DataFrame, spec: ModelSpec = DEFAULT_SPEC) -> DataFrame:
     """What each feature contributed to the probability that a trained model folder gives each distinct request."""
     state, model = load_model(spark, model_dir)
