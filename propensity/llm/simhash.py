@@ -31,7 +31,7 @@ from propensity.llm.shared import stored
 from propensity.llm.wordhash import joined_words, split_words, text_slices
 
 #: Fingerprints sampled for the shard tree, its most leaves, and the usual size of a shard.
-SAMPLE, TREE_SHARDS, SHARD_ROWS = 65_536, 4_096, 4_096
+SAMPLE, TREE_SHARDS, SHARD_ROWS = 65_536, 4_096, 16_384
 #: Shards with more rows than this (some 10 MB) are halved again, by a vantage point from a sample of each.
 LARGE_SHARD, SHARD_SAMPLE = 1_048_576, 4_096
 #: Blocks of at most this many fingerprints are compared outright.
