@@ -48,7 +48,8 @@ def number_ok(c: str | Column) -> Column:
 def integer_part(c: str | Column) -> Column:
     """Value of text already known to be a number: its signed integer part."""
     head = F.substring_index(F.trim(_as_column(c)), ".", 1)
-    return F.when(head.isin("", "+", "-"), F.lit(0)).otherwise(head.cast("bigint")).cast("bigint")
+    # Spark may evaluate this before the check that guards it, so other text must not raise an error.
+    return F.when(head.isin("", "+", "-"), F.lit(0)).otherwise(head.try_cast("bigint")).cast("bigint")
 
 
 def parse_integer(c: str | Column) -> Column:

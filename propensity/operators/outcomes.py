@@ -141,15 +141,23 @@ def repaired_field(name: str) -> Column:
     return value
 
 
+def with_repairs(raw: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """All rows with ``fields`` encoded, unreadable ones after repair of their spelling; null where that fails.
+
+    ``faulty_columns`` names the fields that were unreadable as delivered.
+    """
+    faulty = F.filter(F.array(*[F.when(~field_ok(f), F.lit(f)) for f in fields]), lambda f: f.isNotNull())
+    # The generator keeps the checks from being copied into every repaired field.
+    return raw.select("*", F.explode(F.array(faulty)).alias("faulty_columns")).select(
+        KEY, *[F.when(F.array_contains("faulty_columns", f), repaired_field(f)).otherwise(encode_valid_field(f)).alias(f)
+               for f in fields], SOURCE_FILE, LOADED_AT, "faulty_columns")
+
+
 def repair_invalid_records(raw: DataFrame) -> DataFrame:
     """Unreadable records that become readable by repairing spelling alone, encoded.
 
     ``repaired_columns`` names the repaired fields. Records with a fault that
     cannot be repaired are left out, as are those that need no repair.
     """
-    faulty = F.filter(F.array(*[F.when(~field_ok(f), F.lit(f)) for f in ENCODED_COLUMNS]), lambda f: f.isNotNull())
-    # The generator keeps the checks from being copied into every repaired field.
-    fixed = raw.select("*", F.explode(F.array(faulty)).alias("repaired_columns")).filter(F.size("repaired_columns") > 0).select(
-        KEY, *[F.when(F.array_contains("repaired_columns", f), repaired_field(f)).otherwise(encode_valid_field(f)).alias(f)
-               for f in ENCODED_COLUMNS], SOURCE_FILE, LOADED_AT, "repaired_columns")
-    return fixed.dropna(subset=list(ENCODED_COLUMNS))
+    fixed = with_repairs(raw, ENCODED_COLUMNS).filter(F.size("faulty_columns") > 0)
+    return fixed.dropna(subset=list(ENCODED_COLUMNS)).withColumnRenamed("faulty_columns", "repaired_columns")

@@ -543,6 +543,16 @@ def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.explained_requests(spark, training_output(spark, data_dir), scoring_records(spark, data_dir))
 
 
+def score_incomplete_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions for requests with missing, unreadable or unseen values, so that no customer goes without."""
+    return runs.incomplete_predictions(spark, training_output(spark, data_dir), scoring_records(spark, data_dir))
+
+
+def backtest_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a model trained before each quarter does on that quarter's new customers."""
+    return runs.backtest_by_quarter(labelled_records(spark, data_dir, positions=True), new_work_dir(spark, "backtest"))
+
+
 def response_rate_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods of steady response rates in each region; a new one starts where the rate changed for good."""
     from propensity.streaming.jobs import batch_date

@@ -196,6 +196,48 @@ def explained_requests(spark: SparkSession, model_dir: str, raw: DataFrame, spec
     return explain.explain(scoring.predict_probability(model, rows, state), state.selected, nodes, (KEY, SOURCE_FILE, LOADED_AT))
 
 
+def incomplete_predictions(spark: SparkSession, model_dir: str, raw: DataFrame, spec: ModelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Predictions for the requests that a trained model folder cannot score as they are."""
+    state = load_state(spark, os.path.join(model_dir, "state"))
+    nodes = explain.read_nodes(spark, os.path.join(model_dir, "model", "tuned"))
+    return scoring.score_incomplete(raw, encode.read_valid(spark, os.path.join(model_dir, "encoded")), state, nodes, spec)
+
+
+def backtest_by_quarter(raw: DataFrame, out: str, spec: ModelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Train on what was loaded before each UTC quarter and test on the quarter's new customers.
+
+    One row per quarter with new customers' records and, before it, valid
+    records of both responses. Each model is fitted, tuned and used on its own;
+    only its counts are kept, in a table written to ``out``.
+    """
+    spark = raw.sparkSession
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(LOADED_AT) / 86_400).cast("int"))
+    quarter = F.trunc(day, "quarter").alias("quarter")
+    records = stored(encode.encode_records(spread(raw)).select("*", quarter), "dated-records")
+    arrived = stored(raw.select(KEY, quarter).groupBy(KEY).agg(F.min("quarter").alias("quarter")), "first-quarters")
+    fresh = stored(records.dropDuplicates([KEY, SOURCE_FILE, LOADED_AT]).join(arrived, [KEY, "quarter"]), "new-customers")
+    new = {r["quarter"]: r["count"] for r in fresh.groupBy("quarter").count().collect()}
+    # One row a quarter from here on.
+    loaded = records.groupBy("quarter").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(LABEL_SOURCE) == 0).alias("no"),
+                                            F.count_if(F.col(LABEL_SOURCE) == 1).alias("yes")).collect()
+    rows = []
+    for start in sorted(new):
+        before = [r for r in loaded if r["quarter"] < start]
+        if not sum(r["no"] for r in before) or not sum(r["yes"] for r in before):
+            continue
+        trained = training.train_model(records.filter(F.col("quarter") < F.lit(start)).drop("quarter"), spec)
+        try:
+            scored = scoring.score_labelled(trained.tuned, fresh.filter(F.col("quarter") == F.lit(start)), trained.state, spec)
+            found = scored.agg(F.count("reason").alias("unscored"), *confusion_aggregates("label", "Response")).first()
+        finally:
+            training.release(trained)
+        rows.append((start, sum(r["n"] for r in before), new[start], found["unscored"], *[found[c] for c in COUNTS]))
+    counts = spark.createDataFrame(rows, "quarter date, training_records bigint, check_records bigint, unscored bigint, "
+                                         "tp bigint, fn bigint, fp bigint, tn bigint")
+    counts.select("*", *metric_columns()).coalesce(1).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def rank_customers_job(spark: SparkSession, model_dir: str, requests_path: str, out: str,
                        spec: ModelSpec = DEFAULT_SPEC) -> DataFrame:
     """Rank the customers of a table of requests with a trained model folder."""
