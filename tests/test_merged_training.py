@@ -6,7 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from propensity.operators import forest, merging
+from propensity.operators import forest, levelwise, merging
 from propensity.plans import training
 from propensity.plans.session import stored
 from propensity.spec import DEFAULT_SPEC, ENCODED_COLUMNS, KEY, LOADED_AT, SOURCE_FILE
@@ -82,3 +82,25 @@ def test_large_training_sets_are_fitted_merged(spark, monkeypatch):
     check = trained.model_rows.filter("subset = 'check'").count()
     for r in trained.metrics.collect():
         assert r["tp"] + r["fn"] + r["fp"] + r["tn"] == check and r["roc"] > 0.9
+
+
+def test_forests_on_merged_rows_share_their_counts(spark, rows):
+    """A second forest with the same bins reads no row again, and the model tells the labels apart like MLlib's."""
+    bounds = merging.bin_bounds(rows, [0, 2], [10])[10]
+    merged = stored(merging.merge_rows(rows, 3, bounds, SIZES, ("label",)), "made-up-merged")
+    pieces = merging.in_pieces(merged, levelwise.MOST_RECORDS)
+    total, most = pieces.agg(F.sum("records"), F.max("records")).first()
+    assert total == 20_000 and most <= levelwise.MOST_RECORDS
+    counts = levelwise.LevelCounts(pieces, 3, 10, (0.75, 0.25))
+    layout = levelwise.Layout({s: range(len(b)) for s, b in bounds.items()}, SIZES, counts)
+    model = forest.forest_fit(pieces, 10, DEFAULT_SPEC, layout)
+    counts.release()
+    known = len(counts.known)
+    again = forest.forest_fit(pieces, 10, DEFAULT_SPEC, layout)
+    assert len(counts.known) == known and again.toDebugString.split("\n")[1:] == model.toDebugString.split("\n")[1:]
+    assert len(model.trees) == DEFAULT_SPEC.num_trees and max(t.depth for t in model.trees) <= DEFAULT_SPEC.max_depth
+    plain = forest.forest_fit(forest.with_model_columns(rows, NAMES, SIZES), 10)
+    vectors = forest.with_model_columns(rows, NAMES, SIZES)
+    right = [forest.predict(m, vectors).filter(F.col("prediction") == F.col("label")).count()
+             for m in (merging.with_values(spark, model, bounds), plain)]
+    assert right[0] > 0.97 * right[1]
