@@ -104,3 +104,14 @@ def test_forests_on_merged_rows_share_their_counts(spark, rows):
     right = [forest.predict(m, vectors).filter(F.col("prediction") == F.col("label")).count()
              for m in (merging.with_values(spark, model, bounds), plain)]
     assert right[0] > 0.97 * right[1]
+
+
+def test_oversampling_hashes_each_record_once(spark):
+    """The number of copies is compared with many thresholds, all on one draw."""
+    values = {c: F.lit(1).cast("bigint") for c in ("Age", "label")}
+    prepared = stored(spark.range(1_000).select(
+        F.col("id").alias(KEY), *[v.alias(c) for c, v in values.items()], F.lit("made-up").alias(SOURCE_FILE),
+        F.timestamp_seconds("id").alias(LOADED_AT)), "made-up-prepared")
+    copies = training.training_rows(prepared, training.FittedState(0, 1, ["Age"], {}, 0.5, 1_000)).select("copy")
+    assert copies.count() > 1_000
+    assert copies._jdf.queryExecution().optimizedPlan().toString().count("xxhash64(oversample") == 1
