@@ -106,6 +106,39 @@ def test_forests_on_merged_rows_share_their_counts(spark, rows):
     assert right[0] > 0.97 * right[1]
 
 
+def test_forests_that_grow_together_pass_over_the_rows_once_a_level(spark, rows):
+    """However many bin counts are tried, and each forest is the one that grows alone."""
+    tried = (6, 8, 10)
+    bounds = merging.bin_bounds(rows, [0, 2], tried)
+    fine = {s: sorted({v for b in tried for v in bounds[b][s]}) for s in (0, 2)}
+    merged = stored(merging.merge_rows(rows, 3, fine, SIZES, ("label",)), "made-up-fine")
+    pieces = merging.in_pieces(merged, levelwise.MOST_RECORDS)
+    base = max(len(v) + 1 for v in fine.values())
+    spec = dataclasses.replace(DEFAULT_SPEC, num_trees=4)
+    together, alone = [levelwise.LevelCounts(pieces, 3, base, (0.75, 0.25), spec) for _ in range(2)]
+    layouts = {c: [levelwise.Layout({s: [fine[s].index(v) for v in bounds[b][s]] for s in fine}, SIZES, c) for b in tried]
+               for c in (together, alone)}
+    passes, blocks = [], together.blocks
+
+    class Watched:
+        sparkSession = spark
+
+        def mapInArrow(self, *args):
+            passes.append(args)
+            return blocks.mapInArrow(*args)
+
+    together.blocks = Watched()
+    levelwise.count_together(layouts[together], spec)
+    assert len(passes) <= spec.max_depth
+    models = [forest.forest_fit(pieces, b, spec, layout) for b, layout in zip(tried, layouts[together])]
+    assert len(passes) <= spec.max_depth
+    single = forest.forest_fit(pieces, tried[-1], spec, layouts[alone][-1])
+    assert models[-1].toDebugString.split("\n")[1:] == single.toDebugString.split("\n")[1:]
+    assert len({m.toDebugString.split("\n", 1)[1] for m in models}) > 1
+    blocks.unpersist()
+    alone.release()
+
+
 def test_oversampling_hashes_each_record_once(spark):
     """The number of copies is compared with many thresholds, all on one draw."""
     values = {c: F.lit(1).cast("bigint") for c in ("Age", "label")}
