@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from propensity.operators import forest, levelwise, merging
 from propensity.plans import training
-from propensity.plans.session import stored
+from propensity.plans.session import short_methods, stored
 from propensity.spec import DEFAULT_SPEC, ENCODED_COLUMNS, KEY, LOADED_AT, SOURCE_FILE
 
 NAMES, SIZES = ["amount", "kind", "age"], {1: 3}
@@ -148,3 +148,23 @@ def test_oversampling_hashes_each_record_once(spark):
     copies = training.training_rows(prepared, training.FittedState(0, 1, ["Age"], {}, 0.5, 1_000)).select("copy")
     assert copies.count() > 1_000
     assert copies._jdf.queryExecution().optimizedPlan().toString().count("xxhash64(oversample") == 1
+
+
+def test_stored_tables_are_written_by_methods_that_java_compiles(spark):
+    """The session's own limit holds again afterwards, also when writing fails."""
+    limit, seen = "spark.sql.codegen.hugeMethodLimit", []
+    before = spark.conf.get(limit)
+
+    class Written:
+        sparkSession, schema = spark, "id bigint"
+
+        @property
+        def write(self):
+            seen.append(int(spark.conf.get(limit)))
+            return spark.range(3).write
+
+    assert stored(Written(), "made-up-ids").count() == 3
+    assert seen == [8000] and spark.conf.get(limit) == before
+    with pytest.raises(ZeroDivisionError), short_methods(spark):
+        1 / 0
+    assert spark.conf.get(limit) == before
